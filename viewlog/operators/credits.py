@@ -58,24 +58,26 @@ def named(credits: DataFrame, people: DataFrame) -> DataFrame:
     return credits.join(names, "crew_id", "left")
 
 
-def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool = False) -> DataFrame:
+def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool = False,
+                    keep=()) -> DataFrame:
     """Every pair of a named credit and a viewing of its title.
 
     Director rows carry a NULL ``imdb_id`` unless ``fill_director_id``.
+    ``keep`` names further watchlist columns to carry, such as ``watch_date``.
     """
     w = watch.select("imdb_id", "type", "name", "my_rating", "cinema_flag", "first_watch_flag",
                      "runtime", "season", "episode_number", "imdb_title_id", "imdb_episode_id",
-                     "imdb_title_url")
+                     "imdb_title_url", *keep)
     joined = credits.join(w, "imdb_id", "inner")
     imdb_id = F.col("imdb_id")
     if not fill_director_id:
         imdb_id = F.when(F.col("crew_type") != "Director", imdb_id)
-    return joined.withColumn("imdb_id", imdb_id).select(*CREWLIST_COLUMNS)
+    return joined.withColumn("imdb_id", imdb_id).select(*CREWLIST_COLUMNS, *keep)
 
 
 def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | None = None,
                  cast: DataFrame | None = None, drop_unknown: bool = False,
-                 fill_director_id: bool = False) -> DataFrame:
+                 fill_director_id: bool = False, keep=()) -> DataFrame:
     """Crewlist rows of the given roles (``Director``, ``Writer``, ``Cast``)."""
     parts = []
     listed = [r for r in roles if r in LIST_ROLES]
@@ -85,7 +87,7 @@ def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | N
     if CAST_ROLE in roles:
         parts.append(cast_pairs(cut_to_keys(cast, "imdb_id", watch, "imdb_id")))
     credits = reduce(lambda a, b: a.unionByName(b), parts)
-    return attach_viewings(named(credits, people), watch, fill_director_id)
+    return attach_viewings(named(credits, people), watch, fill_director_id, keep)
 
 
 def director_credits(crew: DataFrame, watch: DataFrame, people: DataFrame,

@@ -1,0 +1,209 @@
+"""Plain SQL statements of what the pipeline's tables contain.
+
+They state the results declaratively, one query each, over views named after
+the input tables (``film_log``, ``series_log``, ``titles``, ``episodes``,
+``ratings``, ``crew``, ``principals``, ``people``), in the DuckDB dialect. The
+tests run them on small tables and compare them with the Spark operators. The
+as-of date is 2024-03-01.
+"""
+
+AS_OF = "DATE '2024-03-01'"
+
+_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _field(x: str) -> str:
+    t = _TRIM.format(x=x)
+    return f"CASE WHEN {t} IN ('', 'NA') THEN NULL ELSE {t} END"
+
+
+def _title_field(x: str) -> str:
+    return f"CASE WHEN {x} IN ('', 'NA', '\\N', ' ') THEN NULL ELSE {x} END"
+
+
+def _strict_int(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
+
+
+def _lenient_int(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            f"THEN TRY_CAST(trunc(TRY_CAST({x} AS DOUBLE)) AS INTEGER) END")
+
+
+def _decimal(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            f"THEN TRY_CAST({x} AS DOUBLE) END")
+
+
+CLEAN_TITLES = f"""
+SELECT {_title_field('tconst')} AS imdb_title_id,
+       {_title_field('primaryTitle')} AS imdb_name,
+       {_strict_int(_title_field('startYear'))} AS title_start_year,
+       {_strict_int(_title_field('endYear'))} AS title_end_year,
+       {_strict_int(_title_field('runtimeMinutes'))} AS runtime,
+       {_title_field('genres')} AS genres,
+       {_title_field('titleType')} AS title_type
+FROM titles
+"""
+
+CLEAN_EPISODES = f"""
+SELECT {_field('tconst')} AS imdb_episode_id,
+       {_field('parentTconst')} AS imdb_title_id,
+       {_lenient_int(_field('seasonNumber'))} AS imdb_season,
+       {_lenient_int(_field('episodeNumber'))} AS imdb_episode_number
+FROM episodes
+"""
+
+CLEAN_RATINGS = f"""
+SELECT {_field('tconst')} AS imdb_id, {_decimal(_field('averageRating'))} AS imdb_rating
+FROM ratings
+"""
+
+CLEAN_CREW = f"""
+SELECT {_field('tconst')} AS imdb_id, {_field('directors')} AS director_ids,
+       {_field('writers')} AS writer_ids
+FROM crew
+"""
+
+CLEAN_CAST = f"""
+SELECT {_field('tconst')} AS imdb_id, {_field('nconst')} AS cast_id
+FROM principals
+WHERE {_field('category')} IN ('actor', 'actress')
+"""
+
+CLEAN_PEOPLE = f"""
+SELECT {_field('nconst')} AS crew_id, {_field('primaryName')} AS crew_name
+FROM people
+"""
+
+CLEAN_FILM_LOG = """
+SELECT 'Film' AS type,
+       CAST(timezone('UTC', watch_date) AS DATE) AS watch_date,
+       name,
+       TRY_CAST(trunc(rating) AS INTEGER) AS my_rating,
+       CASE WHEN cinema = 'Yes' THEN TRUE WHEN cinema IS NULL THEN FALSE END AS cinema_flag,
+       CASE WHEN first_watch = 'Yes' THEN TRUE WHEN first_watch IS NULL THEN FALSE END AS first_watch_flag,
+       imdb AS imdb_title_id
+FROM film_log
+"""
+
+CLEAN_SERIES_LOG = f"""
+SELECT 'Series' AS type,
+       log_seq AS watched_season_id,
+       start_date, end_date,
+       CAST(coalesce(end_date, {AS_OF}) - start_date AS INTEGER) AS watch_duration_days,
+       show_name AS name,
+       TRY_CAST(trunc(season) AS INTEGER) AS season,
+       TRY_CAST(trunc(latest_episode) AS INTEGER) AS latest_episode,
+       imdb AS imdb_title_id
+FROM series_log
+"""
+
+# The cleaned tables as common table expressions, shared by the queries below.
+_CLEANED = f"""
+WITH t AS ({CLEAN_TITLES}),
+e AS ({CLEAN_EPISODES}),
+r AS ({CLEAN_RATINGS}),
+cr AS ({CLEAN_CREW}),
+ca AS ({CLEAN_CAST}),
+p AS ({CLEAN_PEOPLE}),
+f AS ({CLEAN_FILM_LOG}),
+s AS ({CLEAN_SERIES_LOG}),
+lengths AS (
+  SELECT e.imdb_title_id,
+         CASE WHEN count(e.imdb_season) = count(*) THEN max(e.imdb_season) END AS series_length
+  FROM e WHERE e.imdb_title_id IN (SELECT imdb_title_id FROM s)
+  GROUP BY e.imdb_title_id
+),
+expanded AS (
+  SELECT s.*, e.imdb_episode_id, e.imdb_episode_number
+  FROM s LEFT JOIN e
+    ON s.imdb_title_id = e.imdb_title_id AND s.season IS NOT DISTINCT FROM e.imdb_season
+),
+kept AS (
+  SELECT * FROM expanded
+  WHERE latest_episode IS NULL OR imdb_episode_number <= latest_episode
+),
+sized AS (
+  SELECT kept.*,
+         CASE WHEN count(imdb_episode_number) OVER (PARTITION BY watched_season_id)
+                   = count(*) OVER (PARTITION BY watched_season_id)
+              THEN max(imdb_episode_number) OVER (PARTITION BY watched_season_id) END AS season_length
+  FROM kept
+),
+films AS (
+  SELECT f.type, f.watch_date, t.imdb_name AS name, f.my_rating, f.cinema_flag, f.first_watch_flag,
+         t.title_start_year AS release_year, t.runtime, t.genres, r.imdb_rating, f.imdb_title_id
+  FROM f LEFT JOIN t ON f.imdb_title_id = t.imdb_title_id
+         LEFT JOIN r ON f.imdb_title_id = r.imdb_id
+),
+eps AS (
+  SELECT x.type,
+         x.start_date + CAST(round_even((x.imdb_episode_number - 1) * x.watch_duration_days
+                                        / nullif(x.season_length - 1, 0), 0) AS INTEGER) AS watch_date,
+         t.imdb_name AS name,
+         CASE WHEN t.title_start_year = t.title_end_year THEN t.title_start_year
+              WHEN l.series_length = 1 THEN t.title_start_year
+              ELSE CAST(t.title_start_year + round_even(
+                     (CAST(x.season AS DOUBLE) - 1)
+                     * (coalesce(t.title_end_year, CAST(year({AS_OF}) AS INTEGER)) - t.title_start_year)
+                     / nullif(l.series_length - 1, 0), 0) AS INTEGER) END AS release_year,
+         CASE WHEN x.imdb_title_id = 'tt0397150' THEN t.runtime
+              WHEN t.title_type = 'tvMiniSeries'
+                THEN CAST(round_even(t.runtime / nullif(CAST(x.season_length AS DOUBLE), 0), 0) AS INTEGER)
+              ELSE t.runtime END AS runtime,
+         t.genres, r.imdb_rating, x.season, x.imdb_episode_number AS episode_number,
+         x.imdb_title_id, x.imdb_episode_id
+  FROM sized x
+    LEFT JOIN lengths l ON x.imdb_title_id = l.imdb_title_id
+    LEFT JOIN r ON x.imdb_episode_id = r.imdb_id
+    LEFT JOIN t ON x.imdb_title_id = t.imdb_title_id
+),
+wl AS (
+  SELECT type, watch_date, name, my_rating, cinema_flag, first_watch_flag, release_year, runtime,
+         genres, imdb_rating, imdb_title_id, NULL::INTEGER AS season, NULL::INTEGER AS episode_number,
+         NULL::VARCHAR AS imdb_episode_id,
+         'https://www.imdb.com/title/' || coalesce(imdb_title_id, 'NA') AS imdb_title_url,
+         imdb_title_id AS imdb_id
+  FROM films
+  UNION ALL
+  SELECT type, watch_date, name, NULL::INTEGER, NULL::BOOLEAN, NULL::BOOLEAN, release_year, runtime,
+         genres, imdb_rating, imdb_title_id, season, episode_number, imdb_episode_id,
+         'https://www.imdb.com/title/' || coalesce(imdb_title_id, 'NA'),
+         coalesce(imdb_episode_id, imdb_title_id)
+  FROM eps
+),
+listed AS (
+  SELECT cr.imdb_id, 'Director' AS crew_type, unnest(coalesce(
+           string_split(regexp_replace(cr.director_ids, ',$', ''), ','), [NULL])) AS crew_id
+  FROM cr
+  UNION ALL
+  SELECT cr.imdb_id, 'Writer', unnest(coalesce(
+           string_split(regexp_replace(cr.writer_ids, ',$', ''), ','), [NULL]))
+  FROM cr
+  UNION ALL
+  SELECT imdb_id, 'Cast', cast_id FROM ca
+),
+crewrows AS (
+  SELECT w.type, c.crew_type, p.crew_name, c.crew_id, w.name, w.my_rating, w.cinema_flag,
+         w.first_watch_flag, w.runtime, w.season, w.episode_number, w.imdb_title_id,
+         w.imdb_episode_id, w.imdb_title_url,
+         CASE WHEN c.crew_type <> 'Director' THEN w.imdb_id END AS imdb_id
+  FROM listed c JOIN wl w ON c.imdb_id = w.imdb_id
+    LEFT JOIN p ON c.crew_id = p.crew_id
+)
+"""
+
+ENRICH_FILMS = _CLEANED + "SELECT * FROM films"
+ENRICH_EPISODES = _CLEANED + "SELECT * FROM eps"
+EXPAND_SEASONS = _CLEANED + """
+SELECT watched_season_id, imdb_title_id, season, imdb_episode_id,
+       imdb_episode_number AS episode_number, CAST(season_length AS INTEGER) AS season_length
+FROM sized
+"""
+SERIES_LENGTHS = _CLEANED + "SELECT imdb_title_id, CAST(series_length AS INTEGER) AS series_length FROM lengths"
+WATCHLIST = _CLEANED + "SELECT * FROM wl"
+CREWLIST = _CLEANED + "SELECT * FROM crewrows"
+DIRECTOR_CREDITS = _CLEANED + "SELECT * FROM crewrows WHERE crew_type = 'Director'"
+WRITER_CREDITS = _CLEANED + "SELECT * FROM crewrows WHERE crew_type = 'Writer'"
+CAST_CREDITS = _CLEANED + "SELECT * FROM crewrows WHERE crew_type = 'Cast'"

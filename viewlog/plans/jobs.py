@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlog import settings
-from viewlog.operators import catalog, credits, logs, watch
+from viewlog.operators import audits, catalog, credits, logs, reports, watch
 from viewlog.sources import read_table
 
 
@@ -188,3 +188,163 @@ def cast_credits(spark, base_dir, as_of=None):
 def crewlist(spark, base_dir, as_of=None):
     i = Inputs(spark, base_dir, as_of)
     return credits.crewlist(i.crew, i.cast, i.watchlist(), i.people)
+
+
+def _dated_credits(i: Inputs) -> DataFrame:
+    return credits.role_credits(i.watchlist(), i.people, ["Director", "Writer", credits.CAST_ROLE],
+                                crew=i.crew, cast=i.cast, keep=("watch_date",))
+
+
+# Reports on viewing ------------------------------------------------------------
+
+def year_in_review(spark, base_dir, as_of=None):
+    return reports.year_in_review(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def monthly_minutes(spark, base_dir, as_of=None):
+    return reports.monthly_minutes(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def daily_activity(spark, base_dir, as_of=None):
+    return reports.daily_activity(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def weekday_profile(spark, base_dir, as_of=None):
+    return reports.weekday_profile(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def decade_profile(spark, base_dir, as_of=None):
+    return reports.decade_profile(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def genre_breakdown(spark, base_dir, as_of=None):
+    return reports.genre_breakdown(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def release_age_profile(spark, base_dir, as_of=None):
+    return reports.release_age_profile(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def rating_gap(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return reports.rating_gap(i.enriched_films())
+
+
+def rewatches(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return reports.rewatches(i.films, i.titles)
+
+
+def watch_streaks(spark, base_dir, as_of=None):
+    return reports.watch_streaks(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def binge_days(spark, base_dir, as_of=None):
+    return reports.binge_days(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def top_series(spark, base_dir, as_of=None):
+    return reports.top_series(Inputs(spark, base_dir, as_of).watchlist())
+
+
+def season_ratings(spark, base_dir, as_of=None):
+    return reports.season_ratings(Inputs(spark, base_dir, as_of).watchlist())
+
+
+# Reports on people ---------------------------------------------------------------
+
+def person_leaderboard(spark, base_dir, as_of=None):
+    return reports.person_leaderboard(crewlist(spark, base_dir, as_of))
+
+
+def top_people_by_role(spark, base_dir, as_of=None):
+    return reports.top_people_by_role(person_leaderboard(spark, base_dir, as_of))
+
+
+def favorite_people_by_rating(spark, base_dir, as_of=None):
+    return reports.favorite_people_by_rating(crewlist(spark, base_dir, as_of))
+
+
+def people_across_films_and_series(spark, base_dir, as_of=None):
+    return reports.people_across_films_and_series(crewlist(spark, base_dir, as_of))
+
+
+def people_first_seen(spark, base_dir, as_of=None):
+    return reports.people_first_seen(_dated_credits(Inputs(spark, base_dir, as_of)))
+
+
+# Catalog and log checks ------------------------------------------------------------
+
+def _raw_catalog(i: Inputs) -> dict:
+    return {name: i.raw(name) for name in ("titles", "episodes", "ratings", "crew", "principals", "people")}
+
+
+def orphan_episodes(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.orphan_episodes(i.episodes, i.titles)
+
+
+def dangling_credits(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.dangling_credits(credits.crew_credits_flat(i.crew, i.people), i.raw("principals"), i.people)
+
+
+def duplicate_catalog_rows(spark, base_dir):
+    return audits.duplicate_catalog_rows(_raw_catalog(Inputs(spark, base_dir)))
+
+
+def catalog_parse_report(spark, base_dir):
+    return audits.catalog_parse_report(_raw_catalog(Inputs(spark, base_dir)))
+
+
+def series_structure(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.series_structure(i.episodes, i.titles)
+
+
+def title_credit_profile(spark, base_dir):
+    return audits.title_credit_profile(Inputs(spark, base_dir).raw("principals"))
+
+
+def first_watch_conflicts(spark, base_dir):
+    return audits.first_watch_conflicts(Inputs(spark, base_dir).films)
+
+
+def unmatched_log_ids(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.unmatched_log_ids(i.raw("film_log"), i.raw("series_log"), i.raw("titles"))
+
+
+def type_mismatches(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.type_mismatches(i.raw("film_log"), i.raw("series_log"), i.raw("titles"))
+
+
+def duplicate_log_rows(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.duplicate_log_rows(i.raw("film_log"), i.raw("series_log"))
+
+
+def date_anomalies(spark, base_dir, as_of=None):
+    i = Inputs(spark, base_dir, as_of)
+    return audits.date_anomalies(i.raw("film_log"), i.raw("series_log"), i.as_of)
+
+
+def season_not_in_catalog(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.season_not_in_catalog(i.series, i.episodes, watch.series_lengths(i.episodes, i.series))
+
+
+def season_pace(spark, base_dir, as_of=None):
+    i = Inputs(spark, base_dir, as_of)
+    return audits.season_pace(watch.expand_seasons(i.series, i.episodes), i.series)
+
+
+def unfinished_seasons(spark, base_dir, as_of=None):
+    i = Inputs(spark, base_dir, as_of)
+    return audits.unfinished_seasons(i.series, i.episodes, i.titles, i.as_of)
+
+
+def series_progress(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return audits.series_progress(i.series, watch.series_lengths(i.episodes, i.series), i.titles)
