@@ -268,3 +268,26 @@ def people_first_seen(dated_credits: DataFrame) -> DataFrame:
         F.min("watch_date").alias("first_seen"),
         F.max("watch_date").alias("last_seen"),
         F.array_sort(F.collect_set("crew_type")).alias("roles"))
+
+
+# Sketches ---------------------------------------------------------------------------
+
+def approx_distinct_people(cl: DataFrame, rsd: float = 0.004) -> DataFrame:
+    """Estimated distinct people per role and viewing type (HyperLogLog++).
+
+    Each partition keeps a fixed-size sketch, so the cost does not grow with
+    the number of distinct people; ``rsd`` is the relative standard deviation.
+    """
+    return (cl.where(F.col("crew_id").isNotNull()).groupBy("crew_type", "type")
+            .agg(F.approx_count_distinct("crew_id", rsd).cast("double").alias("people")))
+
+
+def approx_runtime_quantiles(wl: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Runtime quartiles per viewing type from mergeable quantile sketches.
+
+    The rank error is at most n / ``accuracy``; no full sort takes place.
+    """
+    q = F.percentile_approx("runtime", [0.25, 0.5, 0.75], accuracy)
+    return (wl.where(F.col("runtime").isNotNull()).groupBy("type").agg(q.alias("q"))
+            .select("type", F.col("q")[0].cast("int").alias("q25"), F.col("q")[1].cast("int").alias("q50"),
+                    F.col("q")[2].cast("int").alias("q75")))

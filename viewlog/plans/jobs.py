@@ -9,9 +9,10 @@ arguments expose the operators' switches; ``as_of`` defaults as described in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewlog import settings
-from viewlog.operators import audits, catalog, credits, logs, reports, watch
+from viewlog.operators import audits, catalog, credits, logs, network, reports, watch
 from viewlog.sources import read_table
 
 
@@ -348,3 +349,58 @@ def unfinished_seasons(spark, base_dir, as_of=None):
 def series_progress(spark, base_dir):
     i = Inputs(spark, base_dir)
     return audits.series_progress(i.series, watch.series_lengths(i.episodes, i.series), i.titles)
+
+
+# Sketches ------------------------------------------------------------------------------
+
+def approx_distinct_people(spark, base_dir, as_of=None):
+    return reports.approx_distinct_people(crewlist(spark, base_dir, as_of))
+
+
+def approx_runtime_quantiles(spark, base_dir, as_of=None):
+    return reports.approx_runtime_quantiles(Inputs(spark, base_dir, as_of).watchlist())
+
+
+# The co-star network -------------------------------------------------------------------
+
+# Person whose collaboration distances are reported by default.
+DISTANCE_SOURCE = "nm0000011"
+
+
+def _watched_cast(i: Inputs) -> DataFrame:
+    m = network.memberships(i.cast, i.watchlist().where(F.col("imdb_id").isNotNull()))
+    return m.where(F.col("crew_id") != network.UNKNOWN_ID)
+
+
+def costar_pairs(spark, base_dir, as_of=None):
+    i = Inputs(spark, base_dir, as_of)
+    return network.costar_pairs(network.memberships(i.cast, i.watchlist()), i.people)
+
+
+def costar_components(spark, base_dir, as_of=None):
+    return network.components(_watched_cast(Inputs(spark, base_dir, as_of)))
+
+
+def person_centrality(spark, base_dir, as_of=None):
+    return network.pagerank(_watched_cast(Inputs(spark, base_dir, as_of)))
+
+
+def collaboration_distance(spark, base_dir, source=DISTANCE_SOURCE):
+    return network.distances(network.memberships(Inputs(spark, base_dir).cast), source)
+
+
+# Publishing ------------------------------------------------------------------------------
+
+def refresh_watch_tables(spark, base_dir, out_dir=None, as_of=None):
+    from viewlog.plans import pipeline
+    return pipeline.refresh_watch_tables(spark, base_dir, out_dir, as_of)
+
+
+def catalog_staging(spark, base_dir, out_dir=None):
+    from viewlog.plans import pipeline
+    return pipeline.catalog_staging(spark, base_dir, out_dir)
+
+
+def log_quarantine(spark, base_dir, out_dir=None):
+    from viewlog.plans import pipeline
+    return pipeline.log_quarantine(spark, base_dir, out_dir)

@@ -10,6 +10,7 @@ session's current date, read once.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -38,13 +39,31 @@ def resolve_as_of(spark: SparkSession, as_of=None) -> _dt.date:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for written state (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder for written state (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required. A single-machine session without it
+    gets a fresh private folder under the system temporary folder, used for
+    this process only.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if "local_dir" not in _defaults:
+            _defaults["local_dir"] = tempfile.mkdtemp(prefix="viewlog-")
+        d = _defaults["local_dir"]
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder, if not yet set."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     """Where published tables go: the argument, ``viewlog.output.dir``, or a
     ``published`` folder beside the shared checkpoint folder."""
