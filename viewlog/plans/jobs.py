@@ -404,3 +404,20 @@ def catalog_staging(spark, base_dir, out_dir=None):
 def log_quarantine(spark, base_dir, out_dir=None):
     from viewlog.plans import pipeline
     return pipeline.log_quarantine(spark, base_dir, out_dir)
+
+
+# Streams --------------------------------------------------------------------------------
+
+def watchlist_stream(spark, base_dir, out_dir=None, as_of=None):
+    from viewlog import streaming
+    return streaming.watchlist_stream(spark, base_dir, out_dir, as_of)
+
+
+def crewlist_stream(spark, base_dir, out_dir=None, as_of=None):
+    from viewlog import streaming
+    return streaming.crewlist_stream(spark, base_dir, out_dir, as_of)
+
+
+def daily_minutes_stream(spark, base_dir, out_dir=None):
+    from viewlog import streaming
+    return streaming.daily_minutes_stream(spark, base_dir, out_dir)

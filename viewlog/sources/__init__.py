@@ -121,6 +121,11 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
               .option("inferSchema", False).csv(path))
     else:
         df = spark.read.parquet(path)
+    return shape_log(df, name)
+
+
+def shape_log(df: DataFrame, name: str) -> DataFrame:
+    """Map spreadsheet headers to column names and cast to the log's types."""
     df = _rename_headers(df)
     schema = LOG_SCHEMAS[name]
     if name == "series_log" and "log_seq" not in df.columns:
@@ -134,6 +139,21 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def stream_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A viewing log read as a stream of appended Parquet files.
+
+    A folder is watched for new part files; a single file is read through a
+    pattern so the stream source can track it like a folder of one part.
+    """
+    path = locate(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if os.path.isdir(path):
+        return shape_log(reader.parquet(path), name)
+    parent = os.path.dirname(path)
+    return shape_log(reader.option("basePath", parent).parquet(path + "*"), name)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Any input by name: a log or a catalog table."""
     if name in LOG_SCHEMAS:
