@@ -179,11 +179,12 @@ def enrich_films(films: DataFrame, titles: DataFrame, ratings: DataFrame) -> Dat
 
 def enrich_episodes(series: DataFrame, episodes: DataFrame, titles: DataFrame, ratings: DataFrame,
                     as_of, skip_nulls: bool = False, rounding: str = "half_even",
-                    single_item: str = "null", exempt_ids=RUNTIME_EXEMPT_IDS) -> DataFrame:
+                    single_item: str = "null", exempt_ids=RUNTIME_EXEMPT_IDS, keep=()) -> DataFrame:
     """One row per episode viewed, with estimated date, year and runtime.
 
     Name, genres, years and runtime are the series'; the public rating is the
-    episode's own.
+    episode's own. ``keep`` names further columns of the viewing to carry, such
+    as ``watched_season_id``.
     """
     logged_eps = logged_series_episodes(episodes, series)
     rated = logged_eps.join(
@@ -205,7 +206,7 @@ def enrich_episodes(series: DataFrame, episodes: DataFrame, titles: DataFrame, r
         per_item_runtime(F.col("imdb_title_id"), F.col("title_type"), F.col("runtime"),
                          F.col("season_length"), exempt_ids).alias("runtime"),
         "genres", "imdb_rating", "season",
-        F.col("imdb_episode_number").alias("episode_number"), "imdb_title_id", "imdb_episode_id")
+        F.col("imdb_episode_number").alias("episode_number"), "imdb_title_id", "imdb_episode_id", *keep)
 
 
 def watchlist(films: DataFrame, episodes: DataFrame, null_url: str | None = "NA") -> DataFrame:
