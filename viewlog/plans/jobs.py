@@ -421,3 +421,24 @@ def crewlist_stream(spark, base_dir, out_dir=None, as_of=None):
 def daily_minutes_stream(spark, base_dir, out_dir=None):
     from viewlog import streaming
     return streaming.daily_minutes_stream(spark, base_dir, out_dir)
+
+
+# Learning the viewer's taste --------------------------------------------------------------
+
+def rating_prediction(spark, base_dir):
+    from viewlog.operators import learn
+    i = Inputs(spark, base_dir)
+    return learn.rating_prediction(i.films, i.titles, i.ratings, i.crew, i.cast)
+
+
+def taste_clusters(spark, base_dir, as_of=None):
+    from viewlog.operators import learn
+    i = Inputs(spark, base_dir, as_of)
+    watched = i.watchlist().select("imdb_title_id")
+    return learn.taste_clusters(watched, i.titles, i.ratings, i.crew, i.cast, i.films)
+
+
+def title_recommendations(spark, base_dir):
+    from viewlog.operators import learn
+    i = Inputs(spark, base_dir)
+    return learn.title_recommendations(i.films, i.titles, i.ratings, i.crew, i.cast)
