@@ -12,7 +12,12 @@ from .conftest import bag, data_dir
 
 CASES = ["clean_titles", "clean_episodes", "clean_ratings", "clean_crew", "clean_cast", "clean_people",
          "clean_film_log", "clean_series_log", "series_lengths", "expand_seasons", "enrich_films",
-         "enrich_episodes", "watchlist", "director_credits", "writer_credits", "cast_credits", "crewlist"]
+         "enrich_episodes", "watchlist", "director_credits", "writer_credits", "cast_credits", "crewlist",
+         "year_in_review", "monthly_minutes", "daily_activity", "weekday_profile", "decade_profile",
+         "genre_breakdown", "release_age_profile", "rating_gap", "rewatches", "binge_days", "top_series",
+         "season_ratings", "person_leaderboard", "favorite_people_by_rating", "people_across_films_and_series",
+         "orphan_episodes", "series_structure", "title_credit_profile", "season_not_in_catalog", "season_pace",
+         "first_watch_conflicts", "date_anomalies"]
 
 
 def duck(folder):

@@ -207,3 +207,198 @@ CREWLIST = _CLEANED + "SELECT * FROM crewrows"
 DIRECTOR_CREDITS = _CLEANED + "SELECT * FROM crewrows WHERE crew_type = 'Director'"
 WRITER_CREDITS = _CLEANED + "SELECT * FROM crewrows WHERE crew_type = 'Writer'"
 CAST_CREDITS = _CLEANED + "SELECT * FROM crewrows WHERE crew_type = 'Cast'"
+
+# Reports and checks ---------------------------------------------------------------
+
+_MIN = "CAST(coalesce(sum(runtime), 0) AS BIGINT)"
+
+YEAR_IN_REVIEW = _CLEANED + f"""
+SELECT CAST(year(watch_date) AS INTEGER) AS watch_year,
+       count(*) FILTER (WHERE type = 'Film') AS films,
+       count(*) FILTER (WHERE type = 'Series') AS episodes,
+       count(DISTINCT imdb_title_id) FILTER (WHERE type = 'Series') AS series,
+       {_MIN} AS minutes,
+       avg(my_rating) FILTER (WHERE type = 'Film') AS mean_my_rating,
+       count(*) FILTER (WHERE type = 'Film' AND cinema_flag) AS cinema_visits,
+       count(*) FILTER (WHERE type = 'Film' AND first_watch_flag) AS first_watches
+FROM wl WHERE watch_date IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_MINUTES = _CLEANED + """
+SELECT CAST(date_trunc('month', watch_date) AS DATE) AS month,
+       CAST(coalesce(sum(runtime) FILTER (WHERE type = 'Film'), 0) AS BIGINT) AS film_minutes,
+       CAST(coalesce(sum(runtime) FILTER (WHERE type = 'Series'), 0) AS BIGINT) AS series_minutes,
+       count(*) AS viewings
+FROM wl WHERE watch_date IS NOT NULL GROUP BY 1
+"""
+
+DAILY_ACTIVITY = _CLEANED + f"""
+SELECT watch_date, count(*) FILTER (WHERE type = 'Film') AS films,
+       count(*) FILTER (WHERE type = 'Series') AS episodes, {_MIN} AS minutes
+FROM wl WHERE watch_date IS NOT NULL GROUP BY 1
+"""
+
+WEEKDAY_PROFILE = _CLEANED + f"""
+SELECT CAST(isodow(watch_date) AS INTEGER) AS weekday, count(*) AS viewings, {_MIN} AS minutes,
+       count(DISTINCT watch_date) AS days, {_MIN} / count(DISTINCT watch_date) AS minutes_per_day
+FROM wl WHERE watch_date IS NOT NULL GROUP BY 1
+"""
+
+DECADE_PROFILE = _CLEANED + f"""
+SELECT CAST(floor(release_year / 10) * 10 AS INTEGER) AS decade, type, count(*) AS viewings,
+       count(DISTINCT imdb_title_id) AS titles, {_MIN} AS minutes
+FROM wl GROUP BY 1, 2
+"""
+
+GENRE_BREAKDOWN = _CLEANED + f"""
+, g AS (
+  SELECT type, runtime, my_rating,
+         unnest(list_distinct(list_filter(string_split(genres, ','), lambda x: x <> ''))) AS genre
+  FROM wl WHERE genres IS NOT NULL
+)
+SELECT genre, count(*) AS viewings, count(*) FILTER (WHERE type = 'Film') AS films,
+       count(*) FILTER (WHERE type = 'Series') AS episodes, {_MIN} AS minutes,
+       avg(my_rating) FILTER (WHERE type = 'Film') AS mean_my_rating
+FROM g GROUP BY 1
+"""
+
+RELEASE_AGE_PROFILE = _CLEANED + """
+SELECT CAST(year(watch_date) AS INTEGER) AS watch_year, type, count(*) AS rows,
+       avg(year(watch_date) - release_year) AS mean_age,
+       CAST(max(year(watch_date) - release_year) AS INTEGER) AS max_age
+FROM wl WHERE watch_date IS NOT NULL AND release_year IS NOT NULL GROUP BY 1, 2
+"""
+
+RATING_GAP = _CLEANED + """
+SELECT imdb_title_id, max(name) AS name, count(*) AS viewings, avg(my_rating) AS mean_my_rating,
+       max(imdb_rating) AS imdb_rating, 2 * avg(my_rating) - max(imdb_rating) AS gap
+FROM films
+WHERE imdb_title_id IS NOT NULL AND imdb_rating IS NOT NULL AND my_rating BETWEEN 1 AND 5
+GROUP BY 1
+"""
+
+REWATCHES = _CLEANED + """
+, per AS (
+  SELECT imdb_title_id, count(*) AS viewings, min(watch_date) AS first_date,
+         max(watch_date) AS last_date, count(DISTINCT watch_date) AS distinct_days
+  FROM f WHERE imdb_title_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+)
+SELECT per.imdb_title_id, (SELECT max(imdb_name) FROM t WHERE t.imdb_title_id = per.imdb_title_id) AS name,
+       viewings, first_date, last_date, distinct_days
+FROM per
+"""
+
+BINGE_DAYS = _CLEANED + """
+SELECT watch_date, imdb_title_id, max(name) AS name, count(DISTINCT imdb_episode_id) AS episodes
+FROM wl WHERE type = 'Series' AND watch_date IS NOT NULL AND imdb_episode_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT imdb_episode_id) >= 3
+"""
+
+TOP_SERIES = _CLEANED + f"""
+, per AS (
+  SELECT imdb_title_id, max(name) AS name, count(*) AS episodes, {_MIN} AS minutes
+  FROM wl WHERE type = 'Series' AND imdb_episode_id IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY episodes DESC, minutes DESC, imdb_title_id) AS INTEGER) AS rank,
+       imdb_title_id, name, episodes, minutes
+FROM per ORDER BY rank LIMIT 20
+"""
+
+SEASON_RATINGS = _CLEANED + """
+, e1 AS (
+  SELECT imdb_title_id, season, imdb_episode_id, max(name) AS name, max(imdb_rating) AS r
+  FROM wl WHERE type = 'Series' AND imdb_episode_id IS NOT NULL AND imdb_rating IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT imdb_title_id, season, max(name) AS name, count(*) AS episodes, avg(r) AS mean_rating,
+       min(r) AS min_rating, max(r) AS max_rating
+FROM e1 GROUP BY 1, 2
+"""
+
+PERSON_LEADERBOARD = _CLEANED + """
+SELECT crew_type, crew_id, max(crew_name) AS crew_name, count(*) AS viewings,
+       count(DISTINCT coalesce(imdb_episode_id, imdb_title_id)) AS titles,
+       count(DISTINCT imdb_title_id) FILTER (WHERE type = 'Film') AS films,
+       count(DISTINCT imdb_title_id) FILTER (WHERE type = 'Series') AS series
+FROM crewrows WHERE crew_id IS NOT NULL GROUP BY 1, 2
+"""
+
+FAVORITE_PEOPLE_BY_RATING = _CLEANED + """
+SELECT crew_type, crew_id, max(crew_name) AS crew_name, count(DISTINCT imdb_title_id) AS films,
+       avg(my_rating) AS mean_rating
+FROM crewrows
+WHERE type = 'Film' AND my_rating BETWEEN 1 AND 5 AND crew_id IS NOT NULL AND crew_id <> '\\N'
+GROUP BY 1, 2 HAVING count(DISTINCT imdb_title_id) >= 3
+"""
+
+PEOPLE_ACROSS_FILMS_AND_SERIES = _CLEANED + """
+SELECT crew_id, max(crew_name) AS crew_name,
+       count(DISTINCT imdb_title_id) FILTER (WHERE type = 'Film') AS film_titles,
+       count(DISTINCT imdb_title_id) FILTER (WHERE type = 'Series') AS series_titles
+FROM crewrows WHERE crew_id IS NOT NULL AND crew_id <> '\\N'
+GROUP BY 1
+HAVING count(*) FILTER (WHERE type = 'Film') > 0 AND count(*) FILTER (WHERE type = 'Series') > 0
+"""
+
+ORPHAN_EPISODES = _CLEANED + """
+SELECT imdb_episode_id, imdb_title_id, imdb_season, imdb_episode_number FROM e
+WHERE imdb_title_id IS NULL OR imdb_title_id NOT IN (SELECT imdb_title_id FROM t WHERE imdb_title_id IS NOT NULL)
+"""
+
+SERIES_STRUCTURE = _CLEANED + """
+SELECT imdb_title_id, count(*) AS episodes, count(DISTINCT imdb_season) AS seasons,
+       CAST(max(imdb_season) AS INTEGER) AS max_season,
+       count(*) FILTER (WHERE imdb_episode_number IS NULL) AS unnumbered,
+       count(*) FILTER (WHERE imdb_season IS NULL) AS no_season,
+       (SELECT max(title_type) FROM t WHERE t.imdb_title_id = e.imdb_title_id) AS title_type
+FROM e GROUP BY imdb_title_id
+"""
+
+TITLE_CREDIT_PROFILE = f"""
+SELECT {_field('tconst')} AS imdb_id, {_field('category')} AS category, count(*) AS credits,
+       count(DISTINCT {_field('nconst')}) AS people
+FROM principals GROUP BY 1, 2
+"""
+
+SEASON_NOT_IN_CATALOG = _CLEANED + """
+SELECT s.watched_season_id AS log_seq, s.imdb_title_id, s.season, CAST(l.series_length AS INTEGER) AS series_length,
+       s.latest_episode
+FROM s LEFT JOIN lengths l ON s.imdb_title_id = l.imdb_title_id
+WHERE s.season IS NOT NULL
+  AND s.imdb_title_id IN (SELECT imdb_title_id FROM e WHERE imdb_title_id IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM e WHERE e.imdb_title_id = s.imdb_title_id AND e.imdb_season = s.season)
+"""
+
+SEASON_PACE = _CLEANED + """
+SELECT watched_season_id AS log_seq, max(imdb_title_id) AS imdb_title_id, max(season) AS season,
+       count(imdb_episode_id) AS episodes, max(watch_duration_days) AS watch_duration_days,
+       CASE WHEN max(watch_duration_days) + 1 > 0
+            THEN count(imdb_episode_id) / (max(watch_duration_days) + 1) END AS episodes_per_day
+FROM sized GROUP BY watched_season_id
+"""
+
+FIRST_WATCH_CONFLICTS = _CLEANED + """
+, days AS (
+  SELECT imdb_title_id, watch_date, count(*) AS n FROM f
+  WHERE imdb_title_id IS NOT NULL AND watch_date IS NOT NULL GROUP BY 1, 2
+),
+hist AS (
+  SELECT a.imdb_title_id, a.watch_date, CAST(sum(b.n) AS BIGINT) AS earlier_views,
+         max(b.watch_date) AS last_earlier
+  FROM days a JOIN days b ON a.imdb_title_id = b.imdb_title_id AND b.watch_date < a.watch_date
+  GROUP BY 1, 2
+)
+SELECT f.imdb_title_id, f.watch_date, h.earlier_views, h.last_earlier
+FROM f JOIN hist h ON f.imdb_title_id = h.imdb_title_id AND f.watch_date = h.watch_date
+WHERE f.first_watch_flag
+"""
+
+DATE_ANOMALIES = _CLEANED + f"""
+, fl AS (SELECT imdb, CAST(timezone('UTC', watch_date) AS DATE) AS day, watch_date FROM film_log)
+SELECT 'film' AS log, NULL::BIGINT AS log_seq, imdb, day, 'no_date' AS issue FROM fl WHERE watch_date IS NULL
+UNION ALL SELECT 'film', NULL, imdb, day, 'after_as_of' FROM fl WHERE day > {AS_OF}
+UNION ALL SELECT 'series', log_seq, imdb, start_date, 'no_date' FROM series_log WHERE start_date IS NULL
+UNION ALL SELECT 'series', log_seq, imdb, start_date, 'after_as_of' FROM series_log
+  WHERE start_date > {AS_OF} OR end_date > {AS_OF}
+UNION ALL SELECT 'series', log_seq, imdb, start_date, 'end_before_start' FROM series_log WHERE end_date < start_date
+"""
