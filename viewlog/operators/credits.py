@@ -34,15 +34,19 @@ LIST_ROLES = {"Director": "director_ids", "Writer": "writer_ids"}
 CAST_ROLE = "Cast"
 
 
-def listed_credits(crew: DataFrame, role: str, drop_unknown: bool = False) -> DataFrame:
-    """One row per title and id listed in the crew list of ``role``.
+def listed_credits(crew: DataFrame, role: str | list, drop_unknown: bool = False) -> DataFrame:
+    """One row per title and id listed in the crew lists of ``role`` (one role
+    or several, read in one pass over the crew table).
 
     A NULL list still gives one row, with a NULL id. With ``drop_unknown``,
     the ``\\N`` placeholder and NULL lists give no row.
     """
-    ids = split_list(LIST_ROLES[role])
+    roles = [role] if isinstance(role, str) else list(role)
+    lists = F.array(*[F.struct(F.lit(r).alias("crew_type"), F.col(LIST_ROLES[r]).alias("ids")) for r in roles])
+    per_role = crew.select("imdb_id", F.inline(lists))
+    ids = split_list("ids")
     gen = F.explode(ids) if drop_unknown else F.explode_outer(ids)
-    out = crew.select("imdb_id", F.lit(role).alias("crew_type"), gen.alias("crew_id"))
+    out = per_role.select("imdb_id", "crew_type", gen.alias("crew_id"))
     if drop_unknown:
         out = out.where(F.col("crew_id") != "\\N")
     return out
@@ -83,7 +87,7 @@ def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | N
     listed = [r for r in roles if r in LIST_ROLES]
     if listed:
         crew_cut = cut_to_keys(crew, "imdb_id", watch, "imdb_id")
-        parts += [listed_credits(crew_cut, r, drop_unknown) for r in listed]
+        parts.append(listed_credits(crew_cut, listed, drop_unknown))
     if CAST_ROLE in roles:
         parts.append(cast_pairs(cut_to_keys(cast, "imdb_id", watch, "imdb_id")))
     credits = reduce(lambda a, b: a.unionByName(b), parts)

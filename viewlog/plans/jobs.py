@@ -69,6 +69,16 @@ class Inputs:
         null_url = opts.pop("null_url", "NA")
         return watch.watchlist(self.enriched_films(), self.enriched_episodes(**opts), null_url)
 
+    def watched(self) -> DataFrame:
+        """The watchlist written once to the shared checkpoint folder.
+
+        Credit jobs read the watchlist three times (two key cuts and the
+        fan-out join); reading it back from storage computes it once and
+        leaves a lost executor only that file to re-read.
+        """
+        settings.ensure_checkpoint_dir(self.spark)
+        return self.watchlist().checkpoint(eager=True)
+
 
 # Catalog cleaning ------------------------------------------------------------
 
@@ -173,26 +183,26 @@ def watchlist(spark, base_dir, as_of=None):
 
 def director_credits(spark, base_dir, as_of=None):
     i = Inputs(spark, base_dir, as_of)
-    return credits.director_credits(i.crew, i.watchlist(), i.people)
+    return credits.director_credits(i.crew, i.watched(), i.people)
 
 
 def writer_credits(spark, base_dir, as_of=None):
     i = Inputs(spark, base_dir, as_of)
-    return credits.writer_credits(i.crew, i.watchlist(), i.people)
+    return credits.writer_credits(i.crew, i.watched(), i.people)
 
 
 def cast_credits(spark, base_dir, as_of=None):
     i = Inputs(spark, base_dir, as_of)
-    return credits.cast_credits(i.cast, i.watchlist(), i.people)
+    return credits.cast_credits(i.cast, i.watched(), i.people)
 
 
 def crewlist(spark, base_dir, as_of=None):
     i = Inputs(spark, base_dir, as_of)
-    return credits.crewlist(i.crew, i.cast, i.watchlist(), i.people)
+    return credits.crewlist(i.crew, i.cast, i.watched(), i.people)
 
 
 def _dated_credits(i: Inputs) -> DataFrame:
-    return credits.role_credits(i.watchlist(), i.people, ["Director", "Writer", credits.CAST_ROLE],
+    return credits.role_credits(i.watched(), i.people, ["Director", "Writer", credits.CAST_ROLE],
                                 crew=i.crew, cast=i.cast, keep=("watch_date",))
 
 
@@ -368,13 +378,13 @@ DISTANCE_SOURCE = "nm0000011"
 
 
 def _watched_cast(i: Inputs) -> DataFrame:
-    m = network.memberships(i.cast, i.watchlist().where(F.col("imdb_id").isNotNull()))
+    m = network.memberships(i.cast, i.watched().where(F.col("imdb_id").isNotNull()))
     return m.where(F.col("crew_id") != network.UNKNOWN_ID)
 
 
 def costar_pairs(spark, base_dir, as_of=None):
     i = Inputs(spark, base_dir, as_of)
-    return network.costar_pairs(network.memberships(i.cast, i.watchlist()), i.people)
+    return network.costar_pairs(network.memberships(i.cast, i.watched()), i.people)
 
 
 def costar_components(spark, base_dir, as_of=None):
