@@ -17,7 +17,11 @@ CASES = ["clean_titles", "clean_episodes", "clean_ratings", "clean_crew", "clean
          "genre_breakdown", "release_age_profile", "rating_gap", "rewatches", "binge_days", "top_series",
          "season_ratings", "person_leaderboard", "favorite_people_by_rating", "people_across_films_and_series",
          "orphan_episodes", "series_structure", "title_credit_profile", "season_not_in_catalog", "season_pace",
-         "first_watch_conflicts", "date_anomalies"]
+         "first_watch_conflicts", "date_anomalies", "title_id_audit", "number_series_viewings",
+         "logged_series_episodes", "season_lengths", "episode_watch_dates", "season_release_years",
+         "episode_runtimes", "crew_credits_flat", "dangling_credits", "duplicate_catalog_rows",
+         "unmatched_log_ids", "type_mismatches", "duplicate_log_rows", "series_progress", "unfinished_seasons",
+         "watch_streaks", "top_people_by_role", "people_first_seen", "costar_pairs", "log_quarantine"]
 
 
 def duck(folder):

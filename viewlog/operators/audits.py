@@ -236,7 +236,7 @@ def type_mismatches(film_log: DataFrame, series_log: DataFrame, titles_raw: Data
              .where(F.col("title_type").isin(*FILM_LOG_WRONG_TYPES)))
     series = (series_log.select(F.lit("series").alias("log"), "log_seq", "imdb").join(kinds, "imdb", "inner")
               .where(F.col("title_type").isNull() | ~F.col("title_type").isin(*SERIES_TYPES)))
-    return films.unionByName(series)
+    return films.unionByName(series).select("log", "log_seq", "imdb", "title_type")
 
 
 def duplicate_log_rows(film_log: DataFrame, series_log: DataFrame) -> DataFrame:

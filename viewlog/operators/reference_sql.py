@@ -402,3 +402,247 @@ UNION ALL SELECT 'series', log_seq, imdb, start_date, 'after_as_of' FROM series_
   WHERE start_date > {AS_OF} OR end_date > {AS_OF}
 UNION ALL SELECT 'series', log_seq, imdb, start_date, 'end_before_start' FROM series_log WHERE end_date < start_date
 """
+
+TITLE_ID_AUDIT = _CLEANED + """
+, logged AS (
+  SELECT 'film' AS log, NULL::BIGINT AS log_seq, name, imdb_title_id AS imdb FROM f
+  UNION ALL SELECT 'series', watched_season_id, name, imdb_title_id FROM s
+)
+SELECT l.log, l.log_seq, l.name, l.imdb, t.imdb_name AS catalog_name,
+       CASE WHEN t.imdb_title_id IS NULL THEN 'not_found' WHEN l.name = t.imdb_name THEN 'match'
+            ELSE 'differs' END AS status
+FROM logged l LEFT JOIN t ON l.imdb = t.imdb_title_id
+"""
+
+NUMBER_SERIES_VIEWINGS = """
+SELECT log_seq, CAST(row_number() OVER (ORDER BY log_seq) AS BIGINT) AS watched_season_id FROM series_log
+"""
+
+LOGGED_SERIES_EPISODES = _CLEANED + "SELECT * FROM e WHERE imdb_title_id IN (SELECT imdb_title_id FROM s)"
+
+SEASON_LENGTHS = _CLEANED + """
+SELECT watched_season_id, CAST(max(season_length) AS INTEGER) AS season_length FROM sized GROUP BY 1
+"""
+
+EPISODE_WATCH_DATES = _CLEANED + """
+SELECT watched_season_id, imdb_episode_id,
+       start_date + CAST(round_even((imdb_episode_number - 1) * watch_duration_days
+                                    / nullif(season_length - 1, 0), 0) AS INTEGER) AS watch_date
+FROM sized
+"""
+
+SEASON_RELEASE_YEARS = _CLEANED + f"""
+, seasons AS (SELECT DISTINCT imdb_title_id, season FROM s WHERE imdb_title_id IS NOT NULL),
+t1 AS (SELECT imdb_title_id, max(title_start_year) AS sy, max(title_end_year) AS ey FROM t GROUP BY 1)
+SELECT x.imdb_title_id, x.season,
+       CASE WHEN t1.sy = t1.ey THEN t1.sy
+            WHEN l.series_length = 1 THEN t1.sy
+            ELSE CAST(t1.sy + round_even((CAST(x.season AS DOUBLE) - 1)
+                   * (coalesce(t1.ey, CAST(year({AS_OF}) AS INTEGER)) - t1.sy)
+                   / nullif(l.series_length - 1, 0), 0) AS INTEGER) END AS release_year
+FROM seasons x LEFT JOIN t1 ON x.imdb_title_id = t1.imdb_title_id
+  LEFT JOIN lengths l ON x.imdb_title_id = l.imdb_title_id
+"""
+
+EPISODE_RUNTIMES = _CLEANED + """
+, v AS (SELECT DISTINCT watched_season_id, imdb_title_id, season_length FROM sized),
+t1 AS (SELECT imdb_title_id, max(title_type) AS title_type, max(runtime) AS runtime FROM t GROUP BY 1)
+SELECT v.watched_season_id,
+       CASE WHEN v.imdb_title_id = 'tt0397150' THEN t1.runtime
+            WHEN t1.title_type = 'tvMiniSeries'
+              THEN CAST(round_even(t1.runtime / nullif(CAST(v.season_length AS DOUBLE), 0), 0) AS INTEGER)
+            ELSE t1.runtime END AS runtime
+FROM v LEFT JOIN t1 ON v.imdb_title_id = t1.imdb_title_id
+"""
+
+_FLAT = """
+, lists AS (
+  SELECT imdb_id, 'Director' AS crew_type, string_split(regexp_replace(director_ids, ',$', ''), ',') AS l FROM cr
+  UNION ALL
+  SELECT imdb_id, 'Writer', string_split(regexp_replace(writer_ids, ',$', ''), ',') FROM cr
+),
+flat AS (
+  SELECT imdb_id, crew_type, CAST(generate_subscripts(l, 1) AS INTEGER) AS position, unnest(l) AS crew_id
+  FROM lists WHERE l IS NOT NULL
+  UNION ALL
+  SELECT imdb_id, crew_type, NULL, NULL FROM lists WHERE l IS NULL
+)
+"""
+
+CREW_CREDITS_FLAT = _CLEANED + _FLAT + """
+SELECT flat.imdb_id, crew_type, position, flat.crew_id, p.crew_name
+FROM flat LEFT JOIN p ON flat.crew_id = p.crew_id
+"""
+
+DANGLING_CREDITS = _CLEANED + _FLAT + f"""
+, credits AS (
+  SELECT crew_id, imdb_id, 1 AS c, 0 AS pr FROM flat WHERE crew_id IS NOT NULL
+  UNION ALL
+  SELECT {_field('nconst')}, {_field('tconst')}, 0, 1 FROM principals
+)
+SELECT crew_id, CAST(sum(c) AS BIGINT) AS crew_credits, CAST(sum(pr) AS BIGINT) AS principal_credits,
+       count(DISTINCT imdb_id) AS titles
+FROM credits
+WHERE crew_id IS NOT NULL AND crew_id NOT IN (SELECT crew_id FROM p WHERE crew_id IS NOT NULL)
+GROUP BY 1
+"""
+
+
+def _dupes(table: str, key: str, cols) -> str:
+    whole = "{" + ", ".join(f"'{c}': {c}" for c in cols) + "}"
+    return (f"SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS copies, "
+            f"count(DISTINCT {whole}) = 1 AS identical FROM {table} GROUP BY {key} HAVING count(*) >= 2")
+
+
+DUPLICATE_CATALOG_ROWS = "\nUNION ALL\n".join([
+    _dupes("titles", "tconst", ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear",
+                                "endYear", "runtimeMinutes", "genres"]),
+    _dupes("episodes", "tconst", ["tconst", "parentTconst", "seasonNumber", "episodeNumber"]),
+    _dupes("ratings", "tconst", ["tconst", "averageRating", "numVotes"]),
+    _dupes("crew", "tconst", ["tconst", "directors", "writers"]),
+    _dupes("principals", "tconst || '|' || ordering",
+           ["tconst", "ordering", "nconst", "category", "job", "characters"]),
+    _dupes("people", "nconst", ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession",
+                                "knownForTitles"]),
+])
+
+_TITLE_IDS = f"(SELECT DISTINCT {_title_field('tconst')} AS id FROM titles WHERE {_title_field('tconst')} IS NOT NULL)"
+
+UNMATCHED_LOG_IDS = f"""
+WITH ids AS {_TITLE_IDS},
+logged AS (
+  SELECT 'film' AS log, NULL::BIGINT AS log_seq, imdb, name FROM film_log
+  UNION ALL SELECT 'series', log_seq, imdb, show_name FROM series_log
+)
+SELECT l.log, l.log_seq, l.imdb, l.name, CASE WHEN l.imdb IS NULL THEN 'missing' ELSE 'unknown' END AS reason,
+       ids.id AS suggestion
+FROM logged l LEFT JOIN ids ON lower({_TRIM.format(x='l.imdb')}) = ids.id
+WHERE l.imdb IS NULL OR l.imdb NOT IN (SELECT id FROM ids)
+"""
+
+TYPE_MISMATCHES = f"""
+WITH kinds AS (
+  SELECT DISTINCT {_title_field('tconst')} AS imdb, {_title_field('titleType')} AS title_type FROM titles
+)
+SELECT 'film' AS log, NULL::BIGINT AS log_seq, f.imdb, k.title_type
+FROM film_log f JOIN kinds k ON f.imdb = k.imdb
+WHERE k.title_type IN ('tvSeries', 'tvMiniSeries', 'tvEpisode')
+UNION ALL
+SELECT 'series', s.log_seq, s.imdb, k.title_type
+FROM series_log s JOIN kinds k ON s.imdb = k.imdb
+WHERE k.title_type IS NULL OR k.title_type NOT IN ('tvSeries', 'tvMiniSeries')
+"""
+
+DUPLICATE_LOG_ROWS = """
+SELECT 'film' AS log, imdb, CAST(timezone('UTC', watch_date) AS DATE) AS day, count(*) AS copies,
+       []::BIGINT[] AS log_seqs
+FROM film_log GROUP BY watch_date, name, rating, cinema, first_watch, imdb, watched_with HAVING count(*) >= 2
+UNION ALL
+SELECT 'series', imdb, start_date, count(*), list_sort(list(log_seq))
+FROM series_log
+GROUP BY show_name, season, start_date, end_date, imdb, watched_with, latest_episode
+HAVING count(*) >= 2
+"""
+
+SERIES_PROGRESS = _CLEANED + """
+, per AS (
+  SELECT imdb_title_id, count(*) AS viewings, count(DISTINCT season) AS seasons_watched,
+         max(start_date) AS last_start
+  FROM s WHERE imdb_title_id IS NOT NULL GROUP BY 1
+),
+done AS (
+  SELECT x.imdb_title_id, count(DISTINCT x.season) AS n
+  FROM s x JOIN lengths l ON x.imdb_title_id = l.imdb_title_id
+  WHERE x.end_date IS NOT NULL AND x.season BETWEEN 1 AND l.series_length
+  GROUP BY 1
+)
+SELECT per.imdb_title_id, (SELECT max(imdb_name) FROM t WHERE t.imdb_title_id = per.imdb_title_id) AS name,
+       viewings, seasons_watched, CAST(l.series_length AS INTEGER) AS series_length, last_start,
+       coalesce(l.series_length IS NOT NULL AND coalesce(done.n, 0) = greatest(l.series_length, 0), FALSE)
+         AS all_seasons
+FROM per LEFT JOIN lengths l ON per.imdb_title_id = l.imdb_title_id
+  LEFT JOIN done ON per.imdb_title_id = done.imdb_title_id
+"""
+
+UNFINISHED_SEASONS = _CLEANED + f"""
+SELECT x.watched_season_id AS log_seq, x.imdb_title_id,
+       (SELECT max(imdb_name) FROM t WHERE t.imdb_title_id = x.imdb_title_id) AS name, x.season, x.start_date,
+       CAST({AS_OF} - x.start_date AS INTEGER) AS days_open, x.latest_episode,
+       (SELECT count(DISTINCT imdb_episode_id) FROM e WHERE e.imdb_title_id = x.imdb_title_id
+          AND e.imdb_season = x.season AND e.imdb_episode_number IS NOT NULL) AS season_episodes,
+       (SELECT count(DISTINCT imdb_episode_id) FROM e WHERE e.imdb_title_id = x.imdb_title_id
+          AND e.imdb_season = x.season AND e.imdb_episode_number IS NOT NULL) - x.latest_episode AS remaining
+FROM s x WHERE x.end_date IS NULL
+"""
+
+WATCH_STREAKS = _CLEANED + """
+, days AS (SELECT watch_date, count(*) AS n FROM wl WHERE watch_date IS NOT NULL GROUP BY 1),
+g AS (SELECT watch_date, n, watch_date - CAST(row_number() OVER (ORDER BY watch_date) AS INTEGER) AS grp FROM days)
+SELECT min(watch_date) AS start_day, max(watch_date) AS end_day, CAST(count(*) AS INTEGER) AS days,
+       CAST(sum(n) AS BIGINT) AS viewings
+FROM g GROUP BY grp
+"""
+
+TOP_PEOPLE_BY_ROLE = _CLEANED + """
+, board AS (
+  SELECT crew_type, crew_id, max(crew_name) AS crew_name, count(*) AS viewings,
+         count(DISTINCT coalesce(imdb_episode_id, imdb_title_id)) AS titles
+  FROM crewrows WHERE crew_id IS NOT NULL AND crew_id <> '\\N' GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY crew_type ORDER BY titles DESC, viewings DESC, crew_id)
+                 AS INTEGER) AS rank
+  FROM board
+)
+SELECT crew_type, rank, crew_id, crew_name, titles, viewings FROM ranked WHERE rank <= 10
+"""
+
+PEOPLE_FIRST_SEEN = _CLEANED + """
+, dated AS (
+  SELECT c.crew_id, c.crew_type, w.watch_date
+  FROM listed c JOIN wl w ON c.imdb_id = w.imdb_id
+  WHERE c.crew_id IS NOT NULL AND c.crew_id <> '\\N'
+)
+SELECT crew_id, min(watch_date) AS first_seen, max(watch_date) AS last_seen,
+       list_sort(list_distinct(list(crew_type))) AS roles
+FROM dated GROUP BY 1
+"""
+
+COSTAR_PAIRS = _CLEANED + """
+, m AS (
+  SELECT DISTINCT ca.imdb_id, ca.cast_id FROM ca
+  WHERE ca.cast_id IS NOT NULL AND ca.imdb_id IN (SELECT imdb_id FROM wl WHERE imdb_id IS NOT NULL)
+),
+pairs AS (
+  SELECT a.cast_id AS cast_a, b.cast_id AS cast_b, count(*) AS shared
+  FROM m a JOIN m b ON a.imdb_id = b.imdb_id AND a.cast_id < b.cast_id
+  GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT cast_a, cast_b, shared, pa.crew_name AS name_a, pb.crew_name AS name_b
+FROM pairs LEFT JOIN p pa ON pa.crew_id = cast_a LEFT JOIN p pb ON pb.crew_id = cast_b
+"""
+
+LOG_QUARANTINE = f"""
+WITH ids AS {_TITLE_IDS},
+fr AS (
+  SELECT 'film' AS log, NULL::BIGINT AS log_seq, imdb, list_sort(list_filter([
+    CASE WHEN imdb IS NULL THEN 'missing_id' END,
+    CASE WHEN imdb IS NOT NULL AND imdb NOT IN (SELECT id FROM ids) THEN 'unknown_id' END,
+    CASE WHEN watch_date IS NULL THEN 'no_date' END,
+    CASE WHEN rating IS NOT NULL AND NOT (rating = floor(rating) AND rating BETWEEN 1 AND 5) THEN 'bad_rating' END,
+    CASE WHEN (cinema IS NOT NULL AND cinema <> 'Yes') OR (first_watch IS NOT NULL AND first_watch <> 'Yes')
+         THEN 'bad_flag' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM film_log
+),
+sr AS (
+  SELECT 'series' AS log, log_seq, imdb, list_sort(list_filter([
+    CASE WHEN imdb IS NULL THEN 'missing_id' END,
+    CASE WHEN imdb IS NOT NULL AND imdb NOT IN (SELECT id FROM ids) THEN 'unknown_id' END,
+    CASE WHEN season IS NULL THEN 'no_season' END,
+    CASE WHEN end_date < start_date THEN 'end_before_start' END,
+    CASE WHEN end_date IS NOT NULL AND latest_episode IS NOT NULL THEN 'progress_on_finished' END],
+    lambda x: x IS NOT NULL)) AS reasons
+  FROM series_log
+)
+SELECT * FROM fr WHERE len(reasons) > 0 UNION ALL SELECT * FROM sr WHERE len(reasons) > 0
+"""

@@ -42,7 +42,8 @@ WATCHLIST_COLUMNS = [
 
 def cut_to_keys(dim: DataFrame, dim_key: str, rows: DataFrame, row_key: str) -> DataFrame:
     """Rows of ``dim`` whose ``dim_key`` occurs as ``row_key`` in ``rows``."""
-    return dim.join(rows.select(F.col(row_key).alias(dim_key)), dim_key, "left_semi")
+    return (dim.join(rows.select(F.col(row_key).alias(dim_key)), dim_key, "left_semi")
+            .select(*dim.columns))
 
 
 def logged_series_episodes(episodes: DataFrame, series: DataFrame) -> DataFrame:
