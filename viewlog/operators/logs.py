@@ -57,14 +57,14 @@ def number_series_viewings(series_log: DataFrame, buckets: int = 64) -> DataFram
     A single global ``row_number`` would pull every row into one task. Rows
     are instead numbered within ranges of ``log_seq``; each range then adds the
     row count of all ranges before it. Only the per-range counts, one row per
-    range, are ever gathered together.
+    range, and the two bounds of ``log_seq`` are ever gathered together.
     """
-    bounds = series_log.agg(F.min("log_seq").alias("lo"), F.max("log_seq").alias("hi"))
-    width = (F.col("hi") - F.col("lo") + 1) / F.lit(buckets)
-    ranged = (series_log.select("log_seq")
-              .crossJoin(F.broadcast(bounds))
-              .withColumn("range_id", F.floor((F.col("log_seq") - F.col("lo")) / width).cast("int"))
-              .drop("lo", "hi"))
+    lo, hi = series_log.agg(F.min("log_seq"), F.max("log_seq")).first()
+    if lo is None:
+        return series_log.select("log_seq", F.lit(None).cast("bigint").alias("watched_season_id"))
+    width = (hi - lo + 1) / buckets
+    ranged = series_log.select(
+        "log_seq", F.floor((F.col("log_seq") - F.lit(lo)) / F.lit(width)).cast("int").alias("range_id"))
     local = ranged.withColumn(
         "local_no", F.row_number().over(Window.partitionBy("range_id").orderBy("log_seq")))
     counts = ranged.groupBy("range_id").agg(F.count(F.lit(1)).alias("n"))
