@@ -646,3 +646,28 @@ sr AS (
 )
 SELECT * FROM fr WHERE len(reasons) > 0 UNION ALL SELECT * FROM sr WHERE len(reasons) > 0
 """
+
+
+def _parse_report() -> str:
+    from viewlog.operators.audits import NUMERIC_COLUMNS
+    from viewlog.sources import CATALOG_COLUMNS
+
+    parts = []
+    for table, columns in CATALOG_COLUMNS.items():
+        for c in columns:
+            if table == "titles":
+                field, is_null = c, f"({c} IS NULL OR {c} IN ('', 'NA', '\\N', ' '))"
+            else:
+                field = _TRIM.format(x=c)
+                is_null = f"({c} IS NULL OR {field} IN ('', 'NA'))"
+            if c in NUMERIC_COLUMNS:
+                pattern = NUMERIC_COLUMNS[c].lstrip("^").rstrip("$")
+                bad = f"count(*) FILTER (WHERE NOT {is_null} AND NOT regexp_full_match({field}, '{pattern}'))"
+            else:
+                bad = "CAST(0 AS BIGINT)"
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                         f"count(*) FILTER (WHERE {is_null}) AS null_tokens, {bad} AS unparsable FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CATALOG_PARSE_REPORT = _parse_report()

@@ -57,9 +57,12 @@ def series_lengths(episodes: DataFrame, series: DataFrame, skip_nulls: bool = Fa
     NULL when any episode of the series has no season, unless ``skip_nulls``.
     The map-side partial aggregate keeps a series with many episodes cheap.
     """
+    return _lengths_of(logged_series_episodes(episodes, series), skip_nulls)
+
+
+def _lengths_of(logged_eps: DataFrame, skip_nulls: bool = False) -> DataFrame:
     agg = F.max("imdb_season") if skip_nulls else strict_max("imdb_season")
-    return (logged_series_episodes(episodes, series)
-            .groupBy("imdb_title_id").agg(agg.cast("int").alias("series_length")))
+    return logged_eps.groupBy("imdb_title_id").agg(agg.cast("int").alias("series_length"))
 
 
 def _window_strict_max(c: str, w) -> Column:
@@ -193,7 +196,7 @@ def enrich_episodes(series: DataFrame, episodes: DataFrame, titles: DataFrame, r
         .withColumnRenamed("imdb_id", "imdb_episode_id"),
         "imdb_episode_id", "left")
     expanded = _expand(series, rated, skip_nulls, already_cut=True)
-    lengths = series_lengths(episodes, series, skip_nulls)
+    lengths = _lengths_of(logged_eps, skip_nulls)
     facts = (cut_to_keys(titles, "imdb_title_id", series, "imdb_title_id")
              .join(lengths, "imdb_title_id", "full"))
     rows = expanded.join(facts, "imdb_title_id", "left")
