@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewlog.functions import utc_date
+
 UNKNOWN_ID = "\\N"
 
 
@@ -291,3 +293,37 @@ def approx_runtime_quantiles(wl: DataFrame, accuracy: int = 10_000) -> DataFrame
     return (wl.where(F.col("runtime").isNotNull()).groupBy("type").agg(q.alias("q"))
             .select("type", F.col("q")[0].cast("int").alias("q25"), F.col("q")[1].cast("int").alias("q50"),
                     F.col("q")[2].cast("int").alias("q75")))
+
+
+# Companions and new faces -------------------------------------------------------------
+
+def companion_counts(film_log: DataFrame, series_log: DataFrame) -> DataFrame:
+    """Who the viewer watched with: per companion name, film viewings and
+    season viewings shared, and the first and last day seen together.
+
+    The companions field is a comma-separated list of first names; pieces are
+    trimmed and empty pieces dropped, and a name listed twice on one row counts
+    once for that row.
+    """
+    def names(col):
+        pieces = F.transform(F.split(F.col(col), ","), lambda x: F.trim(x))
+        return F.array_distinct(F.filter(pieces, lambda x: x != ""))
+
+    films = film_log.where(F.col("watched_with").isNotNull()).select(
+        F.explode(names("watched_with")).alias("companion"), F.lit(1).alias("f"), F.lit(0).alias("s"),
+        utc_date("watch_date").alias("day"))
+    series = series_log.where(F.col("watched_with").isNotNull()).select(
+        F.explode(names("watched_with")).alias("companion"), F.lit(0).alias("f"), F.lit(1).alias("s"),
+        F.col("start_date").alias("day"))
+    return films.unionByName(series).groupBy("companion").agg(
+        F.sum("f").cast("bigint").alias("films"),
+        F.sum("s").cast("bigint").alias("seasons"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"))
+
+
+def new_faces_by_month(first_seen: DataFrame) -> DataFrame:
+    """How many credited people were seen for the first time in each month."""
+    return (first_seen.where(F.col("first_seen").isNotNull())
+            .groupBy(F.trunc("first_seen", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("new_people")))

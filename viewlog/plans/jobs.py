@@ -284,6 +284,15 @@ def people_first_seen(spark, base_dir, as_of=None):
     return reports.people_first_seen(_dated_credits(Inputs(spark, base_dir, as_of)))
 
 
+def new_faces_by_month(spark, base_dir, as_of=None):
+    return reports.new_faces_by_month(people_first_seen(spark, base_dir, as_of))
+
+
+def companion_counts(spark, base_dir):
+    i = Inputs(spark, base_dir)
+    return reports.companion_counts(i.raw("film_log"), i.raw("series_log"))
+
+
 # Catalog and log checks ------------------------------------------------------------
 
 def _raw_catalog(i: Inputs) -> dict:
