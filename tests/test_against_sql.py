@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from viewlog.operators import reference_sql
+from viewlog.operators import sql_statements
 from viewlog.plans import jobs
 
 from .conftest import bag, data_dir
@@ -38,5 +38,5 @@ def duck(folder):
 def test_job_matches_sql(spark, folder, name):
     d = data_dir(folder)
     got = bag(getattr(jobs, name)(spark, d).collect())
-    want = bag(duck(d).execute(getattr(reference_sql, name.upper())).fetchall())
+    want = bag(duck(d).execute(getattr(sql_statements, name.upper())).fetchall())
     assert got == want
