@@ -51,20 +51,21 @@ def clean_series_log(series_log: DataFrame, as_of) -> DataFrame:
     )
 
 
-def number_series_viewings(series_log: DataFrame, buckets: int = 64) -> DataFrame:
+def number_series_viewings(series_log: DataFrame, range_rows: int = 1_000_000) -> DataFrame:
     """Dense 1-based position of each row when ordered by ``log_seq``.
 
     A single global ``row_number`` would pull every row into one task. Rows
-    are instead numbered within ranges of ``log_seq``; each range then adds the
-    row count of all ranges before it. Only the per-range counts, one row per
-    range, and the two bounds of ``log_seq`` are ever gathered together.
+    are instead numbered within ranges of ``range_rows`` consecutive
+    ``log_seq`` values; as ``log_seq`` is unique, no range holds more rows
+    than that, however large the log. Each range then adds the row count of
+    all ranges before it. Only the two bounds of ``log_seq`` and one count per
+    non-empty range are ever gathered together.
     """
-    lo, hi = series_log.agg(F.min("log_seq"), F.max("log_seq")).first()
+    lo = series_log.agg(F.min("log_seq")).first()[0]
     if lo is None:
         return series_log.select("log_seq", F.lit(None).cast("bigint").alias("watched_season_id"))
-    width = (hi - lo + 1) / buckets
     ranged = series_log.select(
-        "log_seq", F.floor((F.col("log_seq") - F.lit(lo)) / F.lit(width)).cast("int").alias("range_id"))
+        "log_seq", F.floor((F.col("log_seq") - F.lit(lo)) / F.lit(range_rows)).cast("bigint").alias("range_id"))
     local = ranged.withColumn(
         "local_no", F.row_number().over(Window.partitionBy("range_id").orderBy("log_seq")))
     counts = ranged.groupBy("range_id").agg(F.count(F.lit(1)).alias("n"))
@@ -72,7 +73,7 @@ def number_series_viewings(series_log: DataFrame, buckets: int = 64) -> DataFram
         "range_id",
         (F.sum("n").over(Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("before"))
-    return (local.join(F.broadcast(offsets), "range_id")
+    return (local.join(offsets, "range_id")
             .select("log_seq",
                     (F.coalesce(F.col("before"), F.lit(0)) + F.col("local_no")).cast("bigint")
                     .alias("watched_season_id")))
