@@ -83,3 +83,12 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(V.utc_date("t").alias("d")).first()["d"] == datetime.date(2020, 5, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_dense_numbering_across_many_ranges(spark):
+    from viewlog.operators.logs import number_series_viewings
+
+    seqs = [5, 6, 7, 20, 21, 100, 101, 102, 103, 104, 400]
+    df = spark.createDataFrame([(s,) for s in seqs], "log_seq bigint")
+    out = {r.log_seq: r.watched_season_id for r in number_series_viewings(df, range_rows=3).collect()}
+    assert out == {s: i + 1 for i, s in enumerate(seqs)}
