@@ -27,3 +27,14 @@ def test_recommendations_are_unwatched_films(spark):
     assert recs.count() > 0
     assert recs.join(watched, "imdb_title_id", "left_semi").count() == 0
     assert [r.rank for r in recs.orderBy("rank").collect()] == list(range(1, recs.count() + 1))
+
+
+def test_taste_clusters_cover_watched_titles_once(spark):
+    d = data_dir("sf0.001")
+    clusters = jobs.taste_clusters(spark, d).cache()
+    i = jobs.Inputs(spark, d)
+    known = (i.watchlist().select("imdb_title_id").where("imdb_title_id IS NOT NULL")
+             .join(i.titles.select("imdb_title_id"), "imdb_title_id", "left_semi").distinct())
+    assert clusters.count() == clusters.select("imdb_title_id").distinct().count() == known.count()
+    sizes = {r.cluster: r.n for r in clusters.groupBy("cluster").agg(F.count("*").alias("n")).collect()}
+    assert all(r.cluster_size == sizes[r.cluster] for r in clusters.collect())
