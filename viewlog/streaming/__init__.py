@@ -21,7 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlog import settings
+from viewlog import __version__, settings
 from viewlog.functions import utc_date
 from viewlog.operators import catalog, credits, logs, watch
 from viewlog.sources import read_table, stream_log
@@ -30,10 +30,11 @@ BATCH_COLUMN = "batch_id"
 
 
 def _run_dir(spark: SparkSession, name: str, base_dir: str, out_dir: str | None) -> str:
-    """Folder of a stream's output and checkpoint: one per input folder."""
+    """Folder of a stream's output and checkpoint: one per input folder and
+    library version, so a new version never resumes an older one's state."""
     if out_dir:
         return out_dir.rstrip("/")
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{base_dir}|{__version__}".encode()).hexdigest()[:12]
     return f"{settings.output_dir(spark)}/streams/{name}-{tag}"
 
 
