@@ -83,30 +83,37 @@ class Inputs:
 # Catalog cleaning ------------------------------------------------------------
 
 def clean_titles(spark, base_dir):
+    """One typed row per title row: id, name, years, runtime, genres and type."""
     return Inputs(spark, base_dir).titles
 
 
 def clean_episodes(spark, base_dir):
+    """Episode id, series id and integer season and episode numbers."""
     return Inputs(spark, base_dir).episodes
 
 
 def clean_ratings(spark, base_dir):
+    """Title or episode id with its average public rating."""
     return Inputs(spark, base_dir).ratings
 
 
 def clean_crew(spark, base_dir):
+    """Each title's director and writer id lists, still unsplit."""
     return Inputs(spark, base_dir).crew
 
 
 def clean_cast(spark, base_dir):
+    """Acting credits (actor or actress) as title and person pairs."""
     return Inputs(spark, base_dir).cast
 
 
 def clean_people(spark, base_dir):
+    """Person id and primary name."""
     return Inputs(spark, base_dir).people
 
 
 def crew_credits_flat(spark, base_dir):
+    """The whole catalog's director and writer lists, one row per title, role and listed person."""
     i = Inputs(spark, base_dir)
     return credits.crew_credits_flat(i.crew, i.people)
 
@@ -114,18 +121,22 @@ def crew_credits_flat(spark, base_dir):
 # Log cleaning ----------------------------------------------------------------
 
 def clean_film_log(spark, base_dir):
+    """The film log typed: UTC date, whole-number score, yes-flags as booleans, a Film tag."""
     return Inputs(spark, base_dir).films
 
 
 def clean_series_log(spark, base_dir, as_of=None):
+    """The series log typed: viewing id, season, progress and days spent, a Series tag."""
     return Inputs(spark, base_dir, as_of).series
 
 
 def number_series_viewings(spark, base_dir):
+    """A dense 1-based position for every series-log row, in log_seq order."""
     return logs.number_series_viewings(Inputs(spark, base_dir).raw("series_log"))
 
 
 def title_id_audit(spark, base_dir, as_of=None):
+    """Each logged name beside the catalog name of its id, with a match status."""
     i = Inputs(spark, base_dir, as_of)
     return logs.title_id_audit(i.films, i.series, i.titles)
 
@@ -133,70 +144,84 @@ def title_id_audit(spark, base_dir, as_of=None):
 # Series expansion and estimates ---------------------------------------------
 
 def logged_series_episodes(spark, base_dir):
+    """Catalog episodes of the series that appear in the series log."""
     i = Inputs(spark, base_dir)
     return watch.logged_series_episodes(i.episodes, i.series)
 
 
 def series_lengths(spark, base_dir):
+    """Highest catalog season number of each logged series."""
     i = Inputs(spark, base_dir)
     return watch.series_lengths(i.episodes, i.series)
 
 
 def expand_seasons(spark, base_dir):
+    """Each season viewing as the catalog episodes it covers, with its season length."""
     i = Inputs(spark, base_dir)
     return watch.expand_seasons(i.series, i.episodes)
 
 
 def season_lengths(spark, base_dir):
+    """The last covered episode number of each season viewing."""
     i = Inputs(spark, base_dir)
     return watch.season_lengths(i.series, i.episodes)
 
 
 def episode_watch_dates(spark, base_dir, as_of=None):
+    """Estimated day each episode was watched."""
     i = Inputs(spark, base_dir, as_of)
     return watch.episode_watch_dates(i.series, i.episodes)
 
 
 def season_release_years(spark, base_dir, as_of=None):
+    """Estimated release year of each logged series and season."""
     i = Inputs(spark, base_dir, as_of)
     return watch.season_release_years(i.series, i.episodes, i.titles, i.as_of)
 
 
 def episode_runtimes(spark, base_dir):
+    """Per-episode runtime of each season viewing."""
     i = Inputs(spark, base_dir)
     return watch.episode_runtimes(i.series, i.episodes, i.titles)
 
 
 def enrich_films(spark, base_dir):
+    """One row per film viewing with catalog facts and public rating."""
     return Inputs(spark, base_dir).enriched_films()
 
 
 def enrich_episodes(spark, base_dir, as_of=None):
+    """One row per episode viewed with estimated date, year and runtime."""
     return Inputs(spark, base_dir, as_of).enriched_episodes()
 
 
 def watchlist(spark, base_dir, as_of=None):
+    """The watchlist: every film viewing and episode watched, with links."""
     return Inputs(spark, base_dir, as_of).watchlist()
 
 
 # Credits ---------------------------------------------------------------------
 
 def director_credits(spark, base_dir, as_of=None):
+    """One named row per viewing and credited director."""
     i = Inputs(spark, base_dir, as_of)
     return credits.director_credits(i.crew, i.watched(), i.people)
 
 
 def writer_credits(spark, base_dir, as_of=None):
+    """One named row per viewing and credited writer."""
     i = Inputs(spark, base_dir, as_of)
     return credits.writer_credits(i.crew, i.watched(), i.people)
 
 
 def cast_credits(spark, base_dir, as_of=None):
+    """One named row per viewing and acting credit."""
     i = Inputs(spark, base_dir, as_of)
     return credits.cast_credits(i.cast, i.watched(), i.people)
 
 
 def crewlist(spark, base_dir, as_of=None):
+    """The crewlist: directors, writers and cast of every viewing."""
     i = Inputs(spark, base_dir, as_of)
     return credits.crewlist(i.crew, i.cast, i.watched(), i.people)
 
@@ -209,86 +234,106 @@ def _dated_credits(i: Inputs) -> DataFrame:
 # Reports on viewing ------------------------------------------------------------
 
 def year_in_review(spark, base_dir, as_of=None):
+    """Per calendar year: films, episodes, series, minutes, own score, cinema trips, first watches."""
     return reports.year_in_review(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def monthly_minutes(spark, base_dir, as_of=None):
+    """Minutes watched per month, films and series apart."""
     return reports.monthly_minutes(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def daily_activity(spark, base_dir, as_of=None):
+    """Films, episodes and minutes per day."""
     return reports.daily_activity(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def weekday_profile(spark, base_dir, as_of=None):
+    """Viewing per day of the week."""
     return reports.weekday_profile(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def decade_profile(spark, base_dir, as_of=None):
+    """Viewings, titles and minutes per release decade and type."""
     return reports.decade_profile(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def genre_breakdown(spark, base_dir, as_of=None):
+    """Viewing per genre."""
     return reports.genre_breakdown(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def release_age_profile(spark, base_dir, as_of=None):
+    """How old titles were when watched, per year and type."""
     return reports.release_age_profile(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def rating_gap(spark, base_dir):
+    """Own film scores against the public rating, per film."""
     i = Inputs(spark, base_dir)
     return reports.rating_gap(i.enriched_films())
 
 
 def rewatches(spark, base_dir):
+    """Films logged more than once, with first and last dates."""
     i = Inputs(spark, base_dir)
     return reports.rewatches(i.films, i.titles)
 
 
 def watch_streaks(spark, base_dir, as_of=None):
+    """Runs of consecutive days with a viewing."""
     return reports.watch_streaks(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def binge_days(spark, base_dir, as_of=None):
+    """Days with three or more distinct episodes of one series."""
     return reports.binge_days(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def top_series(spark, base_dir, as_of=None):
+    """The twenty series with most episodes watched."""
     return reports.top_series(Inputs(spark, base_dir, as_of).watchlist())
 
 
 def season_ratings(spark, base_dir, as_of=None):
+    """Public rating of the episodes watched, per series and season."""
     return reports.season_ratings(Inputs(spark, base_dir, as_of).watchlist())
 
 
 # Reports on people ---------------------------------------------------------------
 
 def person_leaderboard(spark, base_dir, as_of=None):
+    """Viewings and distinct watched titles per person and role."""
     return reports.person_leaderboard(crewlist(spark, base_dir, as_of))
 
 
 def top_people_by_role(spark, base_dir, as_of=None):
+    """The ten directors, writers and cast members most present in what was watched."""
     return reports.top_people_by_role(person_leaderboard(spark, base_dir, as_of))
 
 
 def favorite_people_by_rating(spark, base_dir, as_of=None):
+    """People ranked by the viewer's mean score of their films (three films or more)."""
     return reports.favorite_people_by_rating(crewlist(spark, base_dir, as_of))
 
 
 def people_across_films_and_series(spark, base_dir, as_of=None):
+    """People credited in both watched films and watched series."""
     return reports.people_across_films_and_series(crewlist(spark, base_dir, as_of))
 
 
 def people_first_seen(spark, base_dir, as_of=None):
+    """First and last viewing date of every credited person, with roles."""
     return reports.people_first_seen(_dated_credits(Inputs(spark, base_dir, as_of)))
 
 
 def new_faces_by_month(spark, base_dir, as_of=None):
+    """Credited people seen for the first time, per month."""
     return reports.new_faces_by_month(people_first_seen(spark, base_dir, as_of))
 
 
 def companion_counts(spark, base_dir):
+    """Who the viewer watched with, and how often."""
     i = Inputs(spark, base_dir)
     return reports.companion_counts(i.raw("film_log"), i.raw("series_log"))
 
@@ -300,72 +345,87 @@ def _raw_catalog(i: Inputs) -> dict:
 
 
 def orphan_episodes(spark, base_dir):
+    """Catalog episodes whose series is not in the title catalog."""
     i = Inputs(spark, base_dir)
     return audits.orphan_episodes(i.episodes, i.titles)
 
 
 def dangling_credits(spark, base_dir):
+    """Credits pointing at people missing from the people table, per person id."""
     i = Inputs(spark, base_dir)
     return audits.dangling_credits(credits.crew_credits_flat(i.crew, i.people), i.raw("principals"), i.people)
 
 
 def duplicate_catalog_rows(spark, base_dir):
+    """Catalog keys found on more than one row, per table."""
     return audits.duplicate_catalog_rows(_raw_catalog(Inputs(spark, base_dir)))
 
 
 def catalog_parse_report(spark, base_dir):
+    """Per catalog column: fields read as missing and numbers that fail to parse."""
     return audits.catalog_parse_report(_raw_catalog(Inputs(spark, base_dir)))
 
 
 def series_structure(spark, base_dir):
+    """Every catalog series: episodes, seasons and numbering gaps."""
     i = Inputs(spark, base_dir)
     return audits.series_structure(i.episodes, i.titles)
 
 
 def title_credit_profile(spark, base_dir):
+    """Principal credits per title and category: rows and distinct people."""
     return audits.title_credit_profile(Inputs(spark, base_dir).raw("principals"))
 
 
 def first_watch_conflicts(spark, base_dir):
+    """First-watch viewings of films already logged on an earlier day."""
     return audits.first_watch_conflicts(Inputs(spark, base_dir).films)
 
 
 def unmatched_log_ids(spark, base_dir):
+    """Log rows with a missing or unknown id, with a suggested fix."""
     i = Inputs(spark, base_dir)
     return audits.unmatched_log_ids(i.raw("film_log"), i.raw("series_log"), i.raw("titles"))
 
 
 def type_mismatches(spark, base_dir):
+    """Log rows whose id is the wrong kind of title for the log."""
     i = Inputs(spark, base_dir)
     return audits.type_mismatches(i.raw("film_log"), i.raw("series_log"), i.raw("titles"))
 
 
 def duplicate_log_rows(spark, base_dir):
+    """Double entries in the logs."""
     i = Inputs(spark, base_dir)
     return audits.duplicate_log_rows(i.raw("film_log"), i.raw("series_log"))
 
 
 def date_anomalies(spark, base_dir, as_of=None):
+    """Missing dates, dates after the run date, seasons ending before they start."""
     i = Inputs(spark, base_dir, as_of)
     return audits.date_anomalies(i.raw("film_log"), i.raw("series_log"), i.as_of)
 
 
 def season_not_in_catalog(spark, base_dir):
+    """Season viewings whose season the catalog lacks."""
     i = Inputs(spark, base_dir)
     return audits.season_not_in_catalog(i.series, i.episodes, watch.series_lengths(i.episodes, i.series))
 
 
 def season_pace(spark, base_dir, as_of=None):
+    """Episodes, days and episodes per day of each season viewing."""
     i = Inputs(spark, base_dir, as_of)
     return audits.season_pace(watch.expand_seasons(i.series, i.episodes), i.series)
 
 
 def unfinished_seasons(spark, base_dir, as_of=None):
+    """Seasons still being watched, with progress and episodes left."""
     i = Inputs(spark, base_dir, as_of)
     return audits.unfinished_seasons(i.series, i.episodes, i.titles, i.as_of)
 
 
 def series_progress(spark, base_dir):
+    """Each logged series: viewings, seasons seen, catalog length, all seasons finished."""
     i = Inputs(spark, base_dir)
     return audits.series_progress(i.series, watch.series_lengths(i.episodes, i.series), i.titles)
 
@@ -373,10 +433,12 @@ def series_progress(spark, base_dir):
 # Sketches ------------------------------------------------------------------------------
 
 def approx_distinct_people(spark, base_dir, as_of=None):
+    """Estimated distinct people per role and viewing type (HyperLogLog++)."""
     return reports.approx_distinct_people(crewlist(spark, base_dir, as_of))
 
 
 def approx_runtime_quantiles(spark, base_dir, as_of=None):
+    """Estimated runtime quartiles per viewing type."""
     return reports.approx_runtime_quantiles(Inputs(spark, base_dir, as_of).watchlist())
 
 
@@ -392,35 +454,42 @@ def _watched_cast(i: Inputs) -> DataFrame:
 
 
 def costar_pairs(spark, base_dir, as_of=None):
+    """Pairs of actors who appear together in two or more watched titles."""
     i = Inputs(spark, base_dir, as_of)
     return network.costar_pairs(network.memberships(i.cast, i.watched()), i.people)
 
 
 def costar_components(spark, base_dir, as_of=None):
+    """Clusters of actors of watched titles connected through shared appearances."""
     return network.components(_watched_cast(Inputs(spark, base_dir, as_of)))
 
 
 def person_centrality(spark, base_dir, as_of=None):
+    """PageRank of actors in the shared-appearance graph of watched titles."""
     return network.pagerank(_watched_cast(Inputs(spark, base_dir, as_of)))
 
 
 def collaboration_distance(spark, base_dir, source=DISTANCE_SOURCE):
+    """Shared-credit steps from one person to every actor in the catalog."""
     return network.distances(network.memberships(Inputs(spark, base_dir).cast), source)
 
 
 # Publishing ------------------------------------------------------------------------------
 
 def refresh_watch_tables(spark, base_dir, out_dir=None, as_of=None):
+    """Publish the watchlist and crewlist; returns the rows written to each."""
     from viewlog.plans import pipeline
     return pipeline.refresh_watch_tables(spark, base_dir, out_dir, as_of)
 
 
 def catalog_staging(spark, base_dir, out_dir=None):
+    """Stage the six cleaned catalog tables as typed Parquet; returns row counts."""
     from viewlog.plans import pipeline
     return pipeline.catalog_staging(spark, base_dir, out_dir)
 
 
 def log_quarantine(spark, base_dir, out_dir=None):
+    """Write log rows that break basic rules, with reasons, to a quarantine table."""
     from viewlog.plans import pipeline
     return pipeline.log_quarantine(spark, base_dir, out_dir)
 
@@ -428,16 +497,19 @@ def log_quarantine(spark, base_dir, out_dir=None):
 # Streams --------------------------------------------------------------------------------
 
 def watchlist_stream(spark, base_dir, out_dir=None, as_of=None):
+    """The watchlist kept current from streamed logs."""
     from viewlog import streaming
     return streaming.watchlist_stream(spark, base_dir, out_dir, as_of)
 
 
 def crewlist_stream(spark, base_dir, out_dir=None, as_of=None):
+    """The crewlist kept current from streamed logs."""
     from viewlog import streaming
     return streaming.crewlist_stream(spark, base_dir, out_dir, as_of)
 
 
 def daily_minutes_stream(spark, base_dir, out_dir=None):
+    """Films and minutes per day, kept current from the streamed film log."""
     from viewlog import streaming
     return streaming.daily_minutes_stream(spark, base_dir, out_dir)
 
@@ -445,12 +517,14 @@ def daily_minutes_stream(spark, base_dir, out_dir=None):
 # Learning the viewer's taste --------------------------------------------------------------
 
 def rating_prediction(spark, base_dir):
+    """Predicted own score of every film watched, from catalog facts."""
     from viewlog.operators import learn
     i = Inputs(spark, base_dir)
     return learn.rating_prediction(i.films, i.titles, i.ratings, i.crew, i.cast)
 
 
 def taste_clusters(spark, base_dir, as_of=None):
+    """Watched titles grouped into taste clusters."""
     from viewlog.operators import learn
     i = Inputs(spark, base_dir, as_of)
     watched = i.watchlist().select("imdb_title_id")
@@ -458,6 +532,7 @@ def taste_clusters(spark, base_dir, as_of=None):
 
 
 def title_recommendations(spark, base_dir):
+    """Unwatched catalog films with the highest predicted own score."""
     from viewlog.operators import learn
     i = Inputs(spark, base_dir)
     return learn.title_recommendations(i.films, i.titles, i.ratings, i.crew, i.cast)
