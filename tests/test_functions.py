@@ -92,3 +92,10 @@ def test_dense_numbering_across_many_ranges(spark):
     df = spark.createDataFrame([(s,) for s in seqs], "log_seq bigint")
     out = {r.log_seq: r.watched_season_id for r in number_series_viewings(df, range_rows=3).collect()}
     assert out == {s: i + 1 for i, s in enumerate(seqs)}
+
+
+def test_spread_date_with_large_numbers_does_not_overflow(spark):
+    df = spark.createDataFrame([(datetime.date(2020, 1, 1), 2_000_000, 3000, 4_000_001)],
+                               "s date, step int, days int, n int")
+    out = df.select(V.spread_date(F.col("s"), F.col("step"), F.col("days"), F.col("n")).alias("d")).first()["d"]
+    assert out == datetime.date(2020, 1, 1) + datetime.timedelta(days=1500)

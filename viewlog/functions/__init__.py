@@ -35,6 +35,11 @@ def null_if_token(c: str | Column, tokens=TITLE_NULL_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
+def trim_space(c: str | Column) -> Column:
+    """The field without surrounding white space."""
+    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+
+
 def trimmed_field(c: str | Column, tokens=PLAIN_NULL_TOKENS) -> Column:
     """Trim surrounding white space, then read ``tokens`` as NULL."""
     t = F.regexp_replace(col_of(c), _EDGE_SPACE, "")
@@ -129,7 +134,7 @@ def spread_date(start: Column, step: Column, days: Column, length: Column,
     The product is formed before dividing and the offset rounded before it is
     added. A zero divisor gives NULL unless ``single_item="start"``.
     """
-    ratio = safe_ratio((step - 1) * days, length - 1)
+    ratio = safe_ratio((step.cast("double") - 1) * days, length - 1)
     offset = round_half_even(ratio) if rounding == "half_even" else F.floor(ratio)
     out = F.date_add(start, offset.try_cast("int"))
     if single_item == "start":

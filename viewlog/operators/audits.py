@@ -18,6 +18,7 @@ from viewlog.functions import (
     TITLE_NULL_TOKENS,
     as_date_literal,
     null_if_token,
+    trim_space,
     trimmed_field,
     utc_date,
 )
@@ -125,23 +126,27 @@ def title_credit_profile(principals: DataFrame) -> DataFrame:
     category and person, so one title with a large share of all credits is
     still spread over many tasks.
     """
-    rows = principals.select(trimmed_field("tconst").alias("imdb_id"),
-                             trimmed_field("category").alias("category"),
-                             trimmed_field("nconst").alias("nconst"))
+    rows = principals.select(trim_space("tconst").alias("imdb_id"),
+                             trim_space("category").alias("category"),
+                             trim_space("nconst").alias("nconst"))
     return rows.groupBy("imdb_id", "category").agg(
         F.count(F.lit(1)).alias("credits"), F.countDistinct("nconst").alias("people"))
 
 
 def dangling_credits(flat_crew: DataFrame, principals: DataFrame, people: DataFrame) -> DataFrame:
     """Per person id absent from the people table: credits from crew lists,
-    credits from principals, and distinct titles over both."""
+    credits from principals, and distinct titles over both.
+
+    ``people`` is the raw people table: an id counts as known only when it
+    equals a listed ``nconst`` exactly.
+    """
     crew_part = (flat_crew.where(F.col("crew_id").isNotNull())
                  .select("crew_id", "imdb_id", F.lit(1).alias("c"), F.lit(0).alias("p")))
-    prin_part = principals.select(trimmed_field("nconst").alias("crew_id"),
-                                  trimmed_field("tconst").alias("imdb_id"),
+    prin_part = principals.select(trim_space("nconst").alias("crew_id"),
+                                  trim_space("tconst").alias("imdb_id"),
                                   F.lit(0).alias("c"), F.lit(1).alias("p"))
     credits = crew_part.unionByName(prin_part).where(F.col("crew_id").isNotNull())
-    known = people.select("crew_id").where(F.col("crew_id").isNotNull())
+    known = people.select(F.col("nconst").alias("crew_id")).where(F.col("crew_id").isNotNull())
     dangling = credits.join(known, "crew_id", "left_anti")
     return dangling.groupBy("crew_id").agg(
         F.sum("c").cast("bigint").alias("crew_credits"),

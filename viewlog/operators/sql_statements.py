@@ -355,8 +355,8 @@ FROM e GROUP BY imdb_title_id
 """
 
 TITLE_CREDIT_PROFILE = f"""
-SELECT {_field('tconst')} AS imdb_id, {_field('category')} AS category, count(*) AS credits,
-       count(DISTINCT {_field('nconst')}) AS people
+SELECT {_TRIM.format(x='tconst')} AS imdb_id, {_TRIM.format(x='category')} AS category, count(*) AS credits,
+       count(DISTINCT {_TRIM.format(x='nconst')}) AS people
 FROM principals GROUP BY 1, 2
 """
 
@@ -478,12 +478,12 @@ DANGLING_CREDITS = _CLEANED + _FLAT + f"""
 , credits AS (
   SELECT crew_id, imdb_id, 1 AS c, 0 AS pr FROM flat WHERE crew_id IS NOT NULL
   UNION ALL
-  SELECT {_field('nconst')}, {_field('tconst')}, 0, 1 FROM principals
+  SELECT {_TRIM.format(x='nconst')}, {_TRIM.format(x='tconst')}, 0, 1 FROM principals
 )
 SELECT crew_id, CAST(sum(c) AS BIGINT) AS crew_credits, CAST(sum(pr) AS BIGINT) AS principal_credits,
        count(DISTINCT imdb_id) AS titles
 FROM credits
-WHERE crew_id IS NOT NULL AND crew_id NOT IN (SELECT crew_id FROM p WHERE crew_id IS NOT NULL)
+WHERE crew_id IS NOT NULL AND crew_id NOT IN (SELECT nconst FROM people WHERE nconst IS NOT NULL)
 GROUP BY 1
 """
 
