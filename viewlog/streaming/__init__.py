@@ -20,6 +20,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from viewlog import __version__, settings
 from viewlog.functions import utc_date
@@ -28,6 +29,15 @@ from viewlog.sources import read_table, stream_log
 
 BATCH_COLUMN = "batch_id"
 
+WATCHLIST_SCHEMA = (
+    "type string, watch_date date, name string, my_rating int, cinema_flag boolean, first_watch_flag boolean, "
+    "release_year int, runtime int, genres string, imdb_rating double, imdb_title_id string, season int, "
+    "episode_number int, imdb_episode_id string, imdb_title_url string, imdb_id string")
+CREWLIST_SCHEMA = (
+    "type string, crew_type string, crew_name string, crew_id string, name string, my_rating int, "
+    "cinema_flag boolean, first_watch_flag boolean, runtime int, season int, episode_number int, "
+    "imdb_title_id string, imdb_episode_id string, imdb_title_url string, imdb_id string")
+
 
 def _run_dir(spark: SparkSession, name: str, base_dir: str, out_dir: str | None) -> str:
     """Folder of a stream's output and checkpoint: one per input folder and
@@ -75,8 +85,13 @@ def _run(stream: DataFrame, out: str, ck: str, write) -> None:
     q.awaitTermination()
 
 
-def _read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All micro-batch folders under ``path``; empty before the first batch."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
 def _film_rows(cat: _Catalog):
@@ -120,8 +135,8 @@ def watchlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = N
     as_of = settings.resolve_as_of(spark, as_of)
     out = _run_dir(spark, "watchlist", base_dir, out_dir)
     _stream_watch_rows(spark, base_dir, out, as_of, wrap=lambda df, cat: df)
-    return (_read_batches(spark, f"{out}/film", watch.WATCHLIST_COLUMNS)
-            .unionByName(_read_batches(spark, f"{out}/series", watch.WATCHLIST_COLUMNS)))
+    return (_read_batches(spark, f"{out}/film", WATCHLIST_SCHEMA)
+            .unionByName(_read_batches(spark, f"{out}/series", WATCHLIST_SCHEMA)))
 
 
 def crewlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
@@ -133,8 +148,8 @@ def crewlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = No
         return credits.crewlist(cat.crew, cat.cast, wl, cat.people)
 
     _stream_watch_rows(spark, base_dir, out, as_of, wrap=to_credits)
-    return (_read_batches(spark, f"{out}/film", credits.CREWLIST_COLUMNS)
-            .unionByName(_read_batches(spark, f"{out}/series", credits.CREWLIST_COLUMNS)))
+    return (_read_batches(spark, f"{out}/film", CREWLIST_SCHEMA)
+            .unionByName(_read_batches(spark, f"{out}/series", CREWLIST_SCHEMA)))
 
 
 def daily_minutes_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
