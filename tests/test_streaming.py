@@ -47,3 +47,24 @@ def test_daily_minutes_stream_equals_batch(spark):
             f, m = want[r.watch_date]
             want[r.watch_date] = (f, m + r.runtime)
     assert got == want
+
+
+def test_crewlist_stream_equals_batch(spark):
+    src = data_dir("odd")
+    d = _split_logs(spark, src)
+    out = tempfile.mkdtemp(prefix="viewlog-stream-out-")
+    got = streaming.crewlist_stream(spark, d, out)
+    assert bag(got.collect()) == bag(jobs.crewlist(spark, src).collect())
+
+
+def test_stream_with_no_rows_yet(spark):
+    src = data_dir("odd")
+    d = tempfile.mkdtemp(prefix="viewlog-stream-empty-")
+    for f in os.listdir(src):
+        if f.endswith(".parquet") and f not in ("film_log.parquet", "series_log.parquet"):
+            os.symlink(os.path.join(src, f), os.path.join(d, f))
+    for name in ("film_log", "series_log"):
+        spark.read.parquet(os.path.join(src, name + ".parquet")).limit(0).write.parquet(
+            os.path.join(d, name + ".parquet"))
+    out = tempfile.mkdtemp(prefix="viewlog-stream-out-")
+    assert streaming.watchlist_stream(spark, d, out).count() == 0
