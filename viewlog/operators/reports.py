@@ -327,3 +327,14 @@ def new_faces_by_month(first_seen: DataFrame) -> DataFrame:
     return (first_seen.where(F.col("first_seen").isNotNull())
             .groupBy(F.trunc("first_seen", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("new_people")))
+
+
+def person_timeline(dated_credits: DataFrame) -> DataFrame:
+    """Per person, role and calendar year of viewing: viewings and distinct
+    watched items crediting them, to follow how taste moves over time."""
+    item = F.coalesce(F.col("imdb_episode_id"), F.col("imdb_title_id"))
+    return (_known(dated_credits).where(F.col("watch_date").isNotNull())
+            .groupBy("crew_id", "crew_type", F.year("watch_date").alias("watch_year"))
+            .agg(F.first("crew_name", ignorenulls=True).alias("crew_name"),
+                 F.count(F.lit(1)).alias("viewings"),
+                 F.countDistinct(item).alias("titles")))

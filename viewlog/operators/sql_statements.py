@@ -671,3 +671,14 @@ def _parse_report() -> str:
 
 
 CATALOG_PARSE_REPORT = _parse_report()
+
+PERSON_TIMELINE = _CLEANED + """
+, dated AS (
+  SELECT c.crew_id, c.crew_type, p.crew_name, w.watch_date, coalesce(w.imdb_episode_id, w.imdb_title_id) AS item
+  FROM listed c JOIN wl w ON c.imdb_id = w.imdb_id LEFT JOIN p ON c.crew_id = p.crew_id
+  WHERE c.crew_id IS NOT NULL AND c.crew_id <> '\\N' AND w.watch_date IS NOT NULL
+)
+SELECT crew_id, crew_type, CAST(year(watch_date) AS INTEGER) AS watch_year, max(crew_name) AS crew_name,
+       count(*) AS viewings, count(DISTINCT item) AS titles
+FROM dated GROUP BY 1, 2, 3
+"""

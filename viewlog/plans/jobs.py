@@ -327,6 +327,11 @@ def people_first_seen(spark, base_dir, as_of=None):
     return reports.people_first_seen(_dated_credits(Inputs(spark, base_dir, as_of)))
 
 
+def person_timeline(spark, base_dir, as_of=None):
+    """Viewings and distinct titles per person, role and year."""
+    return reports.person_timeline(_dated_credits(Inputs(spark, base_dir, as_of)))
+
+
 def new_faces_by_month(spark, base_dir, as_of=None):
     """Credited people seen for the first time, per month."""
     return reports.new_faces_by_month(people_first_seen(spark, base_dir, as_of))
