@@ -34,3 +34,13 @@ def test_quarantine_table_holds_failing_rows(spark):
     q = pipeline.log_quarantine(spark, d, out)
     assert q.count() > 0
     assert all(r.reasons == sorted(set(r.reasons)) and r.reasons for r in q.collect())
+
+
+def test_staged_catalog_gives_the_same_watchlist(spark):
+    from .conftest import bag
+
+    d = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="viewlog-stage-")
+    pipeline.catalog_staging(spark, d, out)
+    staged = jobs.Inputs(spark, d, staged_dir=out + "/catalog")
+    assert bag(staged.watchlist().collect()) == bag(jobs.watchlist(spark, d).collect())

@@ -19,10 +19,18 @@ from viewlog.sources import read_table
 class Inputs:
     """Lazily read and cleaned inputs of one run, sharing one as-of date."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of=None):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of=None, staged_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = settings.resolve_as_of(spark, as_of)
+        self.staged_dir = staged_dir
+
+    def _cleaned(self, staged_name: str, build) -> DataFrame:
+        """A cleaned catalog table: read from the staging folder written by
+        ``catalog_staging`` when one is given, else parsed from the raw table."""
+        if self.staged_dir:
+            return self.spark.read.parquet(f"{self.staged_dir.rstrip('/')}/{staged_name}")
+        return build()
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -37,27 +45,27 @@ class Inputs:
 
     @property
     def titles(self) -> DataFrame:
-        return catalog.clean_titles(self.raw("titles"))
+        return self._cleaned("titles", lambda: catalog.clean_titles(self.raw("titles")))
 
     @property
     def episodes(self) -> DataFrame:
-        return catalog.clean_episodes(self.raw("episodes"))
+        return self._cleaned("episodes", lambda: catalog.clean_episodes(self.raw("episodes")))
 
     @property
     def ratings(self) -> DataFrame:
-        return catalog.clean_ratings(self.raw("ratings"))
+        return self._cleaned("ratings", lambda: catalog.clean_ratings(self.raw("ratings")))
 
     @property
     def crew(self) -> DataFrame:
-        return catalog.clean_crew(self.raw("crew"))
+        return self._cleaned("crew", lambda: catalog.clean_crew(self.raw("crew")))
 
     @property
     def cast(self) -> DataFrame:
-        return catalog.clean_cast(self.raw("principals"))
+        return self._cleaned("cast", lambda: catalog.clean_cast(self.raw("principals")))
 
     @property
     def people(self) -> DataFrame:
-        return catalog.clean_people(self.raw("people"))
+        return self._cleaned("people", lambda: catalog.clean_people(self.raw("people")))
 
     def enriched_films(self) -> DataFrame:
         return watch.enrich_films(self.films, self.titles, self.ratings)
