@@ -19,7 +19,6 @@ from viewlog.functions import (
     as_date_literal,
     null_if_token,
     trim_space,
-    trimmed_field,
     utc_date,
 )
 from viewlog.sources import CATALOG_COLUMNS
