@@ -190,14 +190,15 @@ def enrich_episodes(series: DataFrame, episodes: DataFrame, titles: DataFrame, r
     episode's own. ``keep`` names further columns of the viewing to carry, such
     as ``watched_season_id``.
     """
-    logged_eps = logged_series_episodes(episodes, series)
+    series_ids = series.select("imdb_title_id").where(F.col("imdb_title_id").isNotNull()).distinct()
+    logged_eps = cut_to_keys(episodes, "imdb_title_id", series_ids, "imdb_title_id")
     rated = logged_eps.join(
         cut_to_keys(ratings, "imdb_id", logged_eps, "imdb_episode_id")
         .withColumnRenamed("imdb_id", "imdb_episode_id"),
         "imdb_episode_id", "left")
     expanded = _expand(series, rated, skip_nulls, already_cut=True)
     lengths = _lengths_of(logged_eps, skip_nulls)
-    facts = (cut_to_keys(titles, "imdb_title_id", series, "imdb_title_id")
+    facts = (cut_to_keys(titles, "imdb_title_id", series_ids, "imdb_title_id")
              .join(lengths, "imdb_title_id", "full"))
     rows = expanded.join(facts, "imdb_title_id", "left")
     return rows.select(
