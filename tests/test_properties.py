@@ -66,3 +66,15 @@ def test_repartitioned_inputs_give_the_same_watchlist(spark):
         watch.enrich_films(i.films.repartition(7), i.titles.repartition(5), i.ratings.repartition(3)),
         watch.enrich_episodes(i.series.repartition(6), i.episodes.repartition(4), i.titles, i.ratings, i.as_of))
     assert bag(shuffled.collect()) == bag(i.watchlist().collect())
+
+
+def test_salted_fan_out_equals_plain(spark):
+    from viewlog.operators import credits
+
+    d = data_dir("odd")
+    i = jobs.Inputs(spark, d)
+    wl = i.watchlist()
+    plain = credits.crewlist(i.crew, i.cast, wl, i.people)
+    salted = credits.crewlist(i.crew, i.cast, wl, i.people, rows_per_task=3)
+    assert credits.hot_titles(wl, 3).count() > 0
+    assert bag(salted.collect()) == bag(plain.collect())

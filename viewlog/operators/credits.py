@@ -9,8 +9,9 @@ rows.
 Plan shape: the catalog's credit tables are cut to watched ids first, so only
 watched titles' lists are split. Names are looked up once on the credit side,
 before the fan-out to viewings, and the three roles share one name lookup and
-one join to the viewings. The fan-out join is the widest step; adaptive query
-execution splits a title whose credits or viewings dominate a partition.
+one join to the viewings. The fan-out join is the widest step: a title with
+very many viewings is salted across several tasks (see ``attach_viewings``),
+and adaptive query execution still splits any partition that grows too large.
 """
 
 from __future__ import annotations
@@ -62,17 +63,43 @@ def named(credits: DataFrame, people: DataFrame) -> DataFrame:
     return credits.join(names, "crew_id", "left")
 
 
+def hot_titles(watch: DataFrame, rows_per_task: int) -> DataFrame:
+    """Titles with more than ``rows_per_task`` viewing rows, and how many salt
+    buckets their viewings are spread over.
+
+    At most (watchlist rows / ``rows_per_task``) titles can qualify, which
+    bounds the size of this table whatever the data, so it is safe to
+    broadcast.
+    """
+    per = watch.groupBy("imdb_id").agg(F.count(F.lit(1)).alias("v"))
+    return (per.where(F.col("v") > rows_per_task)
+            .select("imdb_id", F.ceil(F.col("v") / F.lit(rows_per_task)).cast("int").alias("buckets")))
+
+
 def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool = False,
-                    keep=()) -> DataFrame:
+                    keep=(), rows_per_task: int = 1_000_000) -> DataFrame:
     """Every pair of a named credit and a viewing of its title.
 
     Director rows carry a NULL ``imdb_id`` unless ``fill_director_id``.
     ``keep`` names further watchlist columns to carry, such as ``watch_date``.
+
+    A title viewed more than ``rows_per_task`` times would put all its pairs
+    in one task. Its viewings are spread over salt buckets at random and its
+    credits are repeated once per bucket, so each (title, bucket) key holds at
+    most about ``rows_per_task`` viewings. Other titles use bucket 0.
     """
     w = watch.select("imdb_id", "type", "name", "my_rating", "cinema_flag", "first_watch_flag",
                      "runtime", "season", "episode_number", "imdb_title_id", "imdb_episode_id",
                      "imdb_title_url", *keep)
-    joined = credits.join(w, "imdb_id", "inner")
+    hot = F.broadcast(hot_titles(w, rows_per_task))
+    salted_w = (w.join(hot, "imdb_id", "left")
+                .withColumn("salt", F.when(F.col("buckets").isNull(), F.lit(0))
+                            .otherwise(F.floor(F.rand(17) * F.col("buckets")).cast("int")))
+                .drop("buckets"))
+    salted_c = (credits.join(hot, "imdb_id", "left")
+                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)))
+                .drop("buckets"))
+    joined = salted_c.join(salted_w, ["imdb_id", "salt"], "inner")
     imdb_id = F.col("imdb_id")
     if not fill_director_id:
         imdb_id = F.when(F.col("crew_type") != "Director", imdb_id)
@@ -81,7 +108,7 @@ def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool
 
 def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | None = None,
                  cast: DataFrame | None = None, drop_unknown: bool = False,
-                 fill_director_id: bool = False, keep=()) -> DataFrame:
+                 fill_director_id: bool = False, keep=(), rows_per_task: int = 1_000_000) -> DataFrame:
     """Crewlist rows of the given roles (``Director``, ``Writer``, ``Cast``)."""
     parts = []
     listed = [r for r in roles if r in LIST_ROLES]
@@ -91,7 +118,7 @@ def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | N
     if CAST_ROLE in roles:
         parts.append(cast_pairs(cut_to_keys(cast, "imdb_id", watch, "imdb_id")))
     credits = reduce(lambda a, b: a.unionByName(b), parts)
-    return attach_viewings(named(credits, people), watch, fill_director_id, keep)
+    return attach_viewings(named(credits, people), watch, fill_director_id, keep, rows_per_task)
 
 
 def director_credits(crew: DataFrame, watch: DataFrame, people: DataFrame,
@@ -113,10 +140,12 @@ def cast_credits(cast: DataFrame, watch: DataFrame, people: DataFrame) -> DataFr
 
 
 def crewlist(crew: DataFrame, cast: DataFrame, watch: DataFrame, people: DataFrame,
-             drop_unknown: bool = False, fill_director_id: bool = False) -> DataFrame:
+             drop_unknown: bool = False, fill_director_id: bool = False,
+             rows_per_task: int = 1_000_000) -> DataFrame:
     """Directors, writers and cast of every viewing, duplicates kept."""
     return role_credits(watch, people, ["Director", "Writer", CAST_ROLE], crew=crew, cast=cast,
-                        drop_unknown=drop_unknown, fill_director_id=fill_director_id)
+                        drop_unknown=drop_unknown, fill_director_id=fill_director_id,
+                        rows_per_task=rows_per_task)
 
 
 def crew_credits_flat(crew: DataFrame, people: DataFrame) -> DataFrame:
