@@ -76,5 +76,14 @@ def test_salted_fan_out_equals_plain(spark):
     wl = i.watchlist()
     plain = credits.crewlist(i.crew, i.cast, wl, i.people)
     salted = credits.crewlist(i.crew, i.cast, wl, i.people, rows_per_task=3)
-    assert credits.hot_titles(wl, 3).count() > 0
+    assert watch.hot_keys(wl, "imdb_id", 3).count() > 0
+    assert bag(salted.collect()) == bag(plain.collect())
+
+
+def test_salted_film_lookup_equals_plain(spark):
+    d = data_dir("odd")
+    i = jobs.Inputs(spark, d)
+    plain = watch.enrich_films(i.films, i.titles, i.ratings)
+    salted = watch.enrich_films(i.films, i.titles, i.ratings, rows_per_task=2)
+    assert watch.hot_keys(i.films, "imdb_title_id", 2).count() > 0
     assert bag(salted.collect()) == bag(plain.collect())

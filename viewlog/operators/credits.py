@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlog.functions import split_list
-from viewlog.operators.watch import cut_to_keys
+from viewlog.operators.watch import cut_to_keys, salted_join
 
 CREWLIST_COLUMNS = [
     "type", "crew_type", "crew_name", "crew_id", "name", "my_rating", "cinema_flag",
@@ -63,19 +63,6 @@ def named(credits: DataFrame, people: DataFrame) -> DataFrame:
     return credits.join(names, "crew_id", "left")
 
 
-def hot_titles(watch: DataFrame, rows_per_task: int) -> DataFrame:
-    """Titles with more than ``rows_per_task`` viewing rows, and how many salt
-    buckets their viewings are spread over.
-
-    At most (watchlist rows / ``rows_per_task``) titles can qualify, which
-    bounds the size of this table whatever the data, so it is safe to
-    broadcast.
-    """
-    per = watch.groupBy("imdb_id").agg(F.count(F.lit(1)).alias("v"))
-    return (per.where(F.col("v") > rows_per_task)
-            .select("imdb_id", F.ceil(F.col("v") / F.lit(rows_per_task)).cast("int").alias("buckets")))
-
-
 def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool = False,
                     keep=(), rows_per_task: int = 1_000_000) -> DataFrame:
     """Every pair of a named credit and a viewing of its title.
@@ -91,15 +78,7 @@ def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool
     w = watch.select("imdb_id", "type", "name", "my_rating", "cinema_flag", "first_watch_flag",
                      "runtime", "season", "episode_number", "imdb_title_id", "imdb_episode_id",
                      "imdb_title_url", *keep)
-    hot = F.broadcast(hot_titles(w, rows_per_task))
-    salted_w = (w.join(hot, "imdb_id", "left")
-                .withColumn("salt", F.when(F.col("buckets").isNull(), F.lit(0))
-                            .otherwise(F.floor(F.rand(17) * F.col("buckets")).cast("int")))
-                .drop("buckets"))
-    salted_c = (credits.join(hot, "imdb_id", "left")
-                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)))
-                .drop("buckets"))
-    joined = salted_c.join(salted_w, ["imdb_id", "salt"], "inner")
+    joined = salted_join(w, credits, "imdb_id", "inner", rows_per_task)
     imdb_id = F.col("imdb_id")
     if not fill_director_id:
         imdb_id = F.when(F.col("crew_type") != "Director", imdb_id)

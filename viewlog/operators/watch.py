@@ -46,6 +46,36 @@ def cut_to_keys(dim: DataFrame, dim_key: str, rows: DataFrame, row_key: str) ->
             .select(*dim.columns))
 
 
+def hot_keys(big: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Keys with more than ``rows_per_task`` rows in ``big``, with the number of
+    salt buckets to spread them over. At most (rows / ``rows_per_task``) keys
+    can qualify, which bounds the table's size, so it is safe to broadcast."""
+    per = big.groupBy(key).agg(F.count(F.lit(1)).alias("_v"))
+    return (per.where(F.col("_v") > rows_per_task)
+            .select(key, F.ceil(F.col("_v") / F.lit(rows_per_task)).cast("int").alias("_buckets")))
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                rows_per_task: int = 1_000_000) -> DataFrame:
+    """``big.join(small, key, how)`` that spreads very frequent keys of ``big``.
+
+    Rows of a key found more than ``rows_per_task`` times in ``big`` get a
+    random salt bucket; the rows of ``small`` with that key are repeated once
+    per bucket. Every other key uses bucket 0, so the result is the plain
+    join's, with no task holding much more than ``rows_per_task`` rows of one
+    key.
+    """
+    hot = F.broadcast(hot_keys(big, key, rows_per_task))
+    b = (big.join(hot, key, "left")
+         .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
+                     .otherwise(F.floor(F.rand(17) * F.col("_buckets")).cast("int")))
+         .drop("_buckets"))
+    s = (small.join(hot, key, "left")
+         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
+         .drop("_buckets"))
+    return b.join(s, [key, "_salt"], how).drop("_salt")
+
+
 def logged_series_episodes(episodes: DataFrame, series: DataFrame) -> DataFrame:
     """Catalog episodes of the series that appear in the cleaned series log."""
     return cut_to_keys(episodes, "imdb_title_id", series, "imdb_title_id")
@@ -168,14 +198,16 @@ def _title_and_rating(titles: DataFrame, ratings: DataFrame, rows: DataFrame, ke
     return t.join(r, "imdb_title_id", "full")
 
 
-def enrich_films(films: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:
+def enrich_films(films: DataFrame, titles: DataFrame, ratings: DataFrame,
+                 rows_per_task: int = 1_000_000) -> DataFrame:
     """One row per film viewing with catalog name, year, runtime, genres and rating.
 
     Unknown ids keep their row with NULL catalog fields; an id listed twice in
-    the catalog gives two rows, as the catalog says.
+    the catalog gives two rows, as the catalog says. A film logged very often
+    is salted across tasks in the lookup (see :func:`salted_join`).
     """
     facts = _title_and_rating(titles, ratings, films, "imdb_title_id")
-    return films.join(facts, "imdb_title_id", "left").select(
+    return salted_join(films, facts, "imdb_title_id", "left", rows_per_task).select(
         "type", "watch_date", F.col("imdb_name").alias("name"), "my_rating", "cinema_flag",
         "first_watch_flag", F.col("title_start_year").alias("release_year"), "runtime", "genres",
         "imdb_rating", "imdb_title_id")
