@@ -87,3 +87,13 @@ def test_salted_film_lookup_equals_plain(spark):
     salted = watch.enrich_films(i.films, i.titles, i.ratings, rows_per_task=2)
     assert watch.hot_keys(i.films, "imdb_title_id", 2).count() > 0
     assert bag(salted.collect()) == bag(plain.collect())
+
+
+def test_salted_expansion_equals_plain(spark):
+    d = data_dir("odd")
+    i = jobs.Inputs(spark, d)
+    cols = ["watched_season_id", "imdb_title_id", "season", "imdb_episode_id", "imdb_episode_number",
+            "season_length", "start_date"]
+    plain = watch._expand(i.series, i.episodes).select(*cols)
+    salted = watch._expand(i.series, i.episodes, rows_per_task=1).select(*cols)
+    assert bag(salted.collect()) == bag(plain.collect())

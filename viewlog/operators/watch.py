@@ -46,13 +46,14 @@ def cut_to_keys(dim: DataFrame, dim_key: str, rows: DataFrame, row_key: str) ->
             .select(*dim.columns))
 
 
-def hot_keys(big: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+def hot_keys(big: DataFrame, key, rows_per_task: int) -> DataFrame:
     """Keys with more than ``rows_per_task`` rows in ``big``, with the number of
     salt buckets to spread them over. At most (rows / ``rows_per_task``) keys
     can qualify, which bounds the table's size, so it is safe to broadcast."""
-    per = big.groupBy(key).agg(F.count(F.lit(1)).alias("_v"))
+    keys = [key] if isinstance(key, str) else list(key)
+    per = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_v"))
     return (per.where(F.col("_v") > rows_per_task)
-            .select(key, F.ceil(F.col("_v") / F.lit(rows_per_task)).cast("int").alias("_buckets")))
+            .select(*keys, F.ceil(F.col("_v") / F.lit(rows_per_task)).cast("int").alias("_buckets")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
@@ -100,32 +101,46 @@ def _window_strict_max(c: str, w) -> Column:
 
 
 def _expand(series: DataFrame, episodes: DataFrame, skip_nulls: bool = False,
-            already_cut: bool = False) -> DataFrame:
+            already_cut: bool = False, rows_per_task: int = 1_000_000) -> DataFrame:
     """Season viewings joined to their episodes, progress filter applied and
     ``season_length`` set. Episode columns other than the keys pass through.
 
     A NULL season matches the episodes with no season. The join keys carry the
     season as a value and a null marker, so the window that follows can reuse
-    the join's partitioning and needs no shuffle of its own.
+    the join's partitioning and needs no shuffle of its own. A season viewed
+    more than ``rows_per_task`` times is salted by a hash of the viewing id:
+    each viewing stays whole in one bucket, and that season's episodes are
+    repeated once per bucket.
     """
+    keys = ["imdb_title_id", "_sk", "_sn"]
     log = series.withColumns({
         "_sk": F.coalesce(F.col("season"), F.lit(0)),
         "_sn": F.col("season").isNull(),
     })
+    hot = F.broadcast(hot_keys(log, keys, rows_per_task))
+    log = (log.join(hot, keys, "left")
+           .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
+                       .otherwise(F.pmod(F.xxhash64("watched_season_id"), F.col("_buckets")).cast("int")))
+           .drop("_buckets"))
     cut = episodes if already_cut else logged_series_episodes(episodes, series)
     ep = (cut
-          .select(F.col("imdb_title_id").alias("_eid"),
-                  F.coalesce(F.col("imdb_season"), F.lit(0)).alias("_esk"),
-                  F.col("imdb_season").isNull().alias("_esn"),
+          .select(F.col("imdb_title_id"),
+                  F.coalesce(F.col("imdb_season"), F.lit(0)).alias("_sk"),
+                  F.col("imdb_season").isNull().alias("_sn"),
                   *[F.col(c) for c in episodes.columns if c not in ("imdb_title_id", "imdb_season")]))
-    joined = log.join(ep, (log["imdb_title_id"] == ep["_eid"]) & (log["_sk"] == ep["_esk"])
-                      & (log["_sn"] == ep["_esn"]), "left")
+    ep = (ep.join(hot, keys, "left")
+          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
+          .drop("_buckets")
+          .select(*[F.col(c).alias("_e" + c) for c in keys + ["_salt"]],
+                  *[c for c in ep.columns if c not in keys]))
+    cond = [log[c] == ep["_e" + c] for c in keys + ["_salt"]]
+    joined = log.join(ep, cond, "left")
     kept = joined.where(F.col("latest_episode").isNull()
                         | (F.col("imdb_episode_number") <= F.col("latest_episode")))
-    w = Window.partitionBy("imdb_title_id", "_sk", "_sn", "watched_season_id")
+    w = Window.partitionBy(*keys, "_salt", "watched_season_id")
     length = F.max("imdb_episode_number").over(w) if skip_nulls else _window_strict_max("imdb_episode_number", w)
     return (kept.withColumn("season_length", length.cast("int"))
-            .drop("_sk", "_sn", "_eid", "_esk", "_esn"))
+            .drop("_sk", "_sn", "_salt", *["_e" + c for c in keys + ["_salt"]]))
 
 
 def expand_seasons(series: DataFrame, episodes: DataFrame, skip_nulls: bool = False) -> DataFrame:
