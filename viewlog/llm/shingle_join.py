@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from viewlog import settings
 from viewlog.llm.columns import add_text_columns, quoted
 from viewlog.llm.components import connected_components
-from viewlog.llm.text_arrays import Texts, grams, mix
+from viewlog.llm.text_arrays import Texts, grams, mix, slices
 
 SHINGLE_WORDS = 5
 _FAN_OUT = 8
@@ -54,18 +54,13 @@ def _level(size: int) -> int:
     return 0 if size < _SMALL else (size // _SMALL).bit_length()
 
 
-def _slices_at(hashes: np.ndarray, level: int, percent: int) -> np.ndarray:
-    """Keys by which similar sets meet.
+def _slices_at(hashes: np.ndarray, level: int) -> np.ndarray:
+    """Keys by which similar sets of a level from 1 up meet.
 
-    Small sets: as many of their lowest hashes as cannot all be missing from a
-    similar set. Others: the hash range is cut into slices of about two to four
-    shingles, and each of the first 48 filled slices gives a key of its whole
-    content. At a similarity of 80% a slice is equal with a chance of about
+    The hash range is cut into slices of about two to four shingles, and each
+    of the first 48 gives a key of its whole content, if it has any. At a similarity of 80% a slice is equal with a chance of about
     one half, and all 48 differ with a chance below 1e-10.
     """
-    if level == 0:
-        size = len(hashes)
-        return mix(hashes[:size - -(-size * percent // 100) + 1])
     least = _SMALL << (level - 1)
     count = 36 if level == 1 else max(_SLICES, least // 2)
     places = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
@@ -76,12 +71,72 @@ def _slices_at(hashes: np.ndarray, level: int, percent: int) -> np.ndarray:
     return mix(sums + places[firsts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(level))
 
 
-def meeting_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, at its own level of size and at that of the smallest set it may link with."""
+def meeting_keys(hashes: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Keys of a set, at its own level of size and at that of the smallest set it may link with.
+
+    Where at least 30% of the shingles are not ``frequent``, the keys come from
+    those, so a passage that many documents quote brings none together. Where
+    at most half are not, as in a large group of copies, they come from all.
+    A share between the two gives both, since similar sets differ in it a
+    little.
+    """
     if not len(hashes):
         return hashes
-    levels = {_level(len(hashes)), _level(-(-len(hashes) * percent // 100))}
-    return np.concatenate([_slices_at(hashes, level, percent) for level in sorted(levels)])
+    rare = hashes[~_in_sorted(hashes, frequent)] if len(frequent) else hashes
+    levels = sorted({_level(len(hashes)), _level(-(-len(hashes) * percent // 100))})
+    keys = []
+    for level in levels:
+        if 10 * len(rare) >= 3 * len(hashes):
+            keys.append(_slices_at(rare, level) if level else _lowest(rare, len(hashes), percent))
+        if 2 * len(rare) <= len(hashes):
+            keys.append(_slices_at(hashes, level) if level else _lowest(hashes, len(hashes), percent))
+    return np.concatenate(keys)
+
+
+def _in_sorted(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+
+
+def _lowest(hashes: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """As many of the lowest hashes as cannot all be missing from a set similar to one of ``size``."""
+    return mix(hashes[:size - -(-size * percent // 100) + 1])
+
+
+def frequent_shingles(docs: DataFrame, text: str, least: int = 100, most: int = 1 << 18) -> np.ndarray:
+    """Ascending hashes of the shingles that occur in very many documents, at most ``most`` of them.
+
+    A shingle counts if it is in at least ``least`` documents and makes up at
+    least one in ``most`` of all occurrences. Every part of the table reports
+    what is frequent in it, so rare shingles never leave their task.
+    """
+    rows = docs.select(quoted(text).cast("string").alias("text"))
+
+    def count(batches):
+        held, size, documents = [], 0, 0
+
+        def report():
+            found, counts = np.unique(np.concatenate(held), return_counts=True)
+            often = counts >= max(2, size // (2 * most), min(least // 4, documents // 1000))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.append(found[often].view(np.int64), 0)), pa.array(np.append(counts[often], 0)),
+                 pa.array(np.append(np.zeros(often.sum(), np.int64), size))], names=["shingle", "n", "total"])
+
+        for batch in slices(batches, "text"):
+            sets = shingle_sets(Texts(batch.column(0)))
+            held += sets
+            size += sum(map(len, sets))
+            documents += len(sets)
+            if size > 1 << 22:
+                yield report()
+                held, size, documents = [], 0, 0
+        if held:
+            yield report()
+
+    found = (rows.mapInArrow(count, "shingle long, n long, total long").groupBy("shingle")
+             .agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint())
+    total = found.agg(F.sum("total")).first()[0] or 0
+    kept = found.where(F.col("n") >= max(least, total / most)).select("shingle").toArrow()
+    return np.sort(kept.column(0).to_numpy().view(np.uint64))
 
 
 class SignatureTree:
@@ -199,10 +254,13 @@ def find_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
     """
     settings.ensure_checkpoint_dir(docs.sparkSession)
 
+    rows = docs.select(quoted(key).cast("long").alias("doc_id"), quoted(text).alias("text"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows, "text"))
+
     def start():
         def compute(column):
             sets = shingle_sets(Texts(column))
-            keys = [meeting_keys(own, percent) for own in sets]
+            keys = [meeting_keys(own, percent, frequent.value) for own in sets]
             with np.errstate(over="ignore"):
                 whole = [mix(own + np.uint64(7)).sum() ^ mix(own).sum() if len(own) else 0 for own in sets]
             bounds = np.cumsum([0, *map(len, keys)]).astype(np.int32)
@@ -210,7 +268,6 @@ def find_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(keys).view(np.int64)))]
         return compute
 
-    rows = docs.select(quoted(key).cast("long").alias("doc_id"), quoted(text).alias("text"))
     sets = add_text_columns(rows, "text", "n_shingles long, same long, meets array<long>", start, ["doc_id"]).checkpoint()
 
     filled = sets.where("n_shingles > 0")
