@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from viewlog import settings
 
+_PART_LINKS = 250_000
+
+
+def _state(links: DataFrame) -> tuple[int, int]:
+    """Number and checksum of the links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("node", "other")), F.lit(0))).first())
+
 
 def _hang_on_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link neighbours of each node, itself included, to the smallest of them.
@@ -34,12 +41,15 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     settings.ensure_checkpoint_dir(links.sparkSession)
     ends = F.greatest(a, b).alias("node"), F.least(a, b).alias("other")
     links = links.where(F.col(a) != F.col(b)).select(*ends).distinct().checkpoint()
-    while True:
+    state = _state(links)
+    while state[0]:
+        # A small table in few parts keeps the rounds from writing thousands of tiny files.
+        parts = -(-state[0] // _PART_LINKS)
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        spread = _hang_on_smallest(both, larger_only=True)
-        moved = _hang_on_smallest(spread, larger_only=False).checkpoint()
-        if moved.count() == links.count() and moved.exceptAll(links).isEmpty():
+        spread = _hang_on_smallest(both.coalesce(parts), larger_only=True)
+        links = _hang_on_smallest(spread.coalesce(parts), larger_only=False).coalesce(parts).checkpoint()
+        before, state = state, _state(links)
+        if state == before:
             break
-        links = moved
     return (links.select("node", F.col("other").alias("component"))
             .unionByName(links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()))
