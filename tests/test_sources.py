@@ -60,3 +60,23 @@ def test_publish_replaces_the_table(spark):
     publish(spark.range(10), path)
     publish(spark.range(3), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_text_log_dates_keep_their_day_and_bad_cells_are_null(spark):
+    d = tempfile.mkdtemp(prefix="viewlog-src-")
+    # Made-up log rows, the second with cells that do not parse.
+    _write(os.path.join(d, "film_log.csv"), "Date,Name,Rating,IMDb\n2020-01-02,heat,4,tt1\nsoon,ran,4?,tt2\n")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = {r.name: r for r in read_table(spark, d, "film_log").selectExpr(
+            "name", "rating", "unix_seconds(watch_date) AS at").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (rows["heat"].at, rows["heat"].rating) == (1577923200, 4.0)
+    assert (rows["ran"].at, rows["ran"].rating) == (None, None)
+
+
+def test_comma_separated_catalog_table(spark):
+    d = tempfile.mkdtemp(prefix="viewlog-src-")
+    _write(os.path.join(d, "crew.csv"), 'tconst,directors,writers\ntt1,"nm1,nm2",nm3\n')
+    assert [tuple(r) for r in read_table(spark, d, "crew").collect()] == [("tt1", "nm1,nm2", "nm3")]

@@ -67,7 +67,7 @@ def duplicate_catalog_rows(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, keys in CATALOG_KEYS.items():
         df = tables[name]
-        key = F.col(keys[0]) if len(keys) == 1 else F.concat_ws("|", *[F.col(k) for k in keys])
+        key = F.col(keys[0]) if len(keys) == 1 else F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in keys])
         whole = F.struct(*[F.col(c) for c in CATALOG_COLUMNS[name]])
         parts.append(df.groupBy(key.alias("key_value")).agg(
             F.count(F.lit(1)).alias("copies"),
@@ -113,7 +113,7 @@ def series_structure(episodes: DataFrame, titles: DataFrame) -> DataFrame:
         F.max("imdb_season").cast("int").alias("max_season"),
         _count_if(F.col("imdb_episode_number").isNull()).alias("unnumbered"),
         _count_if(F.col("imdb_season").isNull()).alias("no_season"))
-    types = (titles.join(per.select("imdb_title_id"), "imdb_title_id", "left_semi")
+    types = (titles.join(per.select("imdb_title_id").distinct(), "imdb_title_id", "left_semi")
              .groupBy("imdb_title_id").agg(F.first("title_type", ignorenulls=True).alias("title_type")))
     return per.join(types, "imdb_title_id", "left")
 
@@ -250,7 +250,10 @@ def duplicate_log_rows(film_log: DataFrame, series_log: DataFrame) -> DataFrame:
              .select(F.lit("film").alias("log"), "imdb", utc_date("watch_date").alias("day"), "copies",
                      F.array().cast("array<bigint>").alias("log_seqs")))
     cols = [c for c in series_log.columns if c != "log_seq"]
-    series = (series_log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"),
+    # Ids are gathered only for rows that have a twin.
+    twins = series_log.groupBy(F.xxhash64(*cols).alias("_row")).count().where("count > 1").select("_row")
+    repeated = series_log.withColumn("_row", F.xxhash64(*cols)).join(twins, "_row", "left_semi")
+    series = (repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"),
                                             F.array_sort(F.collect_list("log_seq")).alias("log_seqs"))
               .where(F.col("copies") >= 2)
               .select(F.lit("series").alias("log"), "imdb", F.col("start_date").alias("day"), "copies",
@@ -307,15 +310,30 @@ def season_pace(expanded: DataFrame, series: DataFrame) -> DataFrame:
                F.col("episodes") / (F.col("watch_duration_days") + 1)).alias("episodes_per_day"))
 
 
+def season_pace_outliers(pace: DataFrame) -> DataFrame:
+    """Season viewings over twice as fast, or less than half as fast, as the viewer usually is with the series.
+
+    The usual pace is the median over all viewings of the series that have a
+    pace and an episode.
+    """
+    rated = pace.where(F.col("imdb_title_id").isNotNull() & F.col("episodes_per_day").isNotNull()
+                       & (F.col("episodes") > 0))
+    usual = rated.groupBy("imdb_title_id").agg(F.median("episodes_per_day").alias("usual_pace"))
+    ratio = F.col("episodes_per_day") / F.col("usual_pace")
+    kind = F.when(ratio > 2 + 1e-9, "fast").when(ratio < 0.5 - 1e-9, "slow")
+    return (rated.join(usual, "imdb_title_id").withColumn("pace", kind).where(F.col("pace").isNotNull())
+            .select("log_seq", "imdb_title_id", "season", "episodes_per_day", "usual_pace", "pace"))
+
+
 def _title_names(titles: DataFrame, rows: DataFrame) -> DataFrame:
-    return (titles.join(rows.select("imdb_title_id"), "imdb_title_id", "left_semi")
+    return (titles.join(rows.select("imdb_title_id").distinct(), "imdb_title_id", "left_semi")
             .groupBy("imdb_title_id").agg(F.first("imdb_name", ignorenulls=True).alias("title_name")))
 
 
 def unfinished_seasons(series: DataFrame, episodes: DataFrame, titles: DataFrame, as_of) -> DataFrame:
     """Seasons still being watched: days open, progress and episodes left."""
     open_rows = series.where(F.col("end_date").isNull())
-    counts = (episodes.join(open_rows.select("imdb_title_id"), "imdb_title_id", "left_semi")
+    counts = (episodes.join(open_rows.select("imdb_title_id").distinct(), "imdb_title_id", "left_semi")
               .where(F.col("imdb_episode_number").isNotNull())
               .groupBy("imdb_title_id", F.col("imdb_season").alias("season"))
               .agg(F.countDistinct("imdb_episode_id").alias("season_episodes")))

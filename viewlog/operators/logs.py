@@ -92,7 +92,7 @@ def title_id_audit(films: DataFrame, series: DataFrame, titles: DataFrame) -> Da
               .unionByName(series.select(F.lit("series").alias("log"),
                                          F.col("watched_season_id").alias("log_seq"),
                                          "name", F.col("imdb_title_id").alias("imdb"))))
-    catalog = (titles.join(logged.select(F.col("imdb").alias("imdb_title_id")), "imdb_title_id", "left_semi")
+    catalog = (titles.join(logged.select(F.col("imdb").alias("imdb_title_id")).distinct(), "imdb_title_id", "left_semi")
                .select(F.col("imdb_title_id").alias("imdb"), F.col("imdb_name").alias("catalog_name"),
                        F.lit(True).alias("_found")))
     joined = logged.join(catalog, "imdb", "left")

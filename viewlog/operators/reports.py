@@ -137,7 +137,7 @@ def rewatches(films: DataFrame, titles: DataFrame) -> DataFrame:
 
 def _names(titles: DataFrame, rows: DataFrame) -> DataFrame:
     """One catalog name per id of ``rows``; repeated catalog rows are copies."""
-    return (titles.join(rows.select("imdb_title_id"), "imdb_title_id", "left_semi")
+    return (titles.join(rows.select("imdb_title_id").distinct(), "imdb_title_id", "left_semi")
             .groupBy("imdb_title_id").agg(F.first("imdb_name", ignorenulls=True).alias("name")))
 
 

@@ -42,7 +42,7 @@ WATCHLIST_COLUMNS = [
 
 def cut_to_keys(dim: DataFrame, dim_key: str, rows: DataFrame, row_key: str) -> DataFrame:
     """Rows of ``dim`` whose ``dim_key`` occurs as ``row_key`` in ``rows``."""
-    return (dim.join(rows.select(F.col(row_key).alias(dim_key)), dim_key, "left_semi")
+    return (dim.join(rows.select(F.col(row_key).alias(dim_key)).distinct(), dim_key, "left_semi")
             .select(*dim.columns))
 
 
@@ -60,8 +60,9 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
                 rows_per_task: int = 1_000_000) -> DataFrame:
     """``big.join(small, key, how)`` that spreads very frequent keys of ``big``.
 
-    Rows of a key found more than ``rows_per_task`` times in ``big`` get a
-    random salt bucket; the rows of ``small`` with that key are repeated once
+    Rows of a key found more than ``rows_per_task`` times in ``big`` get a salt
+    bucket by a hash of the whole row, so a task that runs again deals them out
+    alike; the rows of ``small`` with that key are repeated once
     per bucket. Every other key uses bucket 0, so the result is the plain
     join's, with no task holding much more than ``rows_per_task`` rows of one
     key.
@@ -69,7 +70,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left",
     hot = F.broadcast(hot_keys(big, key, rows_per_task))
     b = (big.join(hot, key, "left")
          .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
-                     .otherwise(F.floor(F.rand(17) * F.col("_buckets")).cast("int")))
+                     .otherwise(F.pmod(F.xxhash64(*big.columns), F.col("_buckets")).cast("int")))
          .drop("_buckets"))
     s = (small.join(hot, key, "left")
          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
@@ -110,7 +111,8 @@ def _expand(series: DataFrame, episodes: DataFrame, skip_nulls: bool = False,
     the join's partitioning and needs no shuffle of its own. A season viewed
     more than ``rows_per_task`` times is salted by a hash of the viewing id:
     each viewing stays whole in one bucket, and that season's episodes are
-    repeated once per bucket.
+    repeated once per bucket. Viewings without a series id match no episode and
+    are spread by their own ids.
     """
     keys = ["imdb_title_id", "_sk", "_sn"]
     log = series.withColumns({
@@ -119,7 +121,9 @@ def _expand(series: DataFrame, episodes: DataFrame, skip_nulls: bool = False,
     })
     hot = F.broadcast(hot_keys(log, keys, rows_per_task))
     log = (log.join(hot, keys, "left")
-           .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
+           .withColumn("_salt", F.when(F.col("imdb_title_id").isNull(),
+                                       F.pmod(F.xxhash64("watched_season_id"), F.lit(1 << 20)).cast("int"))
+                       .when(F.col("_buckets").isNull(), F.lit(0))
                        .otherwise(F.pmod(F.xxhash64("watched_season_id"), F.col("_buckets")).cast("int")))
            .drop("_buckets"))
     cut = episodes if already_cut else logged_series_episodes(episodes, series)

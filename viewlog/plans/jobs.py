@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewlog import settings
 from viewlog.operators import audits, catalog, credits, logs, network, reports, watch
-from viewlog.sources import read_table
+from viewlog.sources import publish, read_table
 
 
 class Inputs:
@@ -204,8 +204,17 @@ def enrich_episodes(spark, base_dir, as_of=None):
 
 
 def watchlist(spark, base_dir, as_of=None):
-    """The watchlist: every film viewing and episode watched, with links."""
-    return Inputs(spark, base_dir, as_of).watchlist()
+    """The watchlist: every film viewing and episode watched, with links.
+
+    Replaces the published watchlist and returns it.
+    """
+    return _published(spark, Inputs(spark, base_dir, as_of).watchlist(), "watchlist")
+
+
+def _published(spark, df, name):
+    path = f"{settings.output_dir(spark)}/{name}"
+    publish(df, path)
+    return spark.read.parquet(path)
 
 
 # Credits ---------------------------------------------------------------------
@@ -229,7 +238,14 @@ def cast_credits(spark, base_dir, as_of=None):
 
 
 def crewlist(spark, base_dir, as_of=None):
-    """The crewlist: directors, writers and cast of every viewing."""
+    """The crewlist: directors, writers and cast of every viewing.
+
+    Replaces the published crewlist and returns it.
+    """
+    return _published(spark, _crewlist(spark, base_dir, as_of), "crewlist")
+
+
+def _crewlist(spark, base_dir, as_of):
     i = Inputs(spark, base_dir, as_of)
     return credits.crewlist(i.crew, i.cast, i.watched(), i.people)
 
@@ -312,7 +328,7 @@ def season_ratings(spark, base_dir, as_of=None):
 
 def person_leaderboard(spark, base_dir, as_of=None):
     """Viewings and distinct watched titles per person and role."""
-    return reports.person_leaderboard(crewlist(spark, base_dir, as_of))
+    return reports.person_leaderboard(_crewlist(spark, base_dir, as_of))
 
 
 def top_people_by_role(spark, base_dir, as_of=None):
@@ -322,12 +338,12 @@ def top_people_by_role(spark, base_dir, as_of=None):
 
 def favorite_people_by_rating(spark, base_dir, as_of=None):
     """People ranked by the viewer's mean score of their films (three films or more)."""
-    return reports.favorite_people_by_rating(crewlist(spark, base_dir, as_of))
+    return reports.favorite_people_by_rating(_crewlist(spark, base_dir, as_of))
 
 
 def people_across_films_and_series(spark, base_dir, as_of=None):
     """People credited in both watched films and watched series."""
-    return reports.people_across_films_and_series(crewlist(spark, base_dir, as_of))
+    return reports.people_across_films_and_series(_crewlist(spark, base_dir, as_of))
 
 
 def people_first_seen(spark, base_dir, as_of=None):
@@ -432,6 +448,11 @@ def season_pace(spark, base_dir, as_of=None):
     return audits.season_pace(watch.expand_seasons(i.series, i.episodes), i.series)
 
 
+def season_pace_outliers(spark, base_dir, as_of=None):
+    """Season viewings much faster or slower than usual for their series."""
+    return audits.season_pace_outliers(season_pace(spark, base_dir, as_of))
+
+
 def unfinished_seasons(spark, base_dir, as_of=None):
     """Seasons still being watched, with progress and episodes left."""
     i = Inputs(spark, base_dir, as_of)
@@ -448,7 +469,7 @@ def series_progress(spark, base_dir):
 
 def approx_distinct_people(spark, base_dir, as_of=None):
     """Estimated distinct people per role and viewing type (HyperLogLog++)."""
-    return reports.approx_distinct_people(crewlist(spark, base_dir, as_of))
+    return reports.approx_distinct_people(_crewlist(spark, base_dir, as_of))
 
 
 def approx_runtime_quantiles(spark, base_dir, as_of=None):

@@ -62,14 +62,19 @@ LOG_HEADERS = {
 _SUFFIXES = (".parquet", ".tsv.gz", ".tsv", ".csv.gz", ".csv", "")
 
 
-def locate(base_dir: str, name: str) -> str:
-    """Path of table ``name`` under ``base_dir``, trying the known suffixes."""
+def file_status(spark: SparkSession, path: str):
+    """What Spark's file system knows of ``path``, or None if there is no such file or folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(place) if files.exists(place) else None
+
+
+def locate(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``, trying the known suffixes in any storage that Spark reads."""
     for suffix in _SUFFIXES:
-        path = os.path.join(base_dir, name + suffix)
-        if os.path.exists(path):
+        path = f"{base_dir.rstrip('/')}/{name}{suffix}"
+        if file_status(spark, path) is not None:
             return path
-    if "://" in base_dir:
-        return base_dir.rstrip("/") + "/" + name + ".parquet"
     raise FileNotFoundError(f"no table {name!r} under {base_dir}")
 
 
@@ -79,7 +84,10 @@ def _is_text(path: str) -> bool:
 
 
 def read_catalog_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Read a delimited catalog export as all-string columns, quoting off.
+    """Read a delimited catalog export as all-string columns.
+
+    Tab-separated fields are read with quoting off, comma-separated ones may
+    stand in double quotes.
 
     ``nullValue`` is set to a value that cannot occur, so every field arrives
     exactly as written and each table applies its own null tokens.
@@ -87,8 +95,8 @@ def read_catalog_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFr
     return (spark.read
             .option("header", True)
             .option("sep", sep)
-            .option("quote", "")
-            .option("escape", "")
+            .option("quote", '"' if sep == "," else "")
+            .option("escape", '"' if sep == "," else "")
             .option("inferSchema", False)
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
@@ -100,8 +108,8 @@ def read_catalog_text(spark: SparkSession, path: str, sep: str = "\t") -> DataFr
 
 def read_catalog(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One raw catalog table, its named columns only, every field as text."""
-    path = locate(base_dir, name)
-    df = read_catalog_text(spark, path) if _is_text(path) else spark.read.parquet(path)
+    path = locate(spark, base_dir, name)
+    df = read_catalog_text(spark, path, "," if ".csv" in path else "\t") if _is_text(path) else spark.read.parquet(path)
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in CATALOG_COLUMNS[name]])
 
 
@@ -115,7 +123,7 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Spreadsheet headers such as ``First Watch`` are mapped to column names.
     A series log without ``log_seq`` gets one from the file order.
     """
-    path = locate(base_dir, name)
+    path = locate(spark, base_dir, name)
     if _is_text(path):
         df = (spark.read.option("header", True).option("sep", "," if ".csv" in path else "\t")
               .option("inferSchema", False).csv(path))
@@ -125,7 +133,11 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def shape_log(df: DataFrame, name: str) -> DataFrame:
-    """Map spreadsheet headers to column names and cast to the log's types."""
+    """Map spreadsheet headers to column names and cast to the log's types.
+
+    A cell that does not parse is NULL. Dates written as text are days in UTC,
+    whatever the session's time zone.
+    """
     df = _rename_headers(df)
     schema = LOG_SCHEMAS[name]
     if name == "series_log" and "log_seq" not in df.columns:
@@ -133,7 +145,11 @@ def shape_log(df: DataFrame, name: str) -> DataFrame:
     cols = []
     for field in schema.fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cell = F.col(field.name)
+            if df.schema[field.name].dataType == T.StringType() and field.dataType == T.TimestampType():
+                day = F.regexp_extract(cell, r"^\s*(\d{4}-\d{1,2}-\d{1,2})\s*$", 1)
+                cell = F.when(day != "", F.concat(day, F.lit(" 00:00:00Z"))).otherwise(cell)
+            cols.append(cell.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
@@ -145,10 +161,10 @@ def stream_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     A folder is watched for new part files; a single file is read through a
     pattern so the stream source can track it like a folder of one part.
     """
-    path = locate(base_dir, name)
+    path = locate(spark, base_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if os.path.isdir(path):
+    if file_status(spark, path).isDirectory():
         return shape_log(reader.parquet(path), name)
     parent = os.path.dirname(path)
     return shape_log(reader.option("basePath", parent).parquet(path + "*"), name)

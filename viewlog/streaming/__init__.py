@@ -20,12 +20,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from viewlog import __version__, settings
 from viewlog.functions import utc_date
 from viewlog.operators import catalog, credits, logs, watch
-from viewlog.sources import read_table, stream_log
+from viewlog.sources import file_status, locate, read_table, stream_log
 
 BATCH_COLUMN = "batch_id"
 
@@ -39,13 +38,20 @@ CREWLIST_SCHEMA = (
     "imdb_title_id string, imdb_episode_id string, imdb_title_url string, imdb_id string")
 
 
-def _run_dir(spark: SparkSession, name: str, base_dir: str, out_dir: str | None) -> str:
-    """Folder of a stream's output and checkpoint: one per input folder and
-    library version, so a new version never resumes an older one's state."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    tag = hashlib.sha1(f"{base_dir}|{__version__}".encode()).hexdigest()[:12]
-    return f"{settings.output_dir(spark)}/streams/{name}-{tag}"
+def _run_dir(spark: SparkSession, name: str, base_dir: str, out_dir: str | None, as_of=None) -> str:
+    """Folder of a stream's output and checkpoint.
+
+    There is one per input folder, as-of date and library version, so no run
+    resumes state that other settings made. A log kept as a single file is not
+    appended to but written anew; each version of it then has state of its own.
+    """
+    state = [base_dir, str(as_of), __version__]
+    for log in ("film_log", "series_log"):
+        found = file_status(spark, locate(spark, base_dir, log))
+        if not found.isDirectory():
+            state += [log, str(found.getLen()), str(found.getModificationTime())]
+    tag = hashlib.sha1("|".join(state).encode()).hexdigest()[:12]
+    return f"{out_dir.rstrip('/') if out_dir else settings.output_dir(spark) + '/streams'}/{name}-{tag}"
 
 
 class _Catalog:
@@ -87,11 +93,9 @@ def _run(stream: DataFrame, out: str, ck: str, write) -> None:
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All micro-batch folders under ``path``; empty before the first batch."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
+    if file_status(spark, path) is None:
         return spark.createDataFrame([], schema)
-    return df.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+    return spark.read.parquet(path).select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
 def _film_rows(cat: _Catalog):
@@ -133,7 +137,7 @@ def _stream_watch_rows(spark, base_dir, out, as_of, wrap):
 def watchlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Append watchlist rows for newly logged viewings; returns the table."""
     as_of = settings.resolve_as_of(spark, as_of)
-    out = _run_dir(spark, "watchlist", base_dir, out_dir)
+    out = _run_dir(spark, "watchlist", base_dir, out_dir, as_of)
     _stream_watch_rows(spark, base_dir, out, as_of, wrap=lambda df, cat: df)
     return (_read_batches(spark, f"{out}/film", WATCHLIST_SCHEMA)
             .unionByName(_read_batches(spark, f"{out}/series", WATCHLIST_SCHEMA)))
@@ -142,7 +146,7 @@ def watchlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def crewlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
     """Append crewlist rows for newly logged viewings; returns the table."""
     as_of = settings.resolve_as_of(spark, as_of)
-    out = _run_dir(spark, "crewlist", base_dir, out_dir)
+    out = _run_dir(spark, "crewlist", base_dir, out_dir, as_of)
 
     def to_credits(wl: DataFrame, cat: _Catalog) -> DataFrame:
         return credits.crewlist(cat.crew, cat.cast, wl, cat.people)
