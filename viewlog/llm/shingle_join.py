@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 _FAN_OUT = 8
 _BITMAP_WORDS = 64  # of 64 bits
 _SLICES = 48
+_MARKS = 1 << 26  # bits
 _SMALL = 40  # sets below this size meet by single shingles
 
 
@@ -285,13 +286,35 @@ def find_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _sets_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of the documents in ``wanted``, and of few others.
+
+    A bitmap of fixed size marks the wanted ids by hash, so most other texts
+    stay where they are read. The more ids there are, the more others pass; the
+    join that follows drops them.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(_MARKS))
+    marked = (wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
+              .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias("bits")).toArrow())
+    marks = np.zeros(_MARKS // 64, np.int64)
+    marks[marked.column("word").to_numpy()] = marked.column("bits").to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(marks)
+
+    def run(batches):
+        for batch in slices(batches, "text"):
+            slots = batch.column(1).to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array((shared.value[slots >> 6] >> (slots & 63) & 1).astype(bool)))
+            sets = [own.tobytes() for own in shingle_sets(Texts(batch.column(2)))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    named = rows.where("doc_id IS NOT NULL").withColumnRenamed("doc_id", "id")
+    return (named.select("id", slot.alias("slot"), F.col("text").cast("string").alias("text"))
+            .mapInArrow(run, "id long, shingles binary").where(F.length("shingles") > 0))
+
+
 def _links_in_trees(rows: DataFrame, places: DataFrame, percent: int, tree_size: int) -> DataFrame:
     """Links between documents of one place (``id``, ``place``), found in trees of about ``tree_size`` documents."""
-    def start():
-        return lambda column: [pa.array([own.tobytes() for own in shingle_sets(Texts(column))], pa.binary())]
-
-    known = rows.withColumnRenamed("doc_id", "id").join(places, "id")
-    stored = add_text_columns(known, "text", "shingles binary", start, ["id", "place"]).where(F.length("shingles") > 0)
+    stored = _sets_of(rows, places).join(places, "id")
 
     sizes = places.groupBy("place").agg(F.count(F.lit(1)).alias("size"))
     total = places.count()
