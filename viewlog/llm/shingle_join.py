@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog import settings
@@ -32,6 +32,7 @@ _FAN_OUT = 8
 _BITMAP_WORDS = 64  # of 64 bits
 _SLICES = 48
 _MARKS = 1 << 26  # bits
+_HELD_KEYS = 1 << 21
 _SMALL = 40  # sets below this size meet by single shingles
 
 
@@ -59,8 +60,9 @@ def _slices_at(hashes: np.ndarray, level: int) -> np.ndarray:
     """Keys by which similar sets of a level from 1 up meet.
 
     The hash range is cut into slices of about two to four shingles, and each
-    of the first 48 gives a key of its whole content, if it has any. At a similarity of 80% a slice is equal with a chance of about
-    one half, and all 48 differ with a chance below 1e-10.
+    of the first 48 gives a key of its whole content, if it has any. At a
+    similarity of 80% a slice is equal with a chance of about one half, and all
+    48 differ with a chance below 1e-10.
     """
     least = _SMALL << (level - 1)
     count = 36 if level == 1 else max(_SLICES, least // 2)
@@ -273,9 +275,7 @@ def find_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
 
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("n_shingles", "same").agg(F.min("doc_id").alias("id"), F.first("meets").alias("meets"))
-    met = classes.where("id IS NOT NULL").select("id", F.explode("meets").alias("meets"))
-    pivots = met.groupBy("meets").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = met.join(pivots, "meets").where("id <> pivot").select("id", "pivot")
+    near = _meetings(classes.where("id IS NOT NULL").select("id", "meets"))
     places = connected_components(near, "id", "pivot").select(F.col("node").alias("id"), F.col("component").alias("place"))
     links = _links_in_trees(rows, places.checkpoint(), percent, tree_size)
     found = connected_components(links, "a", "b")
@@ -286,6 +286,43 @@ def find_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Pairs (``id``, ``pivot``) that connect all documents of ``rows`` with a key in common (``id``, array ``meets``).
+
+    Each task links the documents that it holds and sends on one for each key,
+    so a key of very many documents arrives in few rows. A link found early
+    travels as a key that only its two documents have.
+    """
+
+    def combine(held: list) -> pa.RecordBatch:
+        ids, keys = (np.concatenate(part) for part in zip(*held))
+        order = np.lexsort((ids, keys))
+        ids, keys = ids[order], keys[order]
+        first = np.concatenate([[True], keys[1:] != keys[:-1]])
+        pivots = ids[first][np.cumsum(first) - 1]
+        pairs = np.unique(np.stack([ids, pivots], axis=1)[ids != pivots], axis=0)
+        own = mix(mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)).view(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([keys[first], own, own])),
+             pa.array(np.concatenate([ids[first], pairs[:, 0], pairs[:, 1]]))], names=["meets", "id"])
+
+    def run(batches):
+        held, size = [], 0
+        for batch in batches:
+            keys = batch.column(1)
+            held.append((np.repeat(batch.column(0).to_numpy(), keys.value_lengths().to_numpy()),
+                         keys.flatten().to_numpy()))
+            size += len(held[-1][0])
+            if size > _HELD_KEYS:
+                yield combine(held)
+                held, size = [], 0
+        if size:
+            yield combine(held)
+
+    pivot = F.min("id").over(Window.partitionBy("meets"))
+    return rows.mapInArrow(run, "meets long, id long").withColumn("pivot", pivot).where("id <> pivot").select("id", "pivot")
+
+
 def _sets_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``id`` and ``shingles`` of the documents in ``wanted``, and of few others.
 
