@@ -351,42 +351,45 @@ def _sets_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _links_in_trees(rows: DataFrame, places: DataFrame, percent: int, tree_size: int) -> DataFrame:
     """Links between documents of one place (``id``, ``place``), found in trees of about ``tree_size`` documents."""
-    stored = _sets_of(rows, places).join(places, "id")
+    trees = -(-max(1, places.count()) // tree_size)
+    large = (places.groupBy("place").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > tree_size)
+             .select("place", F.ceil(F.col("size") / tree_size).alias("parts")).checkpoint())
 
-    sizes = places.groupBy("place").agg(F.count(F.lit(1)).alias("size"))
-    total = places.count()
-    trees = -(-max(1, total) // tree_size)
-    large = sizes.where(F.col("size") > tree_size).select("place", F.ceil(F.col("size") / tree_size).alias("parts")).checkpoint()
-    if large.isEmpty():
-        units = stored.withColumns({"unit": F.pmod(F.xxhash64("place"), F.lit(trees)), "asks": F.lit(True)})
-        return _tree_links(units, ["unit"], percent)
-
-    stored = stored.checkpoint()
     # The smallest document of a place stands in each of its trees and joins what they connect.
-    spread = (stored.join(large, "place", "left").withColumn("parts", F.coalesce("parts", F.lit(0)))
-              .withColumn("part", F.explode(F.when((F.col("parts") > 0) & (F.col("id") == F.col("place")),
-                                                   F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-                                            .otherwise(F.array(F.when(F.col("parts") > 0, F.pmod(
-                                                F.xxhash64("id"), F.col("parts"))).otherwise(0)))))
-              .withColumns({"asks": F.lit(True), "unit": F.when(F.col("parts") > 0, F.col("place"))
-                            .otherwise(-1 - F.pmod(F.xxhash64("place"), F.lit(trees)))}))
-    first = _tree_links(spread.select("id", "place", "shingles", "asks", "unit", "part"), ["unit", "part"], percent).checkpoint()
+    parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    dealt = places.join(large, "place", "left").select(
+        "id", "place", F.coalesce("parts", F.lit(1).cast("long")).alias("parts"),
+        F.when(F.col("parts").isNotNull(), F.col("place"))
+        .otherwise(-1 - F.pmod(F.xxhash64("place"), F.lit(trees))).alias("unit"))
+    first = _tree_links(
+        _sets_of(rows, places).join(dealt, "id").select(
+            "id", "place", "shingles", "unit", F.lit(True).alias("asks"),
+            F.explode(F.when(F.col("id") == F.col("place"), parts).otherwise(F.array(_share("parts")))).alias("part")),
+        ["unit", "part"], percent)
+    if large.isEmpty():
+        return first
 
     # What the shared document does not reach is compared with its whole place, block against block.
+    first = first.checkpoint()
     reached = connected_components(first, "a", "b").select(F.col("node").alias("id"), "component")
     home = places.where("id = place").join(reached, "id", "left").select(
         "place", F.coalesce("component", "id").alias("home"))
     left = (places.join(large, "place").join(reached, "id", "left").join(home, "place")
             .where(F.coalesce("component", "id") != F.col("home")).select("id", "place").checkpoint())
+    if left.isEmpty():
+        return first
     asking = left.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / tree_size).alias("turns"))
-    blocks = large.join(asking, "place")
-    every = (stored.join(blocks, "place")
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-             .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
-             .withColumn("asks", F.lit(False)))
-    asked = (stored.join(blocks, "place").join(left.select("id"), "id", "left_semi")
-             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .withColumn("turn", F.pmod(F.xxhash64("id"), F.col("turns"))).withColumn("asks", F.lit(True)))
-    columns = ["id", "place", "shingles", "asks", "part", "turn"]
-    second = _tree_links(every.select(columns).unionByName(asked.select(columns)), ["place", "part", "turn"], percent)
-    return first.unionByName(second)
+    members = (places.join(large.join(asking, "place"), "place")
+               .join(left.select("id", F.lit(True).alias("asks")), "id", "left").checkpoint())
+    stands = F.transform(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1), lambda turn: F.struct(
+        _share("parts").alias("part"), turn.alias("turn"), F.lit(False).alias("asks")))
+    asks = F.transform(parts, lambda part: F.struct(
+        part.alias("part"), _share("turns").alias("turn"), F.lit(True).alias("asks")))
+    blocks = _sets_of(rows, members).join(members, "id").select(
+        "id", "place", "shingles", F.inline(F.when(F.col("asks"), F.concat(stands, asks)).otherwise(stands)))
+    return first.unionByName(_tree_links(blocks, ["place", "part", "turn"], percent))
+
+
+def _share(count: str) -> F.Column:
+    """Which of ``count`` equal shares a document is in."""
+    return F.pmod(F.xxhash64("id"), F.col(count))
