@@ -85,10 +85,9 @@ def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool
     return joined.withColumn("imdb_id", imdb_id).select(*CREWLIST_COLUMNS, *keep)
 
 
-def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | None = None,
-                 cast: DataFrame | None = None, drop_unknown: bool = False,
-                 fill_director_id: bool = False, keep=(), rows_per_task: int = 1_000_000) -> DataFrame:
-    """Crewlist rows of the given roles (``Director``, ``Writer``, ``Cast``)."""
+def watched_credits(watch: DataFrame, roles, crew: DataFrame | None = None, cast: DataFrame | None = None,
+                    drop_unknown: bool = False) -> DataFrame:
+    """Credits of the given roles on the titles in ``watch``, before names and viewings are attached."""
     parts = []
     listed = [r for r in roles if r in LIST_ROLES]
     if listed:
@@ -96,7 +95,14 @@ def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | N
         parts.append(listed_credits(crew_cut, listed, drop_unknown))
     if CAST_ROLE in roles:
         parts.append(cast_pairs(cut_to_keys(cast, "imdb_id", watch, "imdb_id")))
-    credits = reduce(lambda a, b: a.unionByName(b), parts)
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | None = None,
+                 cast: DataFrame | None = None, drop_unknown: bool = False,
+                 fill_director_id: bool = False, keep=(), rows_per_task: int = 1_000_000) -> DataFrame:
+    """Crewlist rows of the given roles (``Director``, ``Writer``, ``Cast``)."""
+    credits = watched_credits(watch, roles, crew, cast, drop_unknown)
     return attach_viewings(named(credits, people), watch, fill_director_id, keep, rows_per_task)
 
 

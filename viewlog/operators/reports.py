@@ -220,15 +220,25 @@ def _known(cl: DataFrame) -> DataFrame:
     return cl.where(F.col("crew_id").isNotNull() & (F.col("crew_id") != UNKNOWN_ID))
 
 
-def person_leaderboard(cl: DataFrame) -> DataFrame:
-    """Viewings and distinct watched items, films and series per person and role."""
+def person_leaderboard(watch: DataFrame, credited: DataFrame, people: DataFrame) -> DataFrame:
+    """Viewings and distinct watched items, films and series per person and role.
+
+    Viewings are counted per watched item before they meet its credits, and
+    names are looked up last. A person listed twice in ``people`` counts twice.
+    """
+    items = (watch.groupBy("imdb_id", "type", "imdb_title_id", "imdb_episode_id")
+             .agg(F.count(F.lit(1)).alias("viewings")))
     item = F.coalesce(F.col("imdb_episode_id"), F.col("imdb_title_id"))
-    return (cl.where(F.col("crew_id").isNotNull()).groupBy("crew_type", "crew_id").agg(
-        F.first("crew_name", ignorenulls=True).alias("crew_name"),
-        F.count(F.lit(1)).alias("viewings"),
+    board = (items.join(credited.where(F.col("crew_id").isNotNull()), "imdb_id").groupBy("crew_type", "crew_id").agg(
+        F.sum("viewings").alias("viewings"),
         F.countDistinct(item).alias("titles"),
         F.countDistinct(F.when(F.col("type") == "Film", F.col("imdb_title_id"))).alias("films"),
         F.countDistinct(F.when(F.col("type") == "Series", F.col("imdb_title_id"))).alias("series")))
+    names = people.groupBy("crew_id").agg(F.first("crew_name", ignorenulls=True).alias("crew_name"),
+                                          F.count(F.lit(1)).alias("listed"))
+    return board.join(names, "crew_id", "left").select(
+        "crew_type", "crew_id", "crew_name",
+        (F.col("viewings") * F.coalesce("listed", F.lit(1))).alias("viewings"), "titles", "films", "series")
 
 
 def top_people_by_role(board: DataFrame, k: int = 10, roles=("Director", "Writer", "Cast")) -> DataFrame:

@@ -328,7 +328,10 @@ def season_ratings(spark, base_dir, as_of=None):
 
 def person_leaderboard(spark, base_dir, as_of=None):
     """Viewings and distinct watched titles per person and role."""
-    return reports.person_leaderboard(_crewlist(spark, base_dir, as_of))
+    i = Inputs(spark, base_dir, as_of)
+    watched = i.watched()
+    credited = credits.watched_credits(watched, ["Director", "Writer", credits.CAST_ROLE], i.crew, i.cast)
+    return reports.person_leaderboard(watched, credited, i.people)
 
 
 def top_people_by_role(spark, base_dir, as_of=None):
