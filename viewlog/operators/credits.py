@@ -64,11 +64,10 @@ def named(credits: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool = False,
-                    keep=(), rows_per_task: int = 1_000_000) -> DataFrame:
+                    rows_per_task: int = 1_000_000) -> DataFrame:
     """Every pair of a named credit and a viewing of its title.
 
     Director rows carry a NULL ``imdb_id`` unless ``fill_director_id``.
-    ``keep`` names further watchlist columns to carry, such as ``watch_date``.
 
     A title viewed more than ``rows_per_task`` times would put all its pairs
     in one task. Its viewings are spread over salt buckets at random and its
@@ -77,12 +76,12 @@ def attach_viewings(credits: DataFrame, watch: DataFrame, fill_director_id: bool
     """
     w = watch.select("imdb_id", "type", "name", "my_rating", "cinema_flag", "first_watch_flag",
                      "runtime", "season", "episode_number", "imdb_title_id", "imdb_episode_id",
-                     "imdb_title_url", *keep)
+                     "imdb_title_url")
     joined = salted_join(w, credits, "imdb_id", "inner", rows_per_task)
     imdb_id = F.col("imdb_id")
     if not fill_director_id:
         imdb_id = F.when(F.col("crew_type") != "Director", imdb_id)
-    return joined.withColumn("imdb_id", imdb_id).select(*CREWLIST_COLUMNS, *keep)
+    return joined.withColumn("imdb_id", imdb_id).select(*CREWLIST_COLUMNS)
 
 
 def watched_credits(watch: DataFrame, roles, crew: DataFrame | None = None, cast: DataFrame | None = None,
@@ -100,10 +99,10 @@ def watched_credits(watch: DataFrame, roles, crew: DataFrame | None = None, cast
 
 def role_credits(watch: DataFrame, people: DataFrame, roles, crew: DataFrame | None = None,
                  cast: DataFrame | None = None, drop_unknown: bool = False,
-                 fill_director_id: bool = False, keep=(), rows_per_task: int = 1_000_000) -> DataFrame:
+                 fill_director_id: bool = False, rows_per_task: int = 1_000_000) -> DataFrame:
     """Crewlist rows of the given roles (``Director``, ``Writer``, ``Cast``)."""
     credits = watched_credits(watch, roles, crew, cast, drop_unknown)
-    return attach_viewings(named(credits, people), watch, fill_director_id, keep, rows_per_task)
+    return attach_viewings(named(credits, people), watch, fill_director_id, rows_per_task)
 
 
 def director_credits(crew: DataFrame, watch: DataFrame, people: DataFrame,

@@ -216,29 +216,41 @@ def season_ratings(wl: DataFrame) -> DataFrame:
 
 # Reports on people -------------------------------------------------------------
 
-def _known(cl: DataFrame) -> DataFrame:
-    return cl.where(F.col("crew_id").isNotNull() & (F.col("crew_id") != UNKNOWN_ID))
+# These reports count viewings per watched item before the items meet their
+# credits, so a rewatch adds no rows to that join, and look names up last.
+
+def _known(credited: DataFrame) -> DataFrame:
+    return credited.where(F.col("crew_id").isNotNull() & (F.col("crew_id") != UNKNOWN_ID))
+
+
+def _items(watch: DataFrame, *totals, by=()) -> DataFrame:
+    """Each watched item once (per ``by``), with its ``viewings`` and the given ``totals``."""
+    return (watch.groupBy("imdb_id", "type", "imdb_title_id", "imdb_episode_id", *by)
+            .agg(F.count(F.lit(1)).alias("viewings"), *totals))
+
+
+def _with_names(board: DataFrame, people: DataFrame) -> DataFrame:
+    """``board`` with ``crew_name``, and ``listed``, the person's number of rows in ``people`` but at least 1."""
+    names = people.groupBy("crew_id").agg(F.first("crew_name", ignorenulls=True).alias("crew_name"),
+                                          F.count(F.lit(1)).alias("listed"))
+    return board.join(names, "crew_id", "left").withColumn("listed", F.coalesce("listed", F.lit(1)))
 
 
 def person_leaderboard(watch: DataFrame, credited: DataFrame, people: DataFrame) -> DataFrame:
     """Viewings and distinct watched items, films and series per person and role.
 
-    Viewings are counted per watched item before they meet its credits, and
-    names are looked up last. A person listed twice in ``people`` counts twice.
+    A person listed twice in ``people`` counts twice.
     """
-    items = (watch.groupBy("imdb_id", "type", "imdb_title_id", "imdb_episode_id")
-             .agg(F.count(F.lit(1)).alias("viewings")))
     item = F.coalesce(F.col("imdb_episode_id"), F.col("imdb_title_id"))
-    board = (items.join(credited.where(F.col("crew_id").isNotNull()), "imdb_id").groupBy("crew_type", "crew_id").agg(
-        F.sum("viewings").alias("viewings"),
-        F.countDistinct(item).alias("titles"),
-        F.countDistinct(F.when(F.col("type") == "Film", F.col("imdb_title_id"))).alias("films"),
-        F.countDistinct(F.when(F.col("type") == "Series", F.col("imdb_title_id"))).alias("series")))
-    names = people.groupBy("crew_id").agg(F.first("crew_name", ignorenulls=True).alias("crew_name"),
-                                          F.count(F.lit(1)).alias("listed"))
-    return board.join(names, "crew_id", "left").select(
-        "crew_type", "crew_id", "crew_name",
-        (F.col("viewings") * F.coalesce("listed", F.lit(1))).alias("viewings"), "titles", "films", "series")
+    board = (_items(watch).join(credited.where(F.col("crew_id").isNotNull()), "imdb_id")
+             .groupBy("crew_type", "crew_id").agg(
+                 F.sum("viewings").alias("viewings"),
+                 F.countDistinct(item).alias("titles"),
+                 F.countDistinct(F.when(F.col("type") == "Film", F.col("imdb_title_id"))).alias("films"),
+                 F.countDistinct(F.when(F.col("type") == "Series", F.col("imdb_title_id"))).alias("series")))
+    return _with_names(board, people).select(
+        "crew_type", "crew_id", "crew_name", (F.col("viewings") * F.col("listed")).alias("viewings"),
+        "titles", "films", "series")
 
 
 def top_people_by_role(board: DataFrame, k: int = 10, roles=("Director", "Writer", "Cast")) -> DataFrame:
@@ -252,46 +264,48 @@ def top_people_by_role(board: DataFrame, k: int = 10, roles=("Director", "Writer
     return out.select("crew_type", "rank", "crew_id", "crew_name", "titles", "viewings")
 
 
-def favorite_people_by_rating(cl: DataFrame, min_films: int = 3) -> DataFrame:
+def favorite_people_by_rating(watch: DataFrame, credited: DataFrame, people: DataFrame,
+                              min_films: int = 3) -> DataFrame:
     """Mean own score of the films each person worked on, for people with at
     least ``min_films`` distinct films."""
-    rows = _known(cl).where((F.col("type") == "Film") & F.col("my_rating").between(1, 5))
-    return (rows.groupBy("crew_type", "crew_id").agg(
-        F.first("crew_name", ignorenulls=True).alias("crew_name"),
-        F.countDistinct("imdb_title_id").alias("films"),
-        F.avg("my_rating").alias("mean_rating"))
-        .where(F.col("films") >= min_films))
+    scored = watch.where((F.col("type") == "Film") & F.col("my_rating").between(1, 5))
+    board = (_items(scored, F.sum("my_rating").alias("score")).join(_known(credited), "imdb_id")
+             .groupBy("crew_type", "crew_id").agg(
+                 F.countDistinct("imdb_title_id").alias("films"),
+                 (F.sum("score") / F.sum("viewings")).alias("mean_rating"))
+             .where(F.col("films") >= min_films))
+    return _with_names(board, people).select("crew_type", "crew_id", "crew_name", "films", "mean_rating")
 
 
-def people_across_films_and_series(cl: DataFrame) -> DataFrame:
+def people_across_films_and_series(watch: DataFrame, credited: DataFrame, people: DataFrame) -> DataFrame:
     """People credited on both watched films and watched series."""
-    out = _known(cl).groupBy("crew_id").agg(
-        F.first("crew_name", ignorenulls=True).alias("crew_name"),
+    board = _items(watch).join(_known(credited), "imdb_id").groupBy("crew_id").agg(
         F.countDistinct(F.when(F.col("type") == "Film", F.col("imdb_title_id"))).alias("film_titles"),
         F.countDistinct(F.when(F.col("type") == "Series", F.col("imdb_title_id"))).alias("series_titles"),
         _count_if(F.col("type") == "Film").alias("_f"),
-        _count_if(F.col("type") == "Series").alias("_s"))
-    return out.where((F.col("_f") > 0) & (F.col("_s") > 0)).drop("_f", "_s")
+        _count_if(F.col("type") == "Series").alias("_s")).where((F.col("_f") > 0) & (F.col("_s") > 0))
+    return _with_names(board, people).select("crew_id", "crew_name", "film_titles", "series_titles")
 
 
-def people_first_seen(dated_credits: DataFrame) -> DataFrame:
+def people_first_seen(watch: DataFrame, credited: DataFrame) -> DataFrame:
     """First and last viewing date of every credited person, with roles."""
-    return _known(dated_credits).groupBy("crew_id").agg(
-        F.min("watch_date").alias("first_seen"),
-        F.max("watch_date").alias("last_seen"),
+    dated = _items(watch, F.min("watch_date").alias("first_day"), F.max("watch_date").alias("last_day"))
+    return dated.join(_known(credited), "imdb_id").groupBy("crew_id").agg(
+        F.min("first_day").alias("first_seen"),
+        F.max("last_day").alias("last_seen"),
         F.array_sort(F.collect_set("crew_type")).alias("roles"))
 
 
 # Sketches ---------------------------------------------------------------------------
 
-def approx_distinct_people(cl: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_distinct_people(watch: DataFrame, credited: DataFrame, rsd: float = 0.004) -> DataFrame:
     """Estimated distinct people per role and viewing type (HyperLogLog++).
 
     Each partition keeps a fixed-size sketch, so the cost does not grow with
     the number of distinct people; ``rsd`` is the relative standard deviation.
     """
-    return (cl.where(F.col("crew_id").isNotNull()).groupBy("crew_type", "type")
-            .agg(F.approx_count_distinct("crew_id", rsd).cast("double").alias("people")))
+    return (watch.select("imdb_id", "type").distinct().join(credited.where(F.col("crew_id").isNotNull()), "imdb_id")
+            .groupBy("crew_type", "type").agg(F.approx_count_distinct("crew_id", rsd).cast("double").alias("people")))
 
 
 def approx_runtime_quantiles(wl: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -339,12 +353,12 @@ def new_faces_by_month(first_seen: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_people")))
 
 
-def person_timeline(dated_credits: DataFrame) -> DataFrame:
+def person_timeline(watch: DataFrame, credited: DataFrame, people: DataFrame) -> DataFrame:
     """Per person, role and calendar year of viewing: viewings and distinct
     watched items crediting them, to follow how taste moves over time."""
     item = F.coalesce(F.col("imdb_episode_id"), F.col("imdb_title_id"))
-    return (_known(dated_credits).where(F.col("watch_date").isNotNull())
-            .groupBy("crew_id", "crew_type", F.year("watch_date").alias("watch_year"))
-            .agg(F.first("crew_name", ignorenulls=True).alias("crew_name"),
-                 F.count(F.lit(1)).alias("viewings"),
-                 F.countDistinct(item).alias("titles")))
+    by_year = _items(_dated(watch).withColumn("watch_year", F.year("watch_date")), by=["watch_year"])
+    board = by_year.join(_known(credited), "imdb_id").groupBy("crew_id", "crew_type", "watch_year").agg(
+        F.sum("viewings").alias("viewings"), F.countDistinct(item).alias("titles"))
+    return _with_names(board, people).select("crew_id", "crew_type", "watch_year", "crew_name",
+                                             (F.col("viewings") * F.col("listed")).alias("viewings"), "titles")

@@ -250,9 +250,10 @@ def _crewlist(spark, base_dir, as_of):
     return credits.crewlist(i.crew, i.cast, i.watched(), i.people)
 
 
-def _dated_credits(i: Inputs) -> DataFrame:
-    return credits.role_credits(i.watched(), i.people, ["Director", "Writer", credits.CAST_ROLE],
-                                crew=i.crew, cast=i.cast, keep=("watch_date",))
+def _watched_credits(i: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The watchlist, and the credits of every role on its titles."""
+    watched = i.watched()
+    return watched, credits.watched_credits(watched, ["Director", "Writer", credits.CAST_ROLE], i.crew, i.cast)
 
 
 # Reports on viewing ------------------------------------------------------------
@@ -329,9 +330,7 @@ def season_ratings(spark, base_dir, as_of=None):
 def person_leaderboard(spark, base_dir, as_of=None):
     """Viewings and distinct watched titles per person and role."""
     i = Inputs(spark, base_dir, as_of)
-    watched = i.watched()
-    credited = credits.watched_credits(watched, ["Director", "Writer", credits.CAST_ROLE], i.crew, i.cast)
-    return reports.person_leaderboard(watched, credited, i.people)
+    return reports.person_leaderboard(*_watched_credits(i), i.people)
 
 
 def top_people_by_role(spark, base_dir, as_of=None):
@@ -341,22 +340,25 @@ def top_people_by_role(spark, base_dir, as_of=None):
 
 def favorite_people_by_rating(spark, base_dir, as_of=None):
     """People ranked by the viewer's mean score of their films (three films or more)."""
-    return reports.favorite_people_by_rating(_crewlist(spark, base_dir, as_of))
+    i = Inputs(spark, base_dir, as_of)
+    return reports.favorite_people_by_rating(*_watched_credits(i), i.people)
 
 
 def people_across_films_and_series(spark, base_dir, as_of=None):
     """People credited in both watched films and watched series."""
-    return reports.people_across_films_and_series(_crewlist(spark, base_dir, as_of))
+    i = Inputs(spark, base_dir, as_of)
+    return reports.people_across_films_and_series(*_watched_credits(i), i.people)
 
 
 def people_first_seen(spark, base_dir, as_of=None):
     """First and last viewing date of every credited person, with roles."""
-    return reports.people_first_seen(_dated_credits(Inputs(spark, base_dir, as_of)))
+    return reports.people_first_seen(*_watched_credits(Inputs(spark, base_dir, as_of)))
 
 
 def person_timeline(spark, base_dir, as_of=None):
     """Viewings and distinct titles per person, role and year."""
-    return reports.person_timeline(_dated_credits(Inputs(spark, base_dir, as_of)))
+    i = Inputs(spark, base_dir, as_of)
+    return reports.person_timeline(*_watched_credits(i), i.people)
 
 
 def new_faces_by_month(spark, base_dir, as_of=None):
@@ -472,7 +474,7 @@ def series_progress(spark, base_dir):
 
 def approx_distinct_people(spark, base_dir, as_of=None):
     """Estimated distinct people per role and viewing type (HyperLogLog++)."""
-    return reports.approx_distinct_people(_crewlist(spark, base_dir, as_of))
+    return reports.approx_distinct_people(*_watched_credits(Inputs(spark, base_dir, as_of)))
 
 
 def approx_runtime_quantiles(spark, base_dir, as_of=None):
