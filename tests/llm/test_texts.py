@@ -143,6 +143,16 @@ def test_mix_meets_targets(spark, odd):
     assert mixing.words_taken(odd.limit(0)).count() == 0
 
 
+def test_mixed_texts_are_unbroken_runs(spark):
+    # Numbered words; two sources hold the same text under the same id.
+    rows = [(k, " ".join(f"w{j}" for j in range(37 * k)), f"s{k % 3}") for k in range(40)]
+    docs = spark.createDataFrame([*rows, (39, rows[39][1], "s1")], "doc_id long, text string, source string")
+    taken = mixing.plan(docs).where("words > 0").agg(F.sum(F.col("words") * F.col("times"))).first()[0]
+    found = [[int(word[1:]) for word in row.text.split()] for row in mixing.mix(docs).collect()]
+    assert all(run == list(range(run[0], run[0] + len(run))) for run in found)
+    assert sum(map(len, found)) == taken and any(run[0] > 0 for run in found)
+
+
 def test_archive_gives_back_every_page(spark, tmp_path):
     # Made-up pages; one URL tries to smuggle in a header line.
     rows = [(1, "http://a", "same"), (2, "http://b\r\nWARC-Type: x", "same"), (3, None, None), (4, "http://d", ""),

@@ -82,8 +82,8 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
          most_repeats: int = 3, block_words: int = 64, shard_slots: int = 65_536, spread: int = 1024) -> DataFrame:
     """What the mix takes of each document, block by block.
 
-    Returns ``key``, ``copy`` (numbers rows of equal key and text), ``size`` (words of the
-    text), ``source_size``, ``target``, and for each block that the document
+    Returns ``key``, ``source``, ``copy`` (numbers rows of equal key, text and source), ``size``
+    (words of the text), ``source_size``, ``target``, and for each block that the document
     reaches into: ``first_word``, ``words`` and ``times`` (0 to
     ``most_repeats``). A document without words has one row with no words. Rows
     of a source are dealt to ``spread`` groups, so no task handles a large
@@ -108,7 +108,7 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     start = F.col("part_start") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = (rows.alias("r").join(parts.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source"))
                                    & (F.col("r.part") == F.col("p.part")))
-              .select("key", "text_hash", "size", "p.part", "part_start", "source_no", "source_size", "target")
+              .select("key", "text_hash", "r.source", "size", "p.part", "part_start", "source_no", "source_size", "target")
               .withColumn("start", start)
               .withColumn("copy", F.row_number().over(Window.partitionBy("source_no", "part", "text_hash", "key")
                                                       .orderBy("size"))))
@@ -133,7 +133,7 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     taken = (taken.select("source_no", ((F.col("slot") % F.col("blocks") * step + shift) % F.col("blocks")).alias("block"))
              .groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times")))
     return (pieces.join(taken, ["source_no", "block"], "left")
-            .select("key", "text_hash", "copy", "size", "source_size", "target",
+            .select("key", "text_hash", "source", "copy", "size", "source_size", "target",
                     (F.col("from") - F.col("start")).alias("first_word"), "words",
                     F.coalesce("times", F.lit(0)).alias("times")))
 
@@ -151,28 +151,40 @@ def words_taken(docs: DataFrame, **settings_) -> DataFrame:
 
 
 def mix(docs: DataFrame, text: str = "text", key: str = "doc_id", **settings_) -> DataFrame:
-    """The mixed documents: a row for each time a document is used, with the words used that time.
+    """The mixed documents: for each time a document is used, a row for each unbroken run of words used that time.
 
-    A text used whole stays as it is; of others, the words outside the drawn
-    blocks are left out. Takes the arguments of :func:`plan`; the columns are
-    those of ``docs``.
+    A text used whole stays as it is; of others, every run of adjoining drawn
+    blocks is a text of its own, so no text joins words that were apart. Takes
+    the arguments of :func:`plan`; the columns are those of ``docs``.
     """
     piece = F.struct("first_word", "words", "times")
+    same = ("key", "text_hash", "source", "copy")
     used = (plan(docs, text=text, key=key, **settings_).where("words > 0")
-            .groupBy(*[F.col(c).alias("__used_" + c) for c in ("key", "text_hash", "copy")])
+            .groupBy(*[F.col(c).alias("__used_" + c) for c in same])
             .agg(F.sort_array(F.collect_list(piece)).alias("__pieces")))
-    rows = (docs.withColumns({"__key": quoted(key), "__hash": F.xxhash64(quoted(text))})
-            .withColumn("__copy", F.row_number().over(Window.partitionBy("__key", "__hash").orderBy(F.lit(1)))))
+    rows = (docs.withColumns({"__key": quoted(key), "__text_hash": F.xxhash64(quoted(text)),
+                              "__source": quoted(settings_.get("source", "source")).cast("string")})
+            .withColumn("__copy", F.row_number().over(Window.partitionBy("__key", "__text_hash", "__source")
+                                                      .orderBy(F.lit(1)))))
     most = F.array_max(F.transform("__pieces", lambda p: p["times"]))
     joined = (rows.join(used, F.col("__key").eqNullSafe(F.col("__used_key"))
-                        & (F.col("__hash") == F.col("__used_text_hash")) & (F.col("__copy") == F.col("__used_copy")))
+                        & (F.col("__text_hash") == F.col("__used_text_hash"))
+                        & F.col("__source").eqNullSafe(F.col("__used_source"))
+                        & (F.col("__copy") == F.col("__used_copy")))
               .withColumn("__most", most).where("__most > 0")
               .withColumn("__turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__most")))))
+
+    def edges(step: int):
+        """Drawn pieces whose neighbour in the direction of ``step`` is not drawn or not there."""
+        return F.filter("__pieces", lambda p, k: (p["times"] >= F.col("__turn")) & (
+            F.coalesce(F.get("__pieces", k + step)["times"], F.lit(0)) < F.col("__turn")))
+
+    def runs(words):
+        return F.zip_with(edges(-1), edges(1), lambda a, b: F.array_join(F.slice(
+            words, (a["first_word"] + 1).cast("int"), (b["first_word"] + b["words"] - a["first_word"]).cast("int")), ""))
+
     words = F.regexp_extract_all(quoted(text), F.lit(f"[{_SPACE}]*[^{_SPACE}]+"), F.lit(0))
-    chosen = F.filter("__pieces", lambda p: p["times"] >= F.col("__turn"))
-    part = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice(
-        F.col("__words"), (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), "")
-    whole = F.size(chosen) == F.size("__pieces")
-    return (joined.withColumn("__words", F.when(~whole, words))
-            .withColumn(text, F.when(whole, quoted(text)).otherwise(part))
-            .select(*map(quoted, others(docs, []))))
+    whole = F.forall("__pieces", lambda p: p["times"] >= F.col("__turn"))
+    # The array of one element has each text split once, not once a run.
+    texts = F.when(whole, F.array(quoted(text))).otherwise(F.flatten(F.transform(F.array(words), runs)))
+    return joined.withColumn(text, F.explode(texts)).select(*map(quoted, others(docs, [])))
