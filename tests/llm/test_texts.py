@@ -143,6 +143,13 @@ def test_mix_meets_targets(spark, odd):
     assert mixing.words_taken(odd.limit(0)).count() == 0
 
 
+def test_mix_meets_targets_of_tiny_sources(spark):
+    rows = [(k, " ".join(["w"] * (10 + k % 21)), f"s{k:03}") for k in range(60)] + [(60, "w " * 50_000, "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.words_taken(docs).where("doc_id < 60").collect()
+    assert len(found) == 60 and all(r.target == 3 * r.size == r.taken for r in found)
+
+
 def test_mixed_texts_are_unbroken_runs(spark):
     # Numbered words; two sources hold the same text under the same id.
     rows = [(k, " ".join(f"w{j}" for j in range(37 * k)), f"s{k % 3}") for k in range(40)]

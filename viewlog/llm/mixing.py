@@ -11,6 +11,8 @@ reruns agree.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,12 +53,12 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), most_repeats: int = 3) -
 def _draw_slots(sources: DataFrame, slots: int, shard_slots: int) -> DataFrame:
     """How many slots of each shard each source fills (``drawn``).
 
-    A source gets the whole part of its expected number; the slots left over
-    are drawn with the remaining fractions as their chances.
+    ``wanted`` is the number of slots that a source needs in all. It gets the
+    whole part of its expected number in a shard; the slots left over are drawn
+    with the remaining fractions as their chances.
     """
     shards = -(-slots // shard_slots)
-    total = F.sum("target").over(Window.partitionBy())
-    expected = (sources.withColumn("share", F.col("target") / total)
+    expected = (sources.withColumn("share", F.col("wanted") / slots)
                 .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
                 .withColumn("room", F.least(F.lit(shard_slots), F.lit(slots) - F.col("shard") * shard_slots))
                 .withColumn("whole", F.floor(F.col("share") * F.col("room") + 1e-9))
@@ -95,9 +97,11 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
                        F.coalesce(F.regexp_count(quoted(text), F.lit(f"[^{_SPACE}]+")), F.lit(0)).cast("long").alias("size"))
     rows = rows.withColumn("part", F.pmod(F.xxhash64("key", "text_hash"), F.lit(spread))).checkpoint()
     sources = source_targets(rows, weights, most_repeats).checkpoint()
-    words = sources.agg(F.sum("source_size")).first()[0] or 0
-    n_sources = sources.count()
-    slots = max(1, round(words / block_words))
+    # The last block of a source is short, so its slots are counted by the mean size of its blocks.
+    blocks = F.ceil(F.col("source_size") / block_words)
+    needs = sources.select("source_no", (F.col("target") * blocks / F.greatest("source_size", F.lit(1))).alias("wanted"))
+    n_sources, wanted = needs.agg(F.count(F.lit(1)), F.sum("wanted")).first()
+    slots = max(1, math.ceil(round(wanted or 0, 3)))
 
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,9 +123,8 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
               .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
                           - F.col("from")))
 
-    drawn = _draw_slots(sources, slots, max(shard_slots, 16 * n_sources))
+    drawn = _draw_slots(needs, slots, max(shard_slots, 16 * n_sources))
     shards_before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = F.ceil(F.col("source_size") / block_words)
     taken = (drawn.withColumn("slot", F.coalesce(F.sum("drawn").over(shards_before), F.lit(0)))
              .where("drawn > 0").join(sources.select("source_no", blocks.alias("blocks")), "source_no")
              .where("blocks > 0")
