@@ -47,6 +47,22 @@ def test_token_counts_of_texts_and_prefixes(odd, tokenizers):
         assert counter.longest_within(text, 3) == max(k for k, n in enumerate(want) if n <= 3)
 
 
+def test_stored_prefix_counts_answer_lengths_and_budgets(odd, tokenizers):
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    stored = token_counts.count_tokens(odd.where("text IS NULL OR length(text) < 60"), path, store_prefixes=True)
+    found = stored.select("text", *[token_counts.tokens_of_prefix(k).alias(f"n{k}") for k in (0, 5, 99)],
+                          *[token_counts.cut_to_budget(k).alias(f"cut{k}") for k in (-1, 0, 3, 99)]).collect()
+    assert len(found) > 8
+    for row in found:
+        text = row.text or ""
+        want = [len(library.encode(text[:k]).ids) for k in range(len(text) + 1)]
+        assert [row.n0, row.n5, row.n99] == [0, want[min(5, len(text))], want[-1]]
+        for budget in (-1, 0, 3, 99):
+            end = max(k for k, n in enumerate(want) if n <= max(0, budget))
+            assert row[f"cut{budget}"] == (None if row.text is None else text[:end])
+
+
 def test_byte_pairs_equal_the_library_and_decode(odd, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:

@@ -18,10 +18,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from viewlog.llm.columns import add_text_columns
+from viewlog.llm.columns import add_text_columns, quoted
 from viewlog.llm.pretokens import Remembered, as_letters, pieces
 
 # Characters that Unicode versions class differently; texts with one are split by the tokenizer's own rules.
@@ -174,3 +175,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", limit
 
     schema = "n_bytes long, n_tokens long, over_limit boolean" + ", prefix_tokens array<int>" * store_prefixes
     return add_text_columns(docs, text, schema, start, keep)
+
+
+def tokens_of_prefix(length: int | Column, prefixes: str = "prefix_tokens") -> Column:
+    """Tokens of the first ``length`` characters of each text, from its stored counts; of a shorter text, all of them."""
+    counts = quoted(prefixes)
+    return F.get(counts, F.least(F.greatest(F.lit(length), F.lit(0)), F.size(counts) - 1).cast("int"))
+
+
+def cut_to_budget(budget: int | Column, text: str = "text", prefixes: str = "prefix_tokens") -> Column:
+    """The longest beginning of each text that has at most ``budget`` tokens, from its stored counts.
+
+    One more character can lower the count, so the last count within the budget decides.
+    """
+    counts, most = quoted(prefixes), F.greatest(F.lit(budget), F.lit(0))
+    from_end = F.array_position(F.reverse(F.transform(counts, lambda n: n <= most)), True)
+    return F.substring(quoted(text), F.lit(1), (F.size(counts) - from_end).cast("int"))
