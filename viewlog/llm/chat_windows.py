@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlog.llm.columns import quoted
+from viewlog.llm.columns import quoted, record_batches
 from viewlog.llm.token_counts import PrefixCounts
 
 # <s> opens a window, </s> ends what is not a user or system turn; the others enclose a text or a role.
@@ -147,7 +147,7 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hi
                 yield {"conv_id": at[0], "segment": at[1], "window": part[0], "text": text, "n_tokens": n,
                        "n_repeated": repeated_turns, "loss": loss}
 
-    return ordered.mapInArrow(lambda batches: _batches(run(batches), _ARROW), WINDOW_SCHEMA)
+    return ordered.mapInArrow(lambda batches: record_batches(run(batches), _ARROW), WINDOW_SCHEMA)
 
 
 _ARROW = pa.schema([("conv_id", pa.int64()), ("segment", pa.int64()), ("window", pa.int32()), ("text", pa.string()),
@@ -155,17 +155,6 @@ _ARROW = pa.schema([("conv_id", pa.int64()), ("segment", pa.int64()), ("window",
                     ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
 
-def _batches(rows: Iterable[dict], schema: pa.Schema, size: int = 500) -> Iterator[pa.RecordBatch]:
-    held = []
-    for row in rows:
-        held.append(row)
-        if len(held) == size:
-            yield pa.RecordBatch.from_pylist(held, schema)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_pylist(held, schema)
-
-
 def _segments(batches, most_turns: int):
     """Runs of ordered rows of one segment, at most ``most_turns`` turns at a time, with the repeated system text."""
     at, part, turns, system = None, [0], [], None
@@ -213,7 +202,7 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                         ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
     return ordered.mapInArrow(
-        lambda batches: _batches(run(batches), schema),
+        lambda batches: record_batches(run(batches), schema),
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,6 +50,18 @@ def add_text_columns(df: DataFrame, text: str, schema: str, start: Callable[[],
     return rows.mapInArrow(run, out)
 
 
+def record_batches(rows: Iterable[dict], schema: pa.Schema, size: int = 500) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches of ``size`` rows."""
+    held = []
+    for row in rows:
+        held.append(row)
+        if len(held) == size:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def held_out(key) -> F.Column:
     """True for the quarter of the rows, by checksum of ``key`` as text, that no model learns from."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlog import settings
-from viewlog.llm import (byte_pairs, chat_windows, language, mixing, nearest, quality_model, quality_rules,
-                         shingle_join, token_counts, web_archive)
+from viewlog.llm import (byte_pairs, chat_repair, chat_windows, language, mixing, nearest, quality_model,
+                         quality_rules, sentence_pieces, shingle_join, source_terms, token_counts, web_archive)
 from viewlog.llm.columns import held_out
 
 
@@ -89,3 +89,28 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs, where=~held_out(F.col("doc_id")))
     found = language.identify(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again, with digests of both."""
+    return sentence_pieces.round_trip_digests(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"),
+                                              keep=["doc_id"])
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of the conversations in ``turns`` and their cheapest repair.
+
+    There is a row for each ``conv_id`` of ``conversations``; one without turns
+    has no faults and nothing to repair.
+    """
+    found = (conversations.select("conv_id").distinct().join(chat_repair.turn_gaps(turns), "conv_id", "left")
+             .join(chat_repair.summarize(chat_repair.repair(turns)), "conv_id", "left"))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                        F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's wording differs from the other sources of its language, and which terms it prefers."""
+    return source_terms.compare_sources(table(spark, folder, "documents"))
