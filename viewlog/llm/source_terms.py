@@ -1,11 +1,11 @@
 """How the wording of each source differs from the other sources of its language.
 
 Terms travel as fixed-width digests. Tasks count the terms of their documents
-and write each with its digest; what is shuffled and added up are digests and
-numbers. The text of a term is read back only for terms that are frequent
-enough to count: where the smallest and the largest text of a digest differ,
-two terms share it, and the digest is split by text. Only the terms of the result get
-their text joined to them.
+and write them down; what is shuffled and added up are digests and numbers. The
+text of a term is read back only for terms that are frequent enough to count:
+where the smallest and the largest text of a digest differ, two terms share it,
+and the digest is split by text. Only the terms of the result get their text
+joined to them.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from viewlog.llm.columns import quoted
 _terms = re.compile(rb"[a-z\x80-\xff]+").findall
 _between = re.compile(rb"[^a-z\x80-\xff]").search
 _PART_BYTES = 1 << 20
-_HELD_TERMS = 100_000
+_HELD_TERMS = 400_000
 
 # Entries of the table of terms and sources that one task compares at once.
 _CELLS = 1 << 22
@@ -81,18 +81,19 @@ def _frequent_terms(docs: DataFrame, least_docs: int, digest) -> tuple[DataFrame
     """
     spark = docs.sparkSession
     path = f"{settings.shared_dir(spark)}/terms-{uuid.uuid4().hex}"
-    docs.mapInArrow(_count, "lang string, source string, term string, count long, docs long").withColumn(
-        "digest", digest("term")).write.parquet(path)
-    written = spark.read.parquet(path)
+    docs.mapInArrow(_count, "lang string, source string, term string, count long, docs long").write.option(
+        "compression", "zstd").parquet(f"{path}/counted")
+    counted = spark.read.parquet(f"{path}/counted").withColumn("digest", digest("term"))
+    # Written, this table has a known size, by which Spark chooses how to join it.
+    (counted.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
+     .select("lang", "digest").write.parquet(f"{path}/frequent"))
+    frequent = counted.join(spark.read.parquet(f"{path}/frequent"), ["lang", "digest"])
+    texts = frequent.groupBy("digest").agg(F.min("term").alias("first"), F.max("term").alias("last")).checkpoint()
     totals = F.sum("count").alias("count"), F.sum("docs").alias("docs")
-    counted = written.groupBy("lang", "source", "digest").agg(*totals)
-    frequent = (counted.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-                .select("digest").distinct())
-    texts = (written.join(frequent, "digest", "left_semi").groupBy("digest")
-             .agg(F.min("term").alias("first"), F.max("term").alias("last"))).checkpoint()
     shared = texts.where("first <> last").select("digest")
-    terms = (counted.join(texts.where("first = last"), "digest", "left_semi").withColumn("spelling", F.lit(None).cast("string"))
-             .unionByName(written.join(shared, "digest", "left_semi").withColumnRenamed("term", "spelling")
+    terms = (frequent.groupBy("lang", "source", "digest").agg(*totals).join(shared, "digest", "left_anti")
+             .withColumn("spelling", F.lit(None).cast("string"))
+             .unionByName(frequent.join(shared, "digest", "left_semi").withColumnRenamed("term", "spelling")
                           .groupBy("lang", "source", "digest", "spelling").agg(*totals)))
     everywhere = Window.partitionBy("lang", "digest", "spelling")
     terms = terms.withColumns({"lang_docs": F.sum("docs").over(everywhere), "lang_count": F.sum("count").over(everywhere)})
