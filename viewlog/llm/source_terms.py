@@ -84,21 +84,18 @@ def _frequent_terms(docs: DataFrame, least_docs: int, digest) -> tuple[DataFrame
     docs.mapInArrow(_count, "lang string, source string, term string, count long, docs long").write.option(
         "compression", "zstd").parquet(f"{path}/counted")
     counted = spark.read.parquet(f"{path}/counted").withColumn("digest", digest("term"))
-    # Written, this table has a known size, by which Spark chooses how to join it.
+    # Written, both tables have a known size, by which Spark chooses how to join them.
     (counted.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
      .select("lang", "digest").write.parquet(f"{path}/frequent"))
-    frequent = counted.join(spark.read.parquet(f"{path}/frequent"), ["lang", "digest"])
-    texts = frequent.groupBy("digest").agg(F.min("term").alias("first"), F.max("term").alias("last")).checkpoint()
-    totals = F.sum("count").alias("count"), F.sum("docs").alias("docs")
-    shared = texts.where("first <> last").select("digest")
-    terms = (frequent.groupBy("lang", "source", "digest").agg(*totals).join(shared, "digest", "left_anti")
-             .withColumn("spelling", F.lit(None).cast("string"))
-             .unionByName(frequent.join(shared, "digest", "left_semi").withColumnRenamed("term", "spelling")
-                          .groupBy("lang", "source", "digest", "spelling").agg(*totals)))
+    (counted.join(spark.read.parquet(f"{path}/frequent"), ["lang", "digest"]).select("lang", "digest", "term").distinct()
+     .groupBy("lang", "digest").agg(F.min("term").alias("first"), F.max("term").alias("last"))
+     .write.parquet(f"{path}/texts"))
+    texts = spark.read.parquet(f"{path}/texts")
+    terms = (counted.join(texts, ["lang", "digest"]).withColumn("spelling", F.when(F.expr("first <> last"), F.col("term")))
+             .groupBy("lang", "source", "digest", "spelling").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
     everywhere = Window.partitionBy("lang", "digest", "spelling")
     terms = terms.withColumns({"lang_docs": F.sum("docs").over(everywhere), "lang_count": F.sum("count").over(everywhere)})
-    terms = terms.where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs").checkpoint()
-    return terms, texts
+    return terms.where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs").checkpoint(), texts
 
 
 def _share(count: str, total: str) -> F.Column:
@@ -170,7 +167,7 @@ def compare_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sou
     excess = _share("count", "total") - _share("lang_count", "lang_total")
     preferred = (terms.join(groups, ["lang", "source"]).withColumn("value", excess).where("value > 0")
                  .withColumn("place", F.rank().over(of_source.orderBy(F.desc("value")))).where(F.col("place") <= top_terms)
-                 .join(texts, "digest")
+                 .join(texts, ["lang", "digest"])
                  .select("lang", "source", F.lit("term").alias("part"), F.coalesce("spelling", "first").alias("item"), "value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return (_pairs(terms, groups).unionByName(preferred).withColumn("rank", F.row_number().over(order))
