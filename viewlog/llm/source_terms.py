@@ -27,6 +27,7 @@ _terms = re.compile(rb"[a-z\x80-\xff]+").findall
 _between = re.compile(rb"[^a-z\x80-\xff]").search
 _PART_BYTES = 1 << 20
 _HELD_TERMS = 400_000
+_SENT_TERMS = 1_000_000  # of about 30 bytes each
 
 # Entries of the table of terms and sources that one task compares at once.
 _CELLS = 1 << 22
@@ -74,6 +75,11 @@ def _count(batches):
     yield from rows()
 
 
+def _known(keys: DataFrame) -> DataFrame:
+    """``keys`` (``lang`` and ``digest``), to be sent to all tasks if they are few enough, else shuffled by Spark."""
+    return F.broadcast(keys) if keys.count() <= _SENT_TERMS else keys
+
+
 def _frequent_terms(docs: DataFrame, least_docs: int, digest) -> tuple[DataFrame, DataFrame]:
     """Terms in at least ``least_docs`` documents of a language, counted by source, and the texts of their digests.
 
@@ -82,20 +88,27 @@ def _frequent_terms(docs: DataFrame, least_docs: int, digest) -> tuple[DataFrame
     spark = docs.sparkSession
     path = f"{settings.shared_dir(spark)}/terms-{uuid.uuid4().hex}"
     docs.mapInArrow(_count, "lang string, source string, term string, count long, docs long").write.option(
-        "compression", "zstd").parquet(f"{path}/counted")
-    counted = spark.read.parquet(f"{path}/counted").withColumn("digest", digest("term"))
-    # Written, both tables have a known size, by which Spark chooses how to join them.
-    (counted.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-     .select("lang", "digest").write.parquet(f"{path}/frequent"))
-    (counted.join(spark.read.parquet(f"{path}/frequent"), ["lang", "digest"]).select("lang", "digest", "term").distinct()
-     .groupBy("lang", "digest").agg(F.min("term").alias("first"), F.max("term").alias("last"))
-     .write.parquet(f"{path}/texts"))
-    texts = spark.read.parquet(f"{path}/texts")
-    terms = (counted.join(texts, ["lang", "digest"]).withColumn("spelling", F.when(F.expr("first <> last"), F.col("term")))
-             .groupBy("lang", "source", "digest", "spelling").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
-    everywhere = Window.partitionBy("lang", "digest", "spelling")
-    terms = terms.withColumns({"lang_docs": F.sum("docs").over(everywhere), "lang_count": F.sum("count").over(everywhere)})
-    return terms.where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs").checkpoint(), texts
+        "compression", "zstd").parquet(path)
+    counted = spark.read.parquet(path).withColumn("digest", digest("term"))
+
+    def frequent(rows: DataFrame, spelling) -> DataFrame:
+        # Dealt by digest, all sources of a term are at hand, so one shuffle serves both sums.
+        everywhere = Window.partitionBy("lang", "digest", "spelling")
+        return (rows.select("lang", "source", "digest", spelling.cast("string").alias("spelling"), "count", "docs")
+                .repartition("lang", "digest").groupBy("lang", "source", "digest", "spelling")
+                .agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+                .withColumns({"lang_docs": F.sum("docs").over(everywhere), "lang_count": F.sum("count").over(everywhere)})
+                .where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs"))
+
+    key = ["lang", "digest"]
+    terms = frequent(counted, F.lit(None)).checkpoint()
+    texts = (counted.join(_known(terms.select(key).distinct()), key).select(*key, "term").distinct()
+             .groupBy(key).agg(F.min("term").alias("first"), F.max("term").alias("last"))).checkpoint()
+    shared = texts.where("first <> last").select(key)
+    if not shared.isEmpty():
+        split = frequent(counted.join(_known(shared), key, "left_semi"), F.col("term"))
+        terms = terms.join(shared, key, "left_anti").unionByName(split).checkpoint()
+    return terms, texts
 
 
 def _share(count: str, total: str) -> F.Column:
