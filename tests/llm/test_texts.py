@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -68,11 +69,13 @@ def test_byte_pairs_equal_the_library_and_decode(odd, tokenizers):
     with open(path, "rb") as file:
         ranks = read_ranks(file.read())
     library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    for row in byte_pairs.decode(byte_pairs.encode(odd, path), path).collect():
-        assert row.ids == library.encode_ordinary(row.text or "")
-        assert bytes(row.decoded) == (row.text or "").encode()
-    codec = byte_pairs.Codec(ranks)
-    assert codec.offsets(np.array(library.encode_ordinary("a 日")), "a 日")[0] == (0, 1)
+    for row in byte_pairs.decode(byte_pairs.encode(odd, path, offsets=True, check=True), path).collect():
+        text = row.text or ""
+        assert row.ids == library.encode_ordinary(text) and row.decodes
+        assert bytes(row.decoded) == text.encode()
+        ends = list(accumulate(len(library.decode_single_token_bytes(k)) for k in row.ids))
+        at = [k for k, c in enumerate(text) for _ in c.encode()]  # the character of each byte
+        assert [tuple(x) for x in row.offsets] == [(at[a], at[b - 1] + 1) for a, b in zip([0, *ends], ends)]
 
 
 def test_quality_rules_count_like_plain_loops(odd):
@@ -226,3 +229,8 @@ def test_chat_windows_read_back(spark, tokenizers):
         assert found[conv].n_turns == len(own) and found[conv].loss_chars == len(learned)
         assert found[conv].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
         assert found[conv].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+
+
+def test_near_duplicates_refuse_a_low_similarity(odd):
+    with pytest.raises(ValueError):
+        shingle_join.find_similar(odd, percent=50)

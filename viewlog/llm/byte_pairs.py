@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ class Codec:
             ids = [whole] if whole is not None else [t.id for t in model.tokenize(as_letters(data))]
             return array("i", ids).tobytes()
 
-        self._encoded = Remembered(encode)
+        self._encoded = Remembered(encode, limit=100_000, longest=100)
         tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -90,30 +91,53 @@ class Codec:
         data, starts = data.tobytes(), starts[bounds]
         return [data[a:b] for a, b in zip(starts, starts[1:])]
 
-    def offsets(self, ids: np.ndarray, text: str) -> list[tuple[int, int]]:
-        """First and last character (exclusive) that each token touches; a split character counts for all its tokens."""
+    def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last character (exclusive) of its text that each token touches.
+
+        A split character counts for all its tokens.
+        """
         data, starts = self.tokens.join(ids)
-        begins = np.cumsum((data & 0xC0) != 0x80)  # characters begun up to and with each byte
-        return [(int(begins[a]) - 1, int(begins[b - 1])) for a, b in zip(starts, starts[1:])]
+        begun = np.zeros(len(data) + 1, np.int64)  # characters begun before each byte
+        np.cumsum((data & 0xC0) != 0x80, out=begun[1:])
+        before = np.repeat(begun[starts[bounds[:-1]]], np.diff(bounds))
+        return begun[starts[:-1] + 1] - 1 - before, begun[starts[1:]] - before
+
 
+@lru_cache(maxsize=1)
+def codec(content: bytes) -> Codec:
+    """The codec of a rank file, built once in each process."""
+    return Codec(read_ranks(content))
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", keep=None) -> DataFrame:
+
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", keep=None, offsets: bool = False,
+           check: bool = False) -> DataFrame:
     """``docs`` with the token ids of each whole text in ``ids``; null and empty texts have none.
 
-    Strings that look like special tokens are ordinary text. A column named
-    ``ids`` is replaced.
+    Strings that look like special tokens are ordinary text. With ``offsets``,
+    a column of that name has the first and last character (exclusive) that
+    each token touches. With ``check``, the ids are decoded again at once, and
+    ``decodes`` tells whether they give the text. Columns of these names are
+    replaced.
     """
     content = docs.sparkSession.sparkContext.broadcast(read_file(ranks_path))
+    schema = ["ids array<int>", *["offsets array<struct<start:int,end:int>>"] * offsets, *["decodes boolean"] * check]
 
     def start():
-        codec = Codec(read_ranks(content.value))
-
         def compute(column):
-            ids, bounds = codec.encode(column)
-            return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))]
+            own = codec(content.value)
+            ids, bounds = own.encode(column)
+            lists = pa.array(bounds.astype(np.int32))
+            new = [pa.ListArray.from_arrays(lists, pa.array(ids))]
+            if offsets:
+                places = [pa.array(x.astype(np.int32)) for x in own.offsets(ids, bounds)]
+                new.append(pa.ListArray.from_arrays(lists, pa.StructArray.from_arrays(places, ["start", "end"])))
+            if check:
+                texts = column.cast(pa.binary()).fill_null(b"").to_pylist()
+                new.append(pa.array([a == b for a, b in zip(texts, own.decode(ids, bounds))], pa.bool_()))
+            return new
         return compute
 
-    return add_text_columns(docs, text, "ids array<int>", start, keep)
+    return add_text_columns(docs, text, ", ".join(schema), start, keep)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -152,19 +176,19 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, text: str = "text", kee
     content = docs.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def start():
-        codec = Codec(read_ranks(content.value))
-        numbers = Strings([b"%d," % k for k in range(len(codec.tokens.lengths))])
+        own = codec(content.value)
+        numbers = Strings([b"%d," % k for k in range(len(own.tokens.lengths))])
 
         def digests(parts):
             return pa.array([hashlib.sha256(part).hexdigest() for part in parts], pa.string())
 
         def compute(column):
-            ids, bounds = codec.encode(column)
+            ids, bounds = own.encode(column)
             written, starts = numbers.join(ids)
             written, starts = written.tobytes(), starts[bounds]
             return [pa.array(np.diff(bounds)),
                     digests(written[a:max(a, b - 1)] for a, b in zip(starts, starts[1:])),
-                    digests(codec.decode(ids, bounds))]
+                    digests(own.decode(ids, bounds))]
         return compute
 
     return add_text_columns(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", start, keep)

@@ -36,16 +36,21 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Remembered(dict):
-    """Results of ``compute`` by key, emptied when it holds ``limit`` entries."""
+    """Results of ``compute`` by key, emptied when it holds ``limit`` entries.
 
-    def __init__(self, compute, limit: int = 300_000):
+    Those of keys longer than ``longest`` are not kept.
+    """
+
+    def __init__(self, compute, limit: int = 300_000, longest: int | None = None):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.longest = compute, limit, longest
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if self.longest is None or len(key) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 

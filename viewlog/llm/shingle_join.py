@@ -254,7 +254,11 @@ def find_similar(docs: DataFrame, text: str = "text", key: str = "doc_id", perce
     an id count as linked. No text or group is cut: a neighbourhood of more
     than ``tree_size`` documents is spread over several trees that share a few
     documents, and what these leave apart is then compared with all the others.
+    The keys by which documents meet suit a ``percent`` of 80 or more; others
+    are refused.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be from 80 to 100")
     settings.ensure_checkpoint_dir(docs.sparkSession)
 
     rows = docs.select(quoted(key).cast("long").alias("doc_id"), quoted(text).alias("text"))

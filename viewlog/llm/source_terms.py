@@ -29,8 +29,8 @@ _PART_BYTES = 1 << 20
 _HELD_TERMS = 400_000
 _SENT_TERMS = 1_000_000  # of about 30 bytes each
 
-# Entries of the table of terms and sources that one task compares at once.
-_CELLS = 1 << 22
+# Entries of the table of terms and sources that are compared at once; more if there are many sources.
+_CELLS = 1 << 16
 
 
 def term_parts(text: str):
@@ -134,7 +134,8 @@ def _distances(table: pa.Table) -> pa.Table:
 
 def _pairs(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """The distance between each two sources of a language over all its terms."""
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / _CELLS)).cast("int")
+    cells = F.greatest(F.lit(_CELLS), 4 * F.col("sources") * F.col("sources"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") * F.col("sources") / cells)).cast("int")
     lacking = (groups.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
                .select("lang", "block", "source_no", F.lit(0).alias("term"), _share("0", "total").alias("share")))
     number = F.dense_rank().over(Window.partitionBy("lang", "block").orderBy("digest", "spelling"))
