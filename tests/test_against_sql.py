@@ -21,7 +21,9 @@ CASES = ["clean_titles", "clean_episodes", "clean_ratings", "clean_crew", "clean
          "logged_series_episodes", "season_lengths", "episode_watch_dates", "season_release_years",
          "episode_runtimes", "crew_credits_flat", "dangling_credits", "duplicate_catalog_rows",
          "unmatched_log_ids", "type_mismatches", "duplicate_log_rows", "series_progress", "unfinished_seasons",
-         "watch_streaks", "top_people_by_role", "people_first_seen", "costar_pairs", "log_quarantine", "catalog_parse_report", "person_timeline"]
+         "watch_streaks", "top_people_by_role", "people_first_seen", "costar_pairs", "log_quarantine", "catalog_parse_report", "person_timeline",
+         "title_id_lookup", "log_id_repair", "estimate_errors", "missing_estimates", "series_backlog",
+         "filmography_coverage", "familiar_faces"]
 
 
 def duck(folder):

@@ -5,7 +5,10 @@ import gzip
 import os
 import tempfile
 
+import pytest
+
 from viewlog.operators import catalog
+from viewlog.plans import jobs
 from viewlog.sources import publish, read_table
 
 
@@ -80,3 +83,36 @@ def test_comma_separated_catalog_table(spark):
     d = tempfile.mkdtemp(prefix="viewlog-src-")
     _write(os.path.join(d, "crew.csv"), 'tconst,directors,writers\ntt1,"nm1,nm2",nm3\n')
     assert [tuple(r) for r in read_table(spark, d, "crew").collect()] == [("tt1", "nm1,nm2", "nm3")]
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_logs_kept_as_text_report_unreadable_cells(spark, zone):
+    d = tempfile.mkdtemp(prefix="viewlog-src-")
+    # Made-up log rows: quotes, commas and line breaks inside cells, blank and unreadable ones.
+    _write(os.path.join(d, "film_log.csv"),
+           'Date,Name,Rating,Cinema,First Watch,IMDb,With\n'
+           '2020-01-02,"say ""hi"", ok",4,Yes,,tt1,"Sam,\r\nKim"\n'
+           '"2020-01-02?"," NA ",4d,,,tt77,""\n'
+           ',NA,.5,"",No,,\n')
+    os.mkdir(os.path.join(d, "series_log.csv"))
+    head = "Show,Season,Start Date,End Date,IMDb,Latest Episode\n"
+    _write(os.path.join(d, "series_log.csv", "a.csv"), head + '"one\ntwo",1.0,2021-05-06,,tt5,3?\n' + "x,2,1999-12-31,soon,,\n" * 3)
+    _write(os.path.join(d, "series_log.csv", "b.csv"), head + "last,two,2021-05-06,2021-05-07,tt5,\n")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = jobs.text_log_import(spark, d).collect()
+        order = read_table(spark, d, "series_log").orderBy("log_seq").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    day = datetime.date
+    films = [tuple(r)[2:10] + (r.bad_cells,) for r in rows if r.log == "film"]
+    assert films == [
+        (day(2020, 1, 2), None, 'say "hi", ok', "tt1", "Sam,\r\nKim", 4.0, "Yes", None, []),
+        (None, None, " NA ", "tt77", None, None, None, None, ["Date", "Rating"]),
+        (None, None, "NA", None, None, 0.5, None, "No", [])]
+    series = {(r.name, r.day, r.end_day, r.season, r.latest_episode, *r.bad_cells) for r in rows if r.log == "series"}
+    assert series == {("one\ntwo", day(2021, 5, 6), None, 1.0, None, "Latest Episode"),
+                      ("x", day(1999, 12, 31), None, 2.0, None, "End Date"),
+                      ("last", day(2021, 5, 6), day(2021, 5, 7), None, None, "Season")}
+    assert [r.show_name for r in order] == ["one\ntwo", "x", "x", "x", "last"]
+    assert len({r.log_seq for r in order}) == 5

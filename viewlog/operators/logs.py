@@ -51,6 +51,19 @@ def clean_series_log(series_log: DataFrame, as_of) -> DataFrame:
     )
 
 
+def imported_logs(film_log: DataFrame, series_log: DataFrame) -> DataFrame:
+    """Both logs, read with their ``bad_cells``, as one table; columns that a log lacks are NULL."""
+    films = film_log.select(
+        F.lit("film").alias("log"), utc_date("watch_date").alias("day"), "name", "imdb", "watched_with", "rating", "cinema",
+        "first_watch", "bad_cells")
+    series = series_log.select(
+        F.lit("series").alias("log"), "log_seq", F.col("start_date").alias("day"), F.col("end_date").alias("end_day"),
+        F.col("show_name").alias("name"), "imdb", "watched_with", "season", "latest_episode", "bad_cells")
+    return films.unionByName(series, allowMissingColumns=True).select(
+        "log", "log_seq", "day", "end_day", "name", "imdb", "watched_with", "rating", "cinema", "first_watch", "season",
+        "latest_episode", "bad_cells")
+
+
 def number_series_viewings(series_log: DataFrame, range_rows: int = 1_000_000) -> DataFrame:
     """Dense 1-based position of each row when ordered by ``log_seq``.
 

@@ -682,3 +682,146 @@ SELECT crew_id, crew_type, CAST(year(watch_date) AS INTEGER) AS watch_year, max(
        count(*) AS viewings, count(DISTINCT item) AS titles
 FROM dated GROUP BY 1, 2, 3
 """
+
+
+def _plain_name(x: str) -> str:
+    return f"trim(regexp_replace(lower({x}), ' +', ' ', 'g'), ' ')"
+
+
+# Titles by the log that keeps them, one row an id, and the logged names with all titles that they can mean.
+_NAMED = _CLEANED + f"""
+, kinds AS (
+  SELECT DISTINCT ON (imdb_title_id) imdb_title_id AS id, imdb_name, {_plain_name('imdb_name')} AS plain,
+         CASE WHEN title_type IN ('tvSeries', 'tvMiniSeries') THEN 'series' ELSE 'film' END AS log
+  FROM t WHERE imdb_title_id IS NOT NULL AND title_type IS DISTINCT FROM 'tvEpisode'
+),
+names AS (
+  SELECT DISTINCT 'film' AS log, {_plain_name('name')} AS name FROM film_log
+  UNION
+  SELECT DISTINCT 'series', {_plain_name('show_name')} FROM series_log
+),
+votes AS (SELECT {_field('tconst')} AS id, {_strict_int(_field('numVotes'))} AS votes FROM ratings),
+matches AS (
+  SELECT n.log, n.name, k.id, k.imdb_name,
+         row_number() OVER (PARTITION BY n.log, n.name
+                            ORDER BY k.plain <> n.name, coalesce(v.votes, -1) DESC, k.id) AS place,
+         count(k.id) OVER (PARTITION BY n.log, n.name) AS candidates
+  FROM names n LEFT JOIN kinds k ON k.log = n.log AND (k.plain = n.name OR starts_with(k.plain, n.name || ' '))
+               LEFT JOIN votes v ON v.id = k.id
+  WHERE n.name <> ''
+),
+lookup AS (SELECT log, name, id AS suggestion, imdb_name AS catalog_name, candidates FROM matches WHERE place = 1)
+"""
+
+TITLE_ID_LOOKUP = _NAMED + "SELECT * FROM lookup"
+
+LOG_ID_REPAIR = _NAMED + f"""
+, entries AS (
+  SELECT 'film' AS log, NULL::BIGINT AS log_seq, CAST(timezone('UTC', watch_date) AS DATE) AS day, name, imdb FROM film_log
+  UNION ALL
+  SELECT 'series', log_seq, start_date, show_name, imdb FROM series_log
+),
+evidence AS (
+  SELECT e.log, e.name, min(e.imdb) AS id FROM entries e JOIN kinds k ON k.log = e.log AND k.id = e.imdb
+  WHERE e.name IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT e.imdb) = 1
+),
+ways AS (
+  SELECT e.*, (SELECT id FROM kinds k WHERE k.log = e.log AND k.id = e.imdb) AS own,
+         (SELECT id FROM kinds k WHERE k.log = e.log AND k.id = lower({_TRIM.format(x='e.imdb')})) AS spelled,
+         (SELECT max(k.id) FROM kinds k JOIN e AS ep ON k.id = ep.imdb_title_id
+          WHERE e.log = 'series' AND k.log = 'series' AND ep.imdb_episode_id = lower({_TRIM.format(x='e.imdb')})) AS parent,
+         v.id AS logged, l.suggestion AS found
+  FROM entries e LEFT JOIN evidence v ON v.log = e.log AND v.name = e.name
+    LEFT JOIN lookup l ON l.log = e.log AND l.name = {_plain_name('e.name')} AND l.candidates = 1
+)
+SELECT log, log_seq, day, name, imdb, coalesce(own, spelled, parent, logged, found, imdb),
+       CASE WHEN own IS NOT NULL THEN 'kept' WHEN spelled IS NOT NULL THEN 'spelling' WHEN parent IS NOT NULL THEN 'episode'
+            WHEN logged IS NOT NULL THEN 'log' WHEN found IS NOT NULL THEN 'catalog' ELSE 'none' END
+FROM ways
+"""
+
+_ONE_TITLE = "t1 AS (SELECT DISTINCT ON (imdb_title_id) * FROM t WHERE imdb_title_id IS NOT NULL)"
+
+ESTIMATE_ERRORS = _CLEANED + f"""
+, {_ONE_TITLE}
+SELECT x.imdb_title_id, x.season, count(DISTINCT x.imdb_episode_id), max(x.release_year),
+       avg(x.release_year - o.title_start_year), avg(x.runtime - o.runtime)
+FROM (SELECT * FROM wl WHERE type = 'Series' AND imdb_episode_id IS NOT NULL) x
+  LEFT JOIN t1 o ON o.imdb_title_id = x.imdb_episode_id
+GROUP BY 1, 2
+"""
+
+MISSING_ESTIMATES = _CLEANED + f"""
+, {_ONE_TITLE},
+v AS (
+  SELECT watched_season_id AS log_seq, any_value(imdb_title_id) AS id, any_value(season) AS season,
+         any_value(start_date) AS start_date, max(season_length) AS length, count(imdb_episode_id) AS episodes,
+         count(*) FILTER (imdb_episode_id IS NOT NULL AND imdb_episode_number IS NULL) AS unnumbered
+  FROM sized GROUP BY 1
+),
+causes AS (
+  SELECT v.log_seq, v.id, v.season, unnest([
+    {{'field': 'watch_date', 'causes': [CASE WHEN episodes = 0 THEN 'no_episode' END,
+      CASE WHEN start_date IS NULL THEN 'no_start_date' END, CASE WHEN length = 1 THEN 'single_episode' END,
+      CASE WHEN unnumbered > 0 THEN 'unnumbered_episode' END]}},
+    {{'field': 'release_year', 'causes': CASE WHEN title_start_year = title_end_year OR series_length = 1
+        AND title_start_year IS NOT NULL THEN [] ELSE [CASE WHEN season IS NULL THEN 'no_season' END,
+      CASE WHEN series_length IS NULL THEN 'no_series_length' END,
+      CASE WHEN o.imdb_title_id IS NOT NULL AND title_start_year IS NULL THEN 'no_start_year' END,
+      CASE WHEN o.imdb_title_id IS NULL THEN 'unknown_title' END] END}},
+    {{'field': 'runtime', 'causes': [CASE WHEN o.imdb_title_id IS NOT NULL AND runtime IS NULL THEN 'no_runtime' END,
+      CASE WHEN title_type = 'tvMiniSeries' AND v.id <> 'tt0397150' AND coalesce(length, 0) = 0 THEN 'no_season_length' END,
+      CASE WHEN o.imdb_title_id IS NULL THEN 'unknown_title' END]}}]) AS found
+  FROM v LEFT JOIN t1 o ON o.imdb_title_id = v.id LEFT JOIN lengths l ON l.imdb_title_id = v.id
+)
+SELECT log_seq, id, season, found.field, list_filter(found.causes, lambda c: c IS NOT NULL) AS causes
+FROM causes WHERE len(list_filter(found.causes, lambda c: c IS NOT NULL)) > 0
+"""
+
+SERIES_BACKLOG = _CLEANED + f"""
+, {_ONE_TITLE},
+seasons AS (
+  SELECT e.imdb_title_id AS id, e.imdb_season AS season, count(*) AS episodes,
+         count(*) FILTER (e.imdb_episode_id NOT IN (SELECT imdb_episode_id FROM kept WHERE imdb_episode_id IS NOT NULL)) AS unwatched,
+         CASE WHEN count(e.imdb_episode_number) = count(*) THEN max(e.imdb_episode_number) END AS length
+  FROM e WHERE e.imdb_title_id IN (SELECT imdb_title_id FROM s WHERE imdb_title_id IS NOT NULL) GROUP BY 1, 2
+)
+SELECT id, season, imdb_name, episodes, unwatched, CAST(unwatched * CASE
+         WHEN title_type = 'tvMiniSeries' AND id <> 'tt0397150'
+         THEN CAST(round_even(runtime / nullif(CAST(length AS DOUBLE), 0), 0) AS INTEGER) ELSE runtime END AS BIGINT)
+FROM seasons LEFT JOIN t1 ON imdb_title_id = id WHERE unwatched > 0
+"""
+
+FILMOGRAPHY_COVERAGE = _CLEANED + """
+, known AS (
+  SELECT t.imdb_title_id AS id, bool_or(t.imdb_title_id IN (SELECT imdb_title_id FROM f WHERE imdb_title_id IS NOT NULL)) AS seen,
+         max(r.imdb_rating) AS rating
+  FROM t LEFT JOIN r ON r.imdb_id = t.imdb_title_id
+  WHERE coalesce(title_type, '') NOT IN ('tvSeries', 'tvMiniSeries', 'tvEpisode') GROUP BY 1
+),
+credited AS (SELECT DISTINCT crew_type, crew_id, imdb_id FROM listed WHERE crew_id NOT IN ('', '\\N')),
+counted AS (
+  SELECT crew_type, crew_id, count(*) AS films, count(*) FILTER (seen) AS watched,
+         first(id ORDER BY rating DESC, id) FILTER (NOT seen AND rating IS NOT NULL) AS next_film
+  FROM credited JOIN known ON id = imdb_id GROUP BY 1, 2
+)
+SELECT crew_type, c.crew_id, crew_name, films, watched, watched / films, next_film
+FROM counted c LEFT JOIN p ON p.crew_id = c.crew_id WHERE watched > 0
+"""
+
+FAMILIAR_FACES = _CLEANED + f"""
+, {_ONE_TITLE},
+seen AS (
+  SELECT DISTINCT w.imdb_title_id AS title, ca.cast_id, w.watch_date AS day
+  FROM wl w JOIN ca ON ca.imdb_id = w.imdb_id WHERE w.watch_date IS NOT NULL AND ca.cast_id <> '\\N'
+),
+firsts AS (SELECT title, cast_id, min(day) AS first_day FROM seen GROUP BY 1, 2),
+known AS (
+  SELECT a.title, a.cast_id, a.first_day, first(b.title ORDER BY b.day DESC, b.title) AS known_from, max(b.day) AS known_day,
+         count(DISTINCT b.title) AS earlier_titles
+  FROM firsts a JOIN seen b ON b.cast_id = a.cast_id AND b.day < a.first_day GROUP BY 1, 2, 3
+)
+SELECT k.title, k.cast_id, t1.imdb_name, p.crew_name, first_day, known_from, o.imdb_name, known_day, earlier_titles
+FROM known k LEFT JOIN t1 ON t1.imdb_title_id = k.title LEFT JOIN t1 o ON o.imdb_title_id = known_from
+  LEFT JOIN p ON p.crew_id = k.cast_id
+"""

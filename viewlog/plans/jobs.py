@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlog import settings
-from viewlog.operators import audits, catalog, credits, logs, network, reports, watch
-from viewlog.sources import publish, read_table
+from viewlog.operators import audits, catalog, credits, estimates, logs, lookup, network, people, reports, watch
+from viewlog.sources import publish, read_checked_log, read_table
 
 
 class Inputs:
@@ -138,6 +138,12 @@ def clean_series_log(spark, base_dir, as_of=None):
     return Inputs(spark, base_dir, as_of).series
 
 
+def text_log_import(spark, base_dir):
+    """Both hand-kept logs as typed rows, each with the headers of its unreadable cells."""
+    return logs.imported_logs(read_checked_log(spark, base_dir, "film_log"),
+                              read_checked_log(spark, base_dir, "series_log"))
+
+
 def number_series_viewings(spark, base_dir):
     """A dense 1-based position for every series-log row, in log_seq order."""
     return logs.number_series_viewings(Inputs(spark, base_dir).raw("series_log"))
@@ -149,6 +155,19 @@ def title_id_audit(spark, base_dir, as_of=None):
     return logs.title_id_audit(i.films, i.series, i.titles)
 
 
+def title_id_lookup(spark, base_dir):
+    """For each logged name, the catalog id that it most likely means."""
+    i = Inputs(spark, base_dir)
+    names = lookup.logged_names(i.raw("film_log"), i.raw("series_log"))
+    return lookup.title_id_lookup(names, i.titles, lookup.vote_counts(i.raw("ratings")))
+
+
+def log_id_repair(spark, base_dir, out_dir=None):
+    """Publish both logs with repaired title ids, and report what was repaired."""
+    from viewlog.plans import pipeline
+    return pipeline.log_id_repair(spark, base_dir, out_dir)
+
+
 # Series expansion and estimates ---------------------------------------------
 
 def logged_series_episodes(spark, base_dir):
@@ -193,6 +212,24 @@ def episode_runtimes(spark, base_dir):
     return watch.episode_runtimes(i.series, i.episodes, i.titles)
 
 
+def estimate_errors(spark, base_dir, as_of=None):
+    """How far estimated years and runtimes lie from the catalog's own, per season watched."""
+    i = Inputs(spark, base_dir, as_of)
+    return estimates.estimate_errors(i.enriched_episodes(), i.titles)
+
+
+def missing_estimates(spark, base_dir, as_of=None):
+    """Why season viewings lack a watch date, release year or runtime."""
+    i = Inputs(spark, base_dir, as_of)
+    return estimates.missing_estimates(i.series, i.episodes, i.titles, i.as_of)
+
+
+def series_backlog(spark, base_dir):
+    """What is left to watch of every logged series."""
+    i = Inputs(spark, base_dir)
+    return estimates.series_backlog(i.series, i.episodes, i.titles)
+
+
 def enrich_films(spark, base_dir):
     """One row per film viewing with catalog facts and public rating."""
     return Inputs(spark, base_dir).enriched_films()
@@ -366,6 +403,18 @@ def new_faces_by_month(spark, base_dir, as_of=None):
     return reports.new_faces_by_month(people_first_seen(spark, base_dir, as_of))
 
 
+def filmography_coverage(spark, base_dir):
+    """How much of each seen person's filmography was watched, and their best film still to see."""
+    i = Inputs(spark, base_dir)
+    return people.filmography_coverage(i.films, i.titles, i.ratings, i.crew, i.cast, i.people)
+
+
+def familiar_faces(spark, base_dir, as_of=None):
+    """Actors of each watched title who were known from earlier viewings."""
+    i = Inputs(spark, base_dir, as_of)
+    return people.familiar_faces(i.watched(), i.titles, i.cast, i.people)
+
+
 def companion_counts(spark, base_dir):
     """Who the viewer watched with, and how often."""
     i = Inputs(spark, base_dir)

@@ -9,10 +9,11 @@ and the two tables agree even when the clock or inputs move between stages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlog import settings
-from viewlog.operators import audits, credits
+from viewlog.operators import audits, credits, lookup
 from viewlog.plans.jobs import Inputs
 from viewlog.sources import publish
 
@@ -54,6 +55,19 @@ def catalog_staging(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return _counts(spark, rows)
 
 
+def log_id_repair(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish copies of both logs whose ``imdb`` is repaired, under ``repaired/``, and report every row's repair."""
+    i = Inputs(spark, base_dir)
+    logs = {"film": i.raw("film_log"), "series": i.raw("series_log")}
+    found = lookup.title_id_lookup(lookup.logged_names(*logs.values()), i.titles, lookup.vote_counts(i.raw("ratings")))
+    settings.ensure_checkpoint_dir(spark)
+    repaired = {kind: lookup.repair_ids(log, kind, i.titles, i.episodes, found).checkpoint() for kind, log in logs.items()}
+    out = settings.output_dir(spark, out_dir) + "/repaired"
+    for kind, log in repaired.items():
+        publish(log.withColumn("imdb", F.col("repaired_imdb")).select(*logs[kind].columns), f"{out}/{kind}_log")
+    return lookup.repair_report(repaired["film"], repaired["series"])
+
+
 def log_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write log rows that break basic rules, with reasons, to a quarantine
     table and return that table."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,6 +59,9 @@ LOG_HEADERS = {
     "End Date": "end_date", "Latest Episode": "latest_episode",
 }
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_FILE = "_file_of_row"
+
 _SUFFIXES = (".parquet", ".tsv.gz", ".tsv", ".csv.gz", ".csv", "")
 
 
@@ -113,45 +116,86 @@ def read_catalog(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in CATALOG_COLUMNS[name]])
 
 
-def _rename_headers(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`").alias(LOG_HEADERS.get(c, c)) for c in df.columns])
+def read_log_text(spark: SparkSession, path: str) -> DataFrame:
+    """A log kept as delimited text, every cell as it was written; empty cells are NULL.
+
+    Cells may stand in double quotes, doubled inside them, and hold
+    separators and line breaks. Each file is therefore read by one task, so a
+    large log should come in several.
+    """
+    cells = (spark.read.option("header", True).option("sep", "," if ".csv" in path else "\t")
+             .option("inferSchema", False).option("quote", '"').option("escape", '"')
+             .option("multiLine", True).option("lineSep", "\n")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(path))
+    return cells.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in cells.columns],
+                        F.col("_metadata.file_path").alias(_FILE))
+
+
+def _number_rows(df: DataFrame, column: str, parquet: bool) -> DataFrame:
+    """``df`` with ``column`` rising through the files in the order of their names, and through the rows of each."""
+    place = F.col("_metadata.row_index") if parquet else F.monotonically_increasing_id()
+    file = F.col("_metadata.file_path") if parquet else F.col(_FILE)
+    rows = df.select("*", file.alias("_of"), place.alias("_at"))
+    files = (rows.groupBy("_of").agg(F.min("_at").alias("_first"))
+             .withColumn("_no", F.row_number().over(Window.orderBy("_of")) - 1))
+    number = F.shiftleft(F.col("_no").cast("long"), 40) + F.col("_at") - F.col("_first")
+    return rows.join(files, "_of").withColumn(column, number).drop("_of", "_at", "_first", "_no")
 
 
 def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One viewing log with its declared column types.
 
     Spreadsheet headers such as ``First Watch`` are mapped to column names.
-    A series log without ``log_seq`` gets one from the file order.
+    A series log without ``log_seq`` gets one that follows the order of its rows.
     """
+    return shape_log(_raw_log(spark, base_dir, name), name)
+
+
+def read_checked_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """As :func:`read_log`, with the headers of the unreadable cells of each row, sorted, in ``bad_cells``."""
+    return shape_log(_raw_log(spark, base_dir, name), name, report=True)
+
+
+def _raw_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     path = locate(spark, base_dir, name)
-    if _is_text(path):
-        df = (spark.read.option("header", True).option("sep", "," if ".csv" in path else "\t")
-              .option("inferSchema", False).csv(path))
-    else:
-        df = spark.read.parquet(path)
-    return shape_log(df, name)
+    df = read_log_text(spark, path) if _is_text(path) else spark.read.parquet(path)
+    if name == "series_log" and "log_seq" not in df.columns:
+        df = _number_rows(df, "log_seq", parquet=not _is_text(path))
+    return df.drop(_FILE)
 
 
-def shape_log(df: DataFrame, name: str) -> DataFrame:
+def _typed_cell(cell: Column, text: bool, kind: T.DataType) -> Column:
+    """The cell as ``kind``, NULL if it can't be read so. Days written as text are days in UTC."""
+    if text and kind == T.TimestampType():
+        day = F.regexp_extract(cell, r"^\s*(\d{4}-\d{1,2}-\d{1,2})\s*$", 1)
+        cell = F.when(day != "", F.concat(day, F.lit(" 00:00:00Z"))).otherwise(cell)
+    elif text and isinstance(kind, T.NumericType):
+        cell = F.when(cell.rlike(_NUMBER), cell)
+    return cell.try_cast(kind)
+
+
+def shape_log(df: DataFrame, name: str, report: bool = False) -> DataFrame:
     """Map spreadsheet headers to column names and cast to the log's types.
 
-    A cell that does not parse is NULL. Dates written as text are days in UTC,
-    whatever the session's time zone.
+    A cell that does not parse is NULL; with ``report``, ``bad_cells`` lists the
+    headers of such cells. Dates written as text are days in UTC, whatever the
+    session's time zone.
     """
-    df = _rename_headers(df)
-    schema = LOG_SCHEMAS[name]
-    if name == "series_log" and "log_seq" not in df.columns:
-        df = df.withColumn("log_seq", F.monotonically_increasing_id())
-    cols = []
-    for field in schema.fields:
-        if field.name in df.columns:
-            cell = F.col(field.name)
-            if df.schema[field.name].dataType == T.StringType() and field.dataType == T.TimestampType():
-                day = F.regexp_extract(cell, r"^\s*(\d{4}-\d{1,2}-\d{1,2})\s*$", 1)
-                cell = F.when(day != "", F.concat(day, F.lit(" 00:00:00Z"))).otherwise(cell)
-            cols.append(cell.try_cast(field.dataType).alias(field.name))
-        else:
+    headers = {LOG_HEADERS.get(c, c): c for c in df.columns}
+    cols, bad = [], []
+    for field in LOG_SCHEMAS[name].fields:
+        header = headers.get(field.name)
+        if header is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        cell = F.col(f"`{header}`")
+        typed = _typed_cell(cell, df.schema[header].dataType == T.StringType(), field.dataType)
+        cols.append(typed.alias(field.name))
+        if field.dataType != T.StringType():
+            bad.append(F.when(cell.isNotNull() & typed.isNull(), F.lit(header)))
+    if report:
+        cols.append(F.array_sort(F.array_compact(F.array(*bad))).alias("bad_cells"))
     return df.select(*cols)
 
 
