@@ -29,7 +29,9 @@ def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
     """
     columns = [c for c in after.columns if c not in keys]
     both = (before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True))))
-    digest = F.struct(F.xxhash64(*after.columns), F.xxhash64(F.lit(1), *after.columns))
+    # Hashing passes over NULLs, so the digest takes in where they are.
+    values_of = [*after.columns, *[F.col(c).isNull() for c in after.columns]]
+    digest = F.struct(F.xxhash64(*values_of), F.xxhash64(F.lit(1), *values_of))
 
     def bounds(new: bool):
         own = F.when(F.col("_new") == new, F.col("_digest"))
