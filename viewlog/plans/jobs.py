@@ -19,8 +19,11 @@ from viewlog.sources import publish, read_checked_log, read_table
 class Inputs:
     """Lazily read and cleaned inputs of one run, sharing one as-of date."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of=None, staged_dir: str | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of=None, staged_dir: str | None = None,
+                 tables: dict[str, DataFrame] | None = None):
+        """``tables`` holds raw tables by name that take the place of those in ``base_dir``."""
         self.spark = spark
+        self.tables = tables or {}
         self.base_dir = base_dir
         self.as_of = settings.resolve_as_of(spark, as_of)
         self.staged_dir = staged_dir
@@ -33,7 +36,7 @@ class Inputs:
         return build()
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.base_dir, name)
 
     @property
     def films(self) -> DataFrame:
