@@ -3,6 +3,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from viewlog import functions as V
+from viewlog.operators.logs import log_ranges, number_series_viewings
 
 
 def one(spark, expr, value, ddl):
@@ -86,7 +87,6 @@ def test_utc_date_ignores_session_zone(spark):
 
 
 def test_dense_numbering_across_many_ranges(spark):
-    from viewlog.operators.logs import number_series_viewings
 
     seqs = [5, 6, 7, 20, 21, 100, 101, 102, 103, 104, 400]
     df = spark.createDataFrame([(s,) for s in seqs], "log_seq bigint")
@@ -99,3 +99,13 @@ def test_spread_date_with_large_numbers_does_not_overflow(spark):
                                "s date, step int, days int, n int")
     out = df.select(V.spread_date(F.col("s"), F.col("step"), F.col("days"), F.col("n")).alias("d")).first()["d"]
     assert out == datetime.date(2020, 1, 1) + datetime.timedelta(days=1500)
+
+
+def test_ranges_of_the_log_hold_equal_numbers_of_rows(spark):
+    # Made-up positions: half of them a million apart, half side by side.
+    df = spark.range(5000).select(F.when(F.col("id") < 2500, F.col("id") * 1_000_000).otherwise(F.col("id") + 10**12).alias("log_seq"))
+    sizes = [r["count"] for r in log_ranges(df, 500).groupBy("range_id").count().collect()]
+    assert 8 <= len(sizes) <= 11 and max(sizes) <= 1000
+    numbered = number_series_viewings(df, range_rows=500).orderBy("log_seq").collect()
+    assert [r.watched_season_id for r in numbered] == list(range(1, 5001))
+    assert number_series_viewings(df.where("log_seq < 0")).count() == 0

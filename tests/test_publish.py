@@ -4,7 +4,7 @@ import tempfile
 
 from viewlog.plans import jobs, pipeline
 
-from .conftest import data_dir
+from .conftest import bag, data_dir
 
 
 def test_refresh_publishes_both_tables_and_reruns_cleanly(spark):
@@ -15,7 +15,15 @@ def test_refresh_publishes_both_tables_and_reruns_cleanly(spark):
     assert first == again
     assert first["watchlist"] == jobs.watchlist(spark, d).count()
     assert first["crewlist"] == jobs.crewlist(spark, d).count()
-    assert spark.read.parquet(out + "/crewlist").count() == first["crewlist"]
+    assert bag(spark.read.parquet(out + "/watchlist").collect()) == bag(jobs.Inputs(spark, d).watchlist().collect())
+    assert bag(spark.read.parquet(out + "/crewlist").collect()) == bag(jobs.crewlist(spark, d).collect())
+
+
+def test_a_result_survives_the_next_publication(spark):
+    earlier = jobs.watchlist(spark, data_dir("sf0.001"))
+    n = earlier.count()
+    jobs.watchlist(spark, data_dir("odd"))
+    assert earlier.count() == n
 
 
 def test_catalog_staging_counts_match_cleaned_tables(spark):
@@ -37,8 +45,6 @@ def test_quarantine_table_holds_failing_rows(spark):
 
 
 def test_staged_catalog_gives_the_same_watchlist(spark):
-    from .conftest import bag
-
     d = data_dir("odd")
     out = tempfile.mkdtemp(prefix="viewlog-stage-")
     pipeline.catalog_staging(spark, d, out)

@@ -22,7 +22,7 @@ PLAIN_NULL_TOKENS = ("", "NA")
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_EDGE_SPACE = r"^\s+|\s+$"
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def col_of(c: str | Column) -> Column:
@@ -37,12 +37,12 @@ def null_if_token(c: str | Column, tokens=TITLE_NULL_TOKENS) -> Column:
 
 def trim_space(c: str | Column) -> Column:
     """The field without surrounding white space."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(_WHITE_SPACE))
 
 
 def trimmed_field(c: str | Column, tokens=PLAIN_NULL_TOKENS) -> Column:
     """Trim surrounding white space, then read ``tokens`` as NULL."""
-    t = F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    t = trim_space(c)
     return F.when(~t.isin(*tokens), t)
 
 

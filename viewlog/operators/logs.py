@@ -7,10 +7,12 @@ the viewing id. Nothing is deduplicated: equal rows are separate viewings.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.functions import as_date_literal, utc_date, whole_number, yes_flag
+from viewlog.operators.watch import cut_to_keys
 
 
 def clean_film_log(film_log: DataFrame) -> DataFrame:
@@ -68,17 +70,11 @@ def number_series_viewings(series_log: DataFrame, range_rows: int = 1_000_000) -
     """Dense 1-based position of each row when ordered by ``log_seq``.
 
     A single global ``row_number`` would pull every row into one task. Rows
-    are instead numbered within ranges of ``range_rows`` consecutive
-    ``log_seq`` values; as ``log_seq`` is unique, no range holds more rows
-    than that, however large the log. Each range then adds the row count of
-    all ranges before it. Only the two bounds of ``log_seq`` and one count per
-    non-empty range are ever gathered together.
+    are instead numbered within ranges of about ``range_rows`` rows each, however
+    the values of ``log_seq`` are spread. Each range then adds the row count of
+    all ranges before it. Only one count per range is ever gathered.
     """
-    lo = series_log.agg(F.min("log_seq")).first()[0]
-    if lo is None:
-        return series_log.select("log_seq", F.lit(None).cast("bigint").alias("watched_season_id"))
-    ranged = series_log.select(
-        "log_seq", F.floor((F.col("log_seq") - F.lit(lo)) / F.lit(range_rows)).cast("bigint").alias("range_id"))
+    ranged = log_ranges(series_log, range_rows)
     local = ranged.withColumn(
         "local_no", F.row_number().over(Window.partitionBy("range_id").orderBy("log_seq")))
     counts = ranged.groupBy("range_id").agg(F.count(F.lit(1)).alias("n"))
@@ -92,6 +88,20 @@ def number_series_viewings(series_log: DataFrame, range_rows: int = 1_000_000) -
                     .alias("watched_season_id")))
 
 
+def log_ranges(series_log: DataFrame, range_rows: int) -> DataFrame:
+    """``log_seq`` with ``range_id``, which rises with it and changes about every ``range_rows`` rows."""
+    parts = -(-series_log.count() // range_rows)
+    # Estimated quantiles suffice as bounds: they decide how even the ranges are, not which row comes first.
+    bounds = series_log.approxQuantile("log_seq", [k / parts for k in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
+    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    place = F.lit(0.0)
+    rows = series_log.select("log_seq", F.col("log_seq").cast("double").alias("_at"))
+    if len(splits) > 2:
+        rows = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(rows)
+        place = F.col("_range")
+    return rows.select("log_seq", place.cast("bigint").alias("range_id"))
+
+
 def title_id_audit(films: DataFrame, series: DataFrame, titles: DataFrame) -> DataFrame:
     """Each logged name beside the catalog name of its id, with a status.
 
@@ -105,7 +115,7 @@ def title_id_audit(films: DataFrame, series: DataFrame, titles: DataFrame) -> Da
               .unionByName(series.select(F.lit("series").alias("log"),
                                          F.col("watched_season_id").alias("log_seq"),
                                          "name", F.col("imdb_title_id").alias("imdb"))))
-    catalog = (titles.join(logged.select(F.col("imdb").alias("imdb_title_id")).distinct(), "imdb_title_id", "left_semi")
+    catalog = (cut_to_keys(titles, "imdb_title_id", logged, "imdb")
                .select(F.col("imdb_title_id").alias("imdb"), F.col("imdb_name").alias("catalog_name"),
                        F.lit(True).alias("_found")))
     joined = logged.join(catalog, "imdb", "left")

@@ -40,10 +40,25 @@ WATCHLIST_COLUMNS = [
 ]
 
 
+def dealt_anew(df: DataFrame, key: str) -> DataFrame:
+    """``df`` as it is, but so that a join on its text column ``key`` shuffles it once more.
+
+    Spark splits a frequent key of one join input only if both inputs come
+    straight from a shuffle. A side that was grouped or joined on the same key
+    would keep its partitions and so rule that out; with the key written as an
+    expression, Spark deals it out again. Small sides are still broadcast.
+    """
+    return df.withColumn(key, F.concat(F.col(key), F.lit("")))
+
+
 def cut_to_keys(dim: DataFrame, dim_key: str, rows: DataFrame, row_key: str) -> DataFrame:
-    """Rows of ``dim`` whose ``dim_key`` occurs as ``row_key`` in ``rows``."""
-    return (dim.join(rows.select(F.col(row_key).alias(dim_key)).distinct(), dim_key, "left_semi")
-            .select(*dim.columns))
+    """Rows of ``dim`` whose ``dim_key`` occurs as ``row_key`` in ``rows``.
+
+    Neither a key frequent in ``dim`` nor, in a later join, one frequent in
+    ``rows`` has to stay in one task.
+    """
+    keys = dealt_anew(rows.select(F.col(row_key).alias(dim_key)).distinct(), dim_key)
+    return dealt_anew(dim.join(keys, dim_key, "left_semi").select(*dim.columns), dim_key)
 
 
 def hot_keys(big: DataFrame, key, rows_per_task: int) -> DataFrame:

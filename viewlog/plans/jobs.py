@@ -80,6 +80,13 @@ class Inputs:
         null_url = opts.pop("null_url", "NA")
         return watch.watchlist(self.enriched_films(), self.enriched_episodes(**opts), null_url)
 
+    def watched_ids(self) -> DataFrame:
+        """The distinct ``imdb_id`` values of the watchlist, found without its other columns."""
+        shown = watch.expand_seasons(self.series, self.episodes)
+        return (self.films.select(F.col("imdb_title_id").alias("imdb_id"))
+                .union(shown.select(F.coalesce("imdb_episode_id", "imdb_title_id")))
+                .where(F.col("imdb_id").isNotNull()).distinct())
+
     def watched(self) -> DataFrame:
         """The watchlist written once to the shared checkpoint folder.
 
@@ -252,9 +259,11 @@ def watchlist(spark, base_dir, as_of=None):
 
 
 def _published(spark, df, name):
-    path = f"{settings.output_dir(spark)}/{name}"
-    publish(df, path)
-    return spark.read.parquet(path)
+    """Publish ``df`` and return its rows, which stay readable when the table is replaced."""
+    settings.ensure_checkpoint_dir(spark)
+    rows = df.checkpoint()
+    publish(rows, f"{settings.output_dir(spark)}/{name}")
+    return rows
 
 
 # Credits ---------------------------------------------------------------------
@@ -541,14 +550,14 @@ DISTANCE_SOURCE = "nm0000011"
 
 
 def _watched_cast(i: Inputs) -> DataFrame:
-    m = network.memberships(i.cast, i.watched().where(F.col("imdb_id").isNotNull()))
+    m = network.memberships(i.cast, i.watched_ids())
     return m.where(F.col("crew_id") != network.UNKNOWN_ID)
 
 
 def costar_pairs(spark, base_dir, as_of=None):
     """Pairs of actors who appear together in two or more watched titles."""
     i = Inputs(spark, base_dir, as_of)
-    return network.costar_pairs(network.memberships(i.cast, i.watched()), i.people)
+    return network.costar_pairs(network.memberships(i.cast, i.watched_ids()), i.people)
 
 
 def costar_components(spark, base_dir, as_of=None):
