@@ -231,6 +231,25 @@ def test_chat_windows_read_back(spark, tokenizers):
         assert found[conv].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
 
 
+def test_every_window_of_a_long_conversation_has_history(spark, tokenizers):
+    # Made-up turns: one conversation over three segments, and one whose turns all have the same number.
+    rows = [(conv, k * (2 - conv), ("user", "assistant")[k % 2] if k else "system", f"turn {k:03} {conv}")
+            for conv in (1, 2) for k in range(600)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_windows.format_windows(turns, os.path.join(tokenizers, "byte_bpe_50k.json"), budget=300, history=80).collect()
+    for conv in (1, 2):
+        own = sorted((w for w in windows if w.conv_id == conv), key=lambda w: (w.segment, w.window))
+        assert own[0].n_repeated == 0 and all(w.n_repeated > (2 if conv == 1 else 0) for w in own[1:])
+        seen = []
+        for w in own:
+            said = chat_windows.read_turns(w.text)
+            if conv == 1 and seen:
+                repeated = said[1:w.n_repeated]
+                assert said[0] == seen[0] and repeated == seen[-len(repeated):]
+            seen += said[w.n_repeated:]
+        assert sorted(seen) == sorted((role, text) for c, _, role, text in rows if c == conv)
+
+
 def test_near_duplicates_refuse_a_low_similarity(odd):
     with pytest.raises(ValueError):
         shingle_join.find_similar(odd, percent=50)

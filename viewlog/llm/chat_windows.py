@@ -18,7 +18,7 @@ from itertools import accumulate
 
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog.llm.columns import quoted, record_batches
@@ -66,15 +66,14 @@ def read_turns(window: str) -> list[tuple[str, str]]:
     return turns
 
 
-def choose_spans(tokens: list[int], budget: int, history: int) -> Iterator[tuple[int, int, int]]:
-    """First repeated, first new and last turn (exclusive) of each window.
+def choose_spans(tokens: list[int], budget: int, history: int, start: int = 0) -> Iterator[tuple[int, int, int]]:
+    """First repeated, first new and last turn (exclusive) of each window; turns before ``start`` are only repeated.
 
     A window holds ``budget`` tokens at most, of which up to ``history`` are
     repeated. A turn that doesn't fit beside its history goes without it; one
     over the budget by itself gets a window of its own.
     """
     sums = [0, *accumulate(tokens)]
-    start = 0
     while start < len(tokens):
         repeated = bisect_left(sums, sums[start] - history)
         end = bisect_right(sums, sums[repeated] + budget) - 1
@@ -85,19 +84,19 @@ def choose_spans(tokens: list[int], budget: int, history: int) -> Iterator[tuple
         start = end
 
 
-def render_windows(turns: list[tuple[str, str]], system: str | None, count, budget: int,
-                   history: int) -> Iterator[tuple[str, int, int, list[dict]]]:
+def render_windows(turns: list[tuple[str, str]], system: str | None, count, budget: int, history: int,
+                   start: int = 0) -> Iterator[tuple[str, int, int, list[dict]]]:
     """Text, tokens, number of repeated turns and loss spans of each window of ``turns``.
 
     ``system`` is a system turn from before ``turns``; without it, the first
-    one among them is kept.
+    one among them is kept. Turns before ``start`` were in earlier windows.
     """
     parts = [render_turn(*turn) for turn in turns]
     tokens = [count("".join(part)) for part in parts]
     first = next((k for k, (role, _) in enumerate(turns) if role == "system"), None) if system is None else -1
     kept = parts[first] if first is not None and first >= 0 else render_turn("system", system or "")
     reserve = count("".join(kept)) if first is not None else 0
-    for repeated, start, end in choose_spans(tokens, max(1, budget - reserve), history):
+    for repeated, start, end in choose_spans(tokens, max(1, budget - reserve), history, start):
         head = first is not None and first < repeated
         shown = [*([kept] if head else []), *parts[repeated:end]]
         new = len(shown) - (end - start)
@@ -118,9 +117,10 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hi
     repeated rows are separate turns. A null text is empty, a null role is the
     empty role. Tokens are those of the tokenizer file at ``tokenizer_path``.
     Long conversations are cut into segments of ``segment_turns`` turn numbers
-    that are formatted apart, so no task needs a whole one; a segment begins
-    with the system turn but without other history. ``n_repeated`` turns at the
-    head of a window are repeats, and ``loss`` has the character spans to learn.
+    that are formatted apart, so no task needs a whole one; a segment is handed
+    the system turn and the latest turns before it, back to another system turn
+    at most. ``n_repeated`` turns at the head of a window are repeats, and
+    ``loss`` has the character spans to learn.
     """
     with open(tokenizer_path, "rb") as file:
         content = turns.sparkSession.sparkContext.broadcast(file.read())
@@ -135,14 +135,24 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048, hi
                 .where(F.col("l.segment") > F.col("first.segment"))
                 .select("l.conv_id", "l.segment", F.lit(None).cast("long").alias("turn"), F.lit("system").alias("role"),
                         F.col("first.text").alias("text"), F.lit(0).alias("own")))
-    ordered = (rows.withColumn("own", F.lit(1)).unionByName(repeated).repartition("conv_id", "segment")
+    # A rendered turn has two tokens at least, so no more turns than this fit the history.
+    most_history = history // 2
+    segments = Window.partitionBy("conv_id").orderBy("segment")
+    long = rows.where((F.col("turn") >= segment_turns) | F.col("turn").isNull()).select("conv_id").distinct()
+    following = (rows.join(long, "conv_id", "left_semi").select("conv_id", "segment").distinct()
+                 .withColumn("next", F.lead("segment").over(segments)).where("next IS NOT NULL"))
+    latest = Window.partitionBy("conv_id", "segment").orderBy(F.desc("turn"), F.desc("role"), F.desc("text"))
+    handed = (rows.join(following, ["conv_id", "segment"]).withColumn("place", F.row_number().over(latest))
+              .where(F.col("place") <= most_history)
+              .select("conv_id", F.col("next").alias("segment"), "turn", "role", "text", F.lit(1).alias("own")))
+    ordered = (rows.withColumn("own", F.lit(2)).unionByName(repeated).unionByName(handed).repartition("conv_id", "segment")
                .sortWithinPartitions("conv_id", "segment", "own", "turn", "role", "text")
                .select("conv_id", "segment", "own", "role", "text"))
 
     def run(batches):
         count = PrefixCounts(content.value).count
-        for at, part, own, system in _segments(batches, segment_turns):
-            for text, n, repeated_turns, loss in render_windows(own, system, count, budget, history):
+        for at, part, own, start, system in _segments(batches, segment_turns, most_history):
+            for text, n, repeated_turns, loss in render_windows(own, system, count, budget, history, start):
                 part[0] += 1
                 yield {"conv_id": at[0], "segment": at[1], "window": part[0], "text": text, "n_tokens": n,
                        "n_repeated": repeated_turns, "loss": loss}
@@ -155,25 +165,38 @@ _ARROW = pa.schema([("conv_id", pa.int64()), ("segment", pa.int64()), ("window",
                     ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
 
-def _segments(batches, most_turns: int):
-    """Runs of ordered rows of one segment, at most ``most_turns`` turns at a time, with the repeated system text."""
-    at, part, turns, system = None, [0], [], None
+def _after_system(turns: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The turns after the last system turn among ``turns``."""
+    return turns[max((k + 1 for k, (role, _) in enumerate(turns) if role == "system"), default=0):]
+
+
+def _segments(batches, most_turns: int, most_history: int):
+    """Runs of ordered rows of one segment, at most ``most_turns`` new turns at a time.
+
+    Before the new turns come those handed on from earlier; how many, and the
+    repeated system text, are given too.
+    """
+    at, part, turns, start, system = None, [0], [], 0, None
     for batch in batches:
         for conv, segment, own, role, text in zip(*(c.to_pylist() for c in batch.columns)):
             if at != (conv, segment):
                 if turns:
-                    yield at, part, turns, system
-                at, part, turns, system = (conv, segment), [0], [], None
-            elif len(turns) == most_turns:
-                yield at, part, turns, system
+                    yield at, part, turns, start, system
+                at, part, turns, start, system = (conv, segment), [0], [], 0, None
+            elif len(turns) - start == most_turns:
+                yield at, part, turns, start, system
                 system = next((t for r, t in turns if r == "system"), None) if system is None else system
-                turns = []
-            if own:
-                turns.append((role, text))
-            else:
+                turns = _after_system(turns[-most_history:]) if most_history else []
+                start = len(turns)
+            if own == 0:
                 system = text
+                continue
+            turns.append((role, text))
+            if own == 1:
+                turns = _after_system(turns)
+                start = len(turns)
     if turns:
-        yield at, part, turns, system
+        yield at, part, turns, start, system
 
 
 def digest_windows(windows: DataFrame) -> DataFrame:
