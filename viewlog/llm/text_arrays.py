@@ -19,8 +19,7 @@ SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+_RUN_BYTES = 1 << 16  # bytes hashed at once
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -38,14 +37,13 @@ _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z hash as a-z
 
 
-def _grow_powers(n: int) -> None:
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, 2 * len(_powers), SLICE_BYTES)
-        for name, base in (("_powers", _BASE), ("_inverses", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            globals()[name] = np.cumprod(steps, dtype=np.uint64)
+def _powers_of(base: int) -> np.ndarray:
+    steps = np.full(_RUN_BYTES, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_POWERS, _INVERSES = _powers_of(_BASE), _powers_of(pow(_BASE, -1, 1 << 64))
 
 
 class Texts:
@@ -84,13 +82,33 @@ class Texts:
         return self.runs((~SPACES).view(np.uint8))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-        """A 64-bit hash of each span's bytes; ``fold_case`` reads A-Z as a-z."""
-        _grow_powers(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[self.data]
-        codes *= _powers[:len(codes)]
-        np.cumsum(codes, out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * _inverses[starts])
+        """A 64-bit hash of each span's bytes; ``fold_case`` reads A-Z as a-z.
+
+        Spans are in ascending order, not empty, and do not overlap. The working
+        arrays have a fixed size, however long a text or a span is.
+        """
+        table = _FOLDED_CODES if fold_case else _BYTE_CODES
+
+        def weighted(start: int, end: int) -> np.ndarray:
+            codes = table[self.data[start:end]]
+            codes *= _POWERS[:len(codes)]
+            return codes
+
+        found = np.empty(len(starts), np.uint64)
+        at = 0
+        while at < len(starts):
+            start = int(starts[at])
+            to = int(np.searchsorted(ends, start + _RUN_BYTES, "right"))
+            if to > at:
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted(start, int(ends[to - 1])))])
+                a, b = starts[at:to] - start, ends[at:to] - start
+                found[at:to] = (sums[b] - sums[a]) * _INVERSES[a]
+            else:  # one span longer than a run: the sum of its parts
+                to = at + 1
+                found[at] = sum(int(weighted(k, min(k + _RUN_BYTES, int(ends[at]))).sum()) * pow(_BASE, k - start, 1 << 64)
+                                for k in range(start, int(ends[at]), _RUN_BYTES)) % (1 << 64)
+            at = to
+        return mix(found)
 
     def counts_of(self, positions: np.ndarray) -> np.ndarray:
         """How many of the ascending byte ``positions`` lie in each text."""
