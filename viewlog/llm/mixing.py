@@ -22,6 +22,7 @@ from viewlog.llm.columns import others, quoted
 _SPACE = r"\x20\x09-\x0D"
 # Steps of the permutations: primes, of which at least one does not divide the number of blocks.
 _STEPS = (8388593, 8388587)
+_MOST_LISTING_TASKS = 4096
 
 
 def source_targets(sizes: DataFrame, weights=(5, 2, 1), most_repeats: int = 3) -> DataFrame:
@@ -123,11 +124,14 @@ def plan(docs: DataFrame, text: str = "text", source: str = "source", key: str =
               .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
                           - F.col("from")))
 
-    drawn = _draw_slots(needs, slots, max(shard_slots, 16 * n_sources))
+    shard_slots = max(shard_slots, 16 * n_sources)
+    drawn = _draw_slots(needs, slots, shard_slots)
+    # Numbering the slots brings the shards of a source together; before the slots are listed they part again.
+    tasks = min(-(-slots // shard_slots), _MOST_LISTING_TASKS)
     shards_before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     taken = (drawn.withColumn("slot", F.coalesce(F.sum("drawn").over(shards_before), F.lit(0)))
              .where("drawn > 0").join(sources.select("source_no", blocks.alias("blocks")), "source_no")
-             .where("blocks > 0")
+             .where("blocks > 0").repartition(tasks, "source_no", "shard")
              .withColumn("slot", F.explode(F.sequence(F.col("slot"), F.col("slot") + F.col("drawn") - 1)))
              .where(F.col("slot") < F.col("blocks") * most_repeats)
              .withColumn("turn", F.floor(F.col("slot") / F.col("blocks"))))
