@@ -27,6 +27,14 @@ def _record_id(page: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
 
 
+def _one_line(url: Column) -> Column:
+    """``url`` with spaces and control characters as percent codes, so it cannot end its header line."""
+    parts = F.regexp_extract_all(url, F.lit("[\\x00-\\x20]|[^\\x00-\\x20]+"), F.lit(0))
+    coded = F.transform(parts, lambda part: F.when(
+        F.ascii(part) <= 32, F.concat(F.lit("%"), F.lpad(F.hex(F.ascii(part)), 2, "0"))).otherwise(part))
+    return F.when(url.rlike("[\\x00-\\x20]"), F.array_join(coded, "")).otherwise(url)
+
+
 def _heads(rows: DataFrame, date: str) -> Column:
     """The WARC fields of each row, up to the empty line."""
     revisit = F.col("response_id").isNotNull()
@@ -40,8 +48,7 @@ def _heads(rows: DataFrame, date: str) -> Column:
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", _record_id(F.col("page_id"))),
         line("WARC-Date", date),
-        F.when(F.col("url").isNull(), "").otherwise(
-            line("WARC-Target-URI", F.regexp_replace("url", "[\\x00-\\x20]", "%20"))),
+        F.when(F.col("url").isNull(), "").otherwise(line("WARC-Target-URI", _one_line(F.col("url")))),
         F.when(revisit, F.concat(line("WARC-Profile", _REVISIT),
                                  line("WARC-Refers-To", _record_id(F.col("response_id"))))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
@@ -57,7 +64,9 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     Of rows with equal payloads of at least ``smallest_revisit`` bytes, the one
     with the largest id is a response and the others are revisits that refer to
     it. Rows that tie for the largest id are all responses. A null body is an
-    empty payload, a null URL leaves its field out. Extra columns are ignored.
+    empty payload, a null URL leaves its field out. A URL that is empty or that
+    its header can only hold in percent codes is also stored as it was. Extra
+    columns are ignored.
     """
     payload = F.coalesce(F.col(body).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
@@ -70,12 +79,15 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     # Only payloads that several ids share need a look-up; one row each, whatever the number of copies.
     shared = (slim.where(F.col("payload_bytes") >= smallest_revisit).groupBy("sha256")
               .agg(F.max("page_id").alias("last_id"), F.min("page_id").alias("first_id"),
-                   F.count(F.lit(1)).alias("n")).where("n > 1").select("sha256", "last_id"))
+                   F.count(F.lit(1)).alias("n")).where("n > 1")
+              # As an expression, the digest is shuffled again, so Spark can split the copies of a frequent payload.
+              .select(F.concat("sha256", F.lit(b"")).alias("sha256"), "last_id"))
     response_id = F.when(~F.col("page_id").eqNullSafe(F.col("last_id")), F.col("last_id"))
     http_head = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
                          F.col("payload_bytes").cast("string"), F.lit(_END + _END))
     records = slim.join(shared, "sha256", "left").withColumns({"response_id": response_id, "http_head": http_head})
-    (records.select("sha256", _heads(records, date).alias("head"), "http_head")
+    exact_url = F.when((F.col("url") == "") | (F.col("url") != _one_line(F.col("url"))), F.col("url"))
+    (records.select("sha256", _heads(records, date).alias("head"), "http_head", exact_url.alias("exact_url"))
      .write.parquet(f"{path}/records"))
 
 
@@ -103,7 +115,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     kind = field("WARC-Type")
     body = F.when(kind == "response", F.col("payload")).otherwise(F.lit(b""))
     return rows.select(
-        page_of("WARC-Record-ID").alias("page_id"), field("WARC-Target-URI").alias("url"), kind.alias("record_type"),
+        page_of("WARC-Record-ID").alias("page_id"), F.coalesce("exact_url", field("WARC-Target-URI")).alias("url"), kind.alias("record_type"),
         page_of("WARC-Refers-To").alias("refers_to"), "payload_digest", "payload_bytes",
         F.coalesce(F.col("intact") & (field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), "payload_digest")),
                    F.lit(False)).alias("verified"),
