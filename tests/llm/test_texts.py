@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 import re
+from base64 import b32encode
 from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -15,7 +17,9 @@ from tokenizers import Tokenizer
 
 from viewlog.llm import (byte_pairs, chat_windows, language, mixing, nearest, quality_model, quality_rules,
                          shingle_join, token_counts, web_archive)
+from viewlog.llm.components import connected_components
 from viewlog.llm.pretokens import SPLIT_PATTERN, read_ranks
+from viewlog.llm.text_arrays import Texts
 
 # Texts made up for the tests: empty, white space, control strings, several scripts, and a long one.
 ODD_TEXTS = [None, "", " \t\n ", "a", "It's we'll  they've\n\n 12 x", "日本語 текст é😀", "<|endoftext|> </s>[INST]",
@@ -181,21 +185,41 @@ def test_mixed_texts_are_unbroken_runs(spark):
 
 def test_archive_gives_back_every_page(spark, tmp_path):
     # Made-up pages; one URL tries to smuggle in a header line.
-    rows = [(1, "http://a", "same"), (2, "http://b\r\nWARC-Type: x", "same"), (3, None, None), (4, "http://d", ""),
-            (5, "http://e", "é\r\n\r\nWARC/1.1")]
+    rows = [(1, "http://a b%20c", "same"), (2, "http://b\r\nWARC-Type: x", "same"), (3, None, None), (4, "", ""),
+            (5, "http://é😀\t\0", "é\r\n\r\nWARC/1.1")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     web_archive.write_archive(pages, f"{tmp_path}/a")
     found = {r.page_id: r for r in web_archive.read_archive(spark, f"{tmp_path}/a").collect()}
     assert {k: (r.record_type, r.refers_to) for k, r in found.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None)}
-    for page, _, html in rows:
+    for page, url, html in rows:
         body = (html or "").encode()
+        assert found[page].url == url
+        assert found[page].payload_digest == b32encode(hashlib.sha1(body).digest()).decode()
         assert found[page].verified and bytes(found[page].payload) == body
         head, _, block = bytes(found[page].record).partition(b"\r\n\r\n")
         assert len(block) - 4 == int(re.search(rb"Content-Length: (\d+)", head)[1])
     assert spark.read.parquet(f"{tmp_path}/a/payloads").count() == 3
 
 
+def test_hashes_depend_on_the_bytes_alone():
+    # Spans around the length that is hashed at once, at different places, and in other letter case.
+    words = [letter * n for letter in "ab" for n in (1, 65_535, 65_536, 65_537, 200_000)]
+    texts = Texts(pa.array([" ".join(words), None, "", *words[::-1], " ".join(words[::-1]).upper()]))
+    starts, ends = texts.words()
+    found = defaultdict(set)
+    for start, end, code in zip(starts, ends, texts.hashes(starts, ends, fold_case=True)):
+        found[texts.data[start:end].tobytes().lower()].add(int(code))
+    assert len(found) == len(words) and all(len(codes) == 1 for codes in found.values())
+    assert len(set.union(*found.values())) == len(words)
+
+
+def test_components_with_a_node_that_most_links_share(spark):
+    links = [(0, k) for k in range(1, 400)] + [(k, k + 1) for k in range(500, 520)] + [(7, 7), (None, 3)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert sorted(map(tuple, found)) == [(k, 0) for k in range(400)] + [(k, 500) for k in range(500, 521)]
+
+
 def test_nearest_equals_sorting_all_scores(spark):
     pick = np.random.default_rng(3)
     vectors = pick.integers(-5, 6, (400, 12))

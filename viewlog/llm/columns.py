@@ -25,6 +25,15 @@ def others(df: DataFrame, new: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def dealt_anew(column: str):
+    """The whole number in ``column`` as a new expression, so that a join on it shuffles its side once more.
+
+    Spark splits a frequent key of one join input only if both inputs come
+    straight from a shuffle, not from grouping or joining by the same key.
+    """
+    return (F.col(column) + F.lit(0)).alias(column)
+
+
 def add_text_columns(df: DataFrame, text: str, schema: str, start: Callable[[], Callable],
                      keep: Sequence[str] | None = None, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``df`` with the columns of ``schema``, computed from column ``text``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlog import settings
+from viewlog.llm.columns import dealt_anew
 
 _PART_LINKS = 250_000
 
@@ -22,7 +23,7 @@ def _hang_on_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     neighbours above the node move; the smallest then keeps the node itself.
     """
     smallest = links.groupBy("node").agg(F.min("other").alias("least"))
-    smallest = smallest.select("node", F.least("node", "least").alias("least"))
+    smallest = smallest.select(dealt_anew("node"), F.least("node", "least").alias("least"))
     moved = links.where("other > node") if larger_only else links
     moved = moved.join(smallest, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
     if not larger_only:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlog import settings
-from viewlog.llm.columns import add_text_columns, quoted
+from viewlog.llm.columns import add_text_columns, dealt_anew, quoted
 from viewlog.llm.components import connected_components
 from viewlog.llm.text_arrays import Texts, grams, mix, slices
 
@@ -357,7 +357,7 @@ def _links_in_trees(rows: DataFrame, places: DataFrame, percent: int, tree_size:
     """Links between documents of one place (``id``, ``place``), found in trees of about ``tree_size`` documents."""
     trees = -(-max(1, places.count()) // tree_size)
     large = (places.groupBy("place").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > tree_size)
-             .select("place", F.ceil(F.col("size") / tree_size).alias("parts")).checkpoint())
+             .select(dealt_anew("place"), F.ceil(F.col("size") / tree_size).alias("parts")).checkpoint())
 
     # The smallest document of a place stands in each of its trees and joins what they connect.
     parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
@@ -383,7 +383,7 @@ def _links_in_trees(rows: DataFrame, places: DataFrame, percent: int, tree_size:
     if left.isEmpty():
         return first
     asking = left.groupBy("place").agg(F.ceil(F.count(F.lit(1)) / tree_size).alias("turns"))
-    members = (places.join(large.join(asking, "place"), "place")
+    members = (places.join(large.join(asking, "place").select(dealt_anew("place"), "parts", "turns"), "place")
                .join(left.select("id", F.lit(True).alias("asks")), "id", "left").checkpoint())
     stands = F.transform(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1), lambda turn: F.struct(
         _share("parts").alias("part"), turn.alias("turn"), F.lit(False).alias("asks")))
