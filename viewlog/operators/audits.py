@@ -21,6 +21,7 @@ from viewlog.functions import (
     trim_space,
     utc_date,
 )
+from viewlog.operators.changes import CATALOG_KEYS, row_digest
 from viewlog.sources import CATALOG_COLUMNS
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
@@ -34,12 +35,6 @@ NUMERIC_COLUMNS = {
     "averageRating": _DECIMAL_TEXT,
 }
 
-# Catalog key of each table; principals are keyed by title and ordering.
-CATALOG_KEYS = {
-    "titles": ["tconst"], "episodes": ["tconst"], "ratings": ["tconst"], "crew": ["tconst"],
-    "principals": ["tconst", "ordering"], "people": ["nconst"],
-}
-
 # Title types that belong in each log.
 SERIES_TYPES = ("tvSeries", "tvMiniSeries")
 FILM_LOG_WRONG_TYPES = ("tvSeries", "tvMiniSeries", "tvEpisode")
@@ -63,15 +58,15 @@ def orphan_episodes(episodes: DataFrame, titles: DataFrame) -> DataFrame:
 
 def duplicate_catalog_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Catalog keys found on two or more rows, per raw table, and whether
-    those rows are identical copies."""
+    those rows are identical copies. Only keys and row digests are shuffled."""
     parts = []
     for name, keys in CATALOG_KEYS.items():
         df = tables[name]
         key = F.col(keys[0]) if len(keys) == 1 else F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in keys])
-        whole = F.struct(*[F.col(c) for c in CATALOG_COLUMNS[name]])
+        whole = row_digest(CATALOG_COLUMNS[name])
         parts.append(df.groupBy(key.alias("key_value")).agg(
             F.count(F.lit(1)).alias("copies"),
-            (F.count_distinct(whole) == 1).alias("identical"))
+            (F.min(whole) == F.max(whole)).alias("identical"))
             .where(F.col("copies") >= 2)
             .select(F.lit(name).alias("table_name"), "key_value", "copies", "identical"))
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -89,7 +84,7 @@ def catalog_parse_report(tables: dict[str, DataFrame]) -> DataFrame:
                 field = F.col(c)
                 is_null = field.isNull() | field.isin(*TITLE_NULL_TOKENS)
             else:
-                field = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+                field = trim_space(c)
                 is_null = field.isNull() | field.isin(*PLAIN_NULL_TOKENS)
             aggs.append(_count_if(is_null).alias(f"n_{c}"))
             if c in NUMERIC_COLUMNS:
@@ -132,14 +127,15 @@ def title_credit_profile(principals: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("credits"), F.countDistinct("nconst").alias("people"))
 
 
-def dangling_credits(flat_crew: DataFrame, principals: DataFrame, people: DataFrame) -> DataFrame:
+def dangling_credits(listed: DataFrame, principals: DataFrame, people: DataFrame) -> DataFrame:
     """Per person id absent from the people table: credits from crew lists,
     credits from principals, and distinct titles over both.
 
-    ``people`` is the raw people table: an id counts as known only when it
-    equals a listed ``nconst`` exactly.
+    ``listed`` has one row per title and id in its crew lists. ``people`` is the
+    raw people table: an id counts as known only when it equals a listed
+    ``nconst`` exactly.
     """
-    crew_part = (flat_crew.where(F.col("crew_id").isNotNull())
+    crew_part = (listed.where(F.col("crew_id").isNotNull())
                  .select("crew_id", "imdb_id", F.lit(1).alias("c"), F.lit(0).alias("p")))
     prin_part = principals.select(trim_space("nconst").alias("crew_id"),
                                   trim_space("tconst").alias("imdb_id"),

@@ -19,6 +19,13 @@ CATALOG_KEYS = {"titles": ["tconst"], "episodes": ["tconst"], "ratings": ["tcons
                 "principals": ["tconst", "ordering"], "people": ["nconst"]}
 
 
+def row_digest(columns: list[str]) -> F.Column:
+    """A 128-bit digest of the values of ``columns``."""
+    # Hashing passes over NULLs, so the digest takes in where they are.
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    return F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
+
+
 def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
     """Keys whose rows differ between two versions of a table of text columns.
 
@@ -29,15 +36,12 @@ def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
     """
     columns = [c for c in after.columns if c not in keys]
     both = (before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True))))
-    # Hashing passes over NULLs, so the digest takes in where they are.
-    values_of = [*after.columns, *[F.col(c).isNull() for c in after.columns]]
-    digest = F.struct(F.xxhash64(*values_of), F.xxhash64(F.lit(1), *values_of))
 
     def bounds(new: bool):
         own = F.when(F.col("_new") == new, F.col("_digest"))
         return F.struct(F.min(own), F.max(own), F.count(own) > 0)
 
-    differing = (both.select(*keys, "_new", digest.alias("_digest")).groupBy(*keys)
+    differing = (both.select(*keys, "_new", row_digest(after.columns).alias("_digest")).groupBy(*keys)
                  .agg(bounds(False).alias("_old_rows"), bounds(True).alias("_new_rows"))
                  .where(~F.col("_old_rows").eqNullSafe(F.col("_new_rows"))).select(*keys))
 

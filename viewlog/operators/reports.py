@@ -254,14 +254,15 @@ def person_leaderboard(watch: DataFrame, credited: DataFrame, people: DataFrame)
 
 
 def top_people_by_role(board: DataFrame, k: int = 10, roles=("Director", "Writer", "Cast")) -> DataFrame:
-    """The ``k`` people per role credited on most watched titles."""
-    order = [F.desc("titles"), F.desc("viewings"), F.asc("crew_id")]
-    known = board.where(F.col("crew_id") != UNKNOWN_ID)
-    parts = [ranked_top(known.where(F.col("crew_type") == r), order, k) for r in roles]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("crew_type", "rank", "crew_id", "crew_name", "titles", "viewings")
+    """The ``k`` people per role credited on most watched titles.
+
+    Spark cuts each role to its first ``k`` in every partition before the rows
+    of a role come together.
+    """
+    by_role = Window.partitionBy("crew_type").orderBy(F.desc("titles"), F.desc("viewings"), F.asc("crew_id"))
+    known = board.where((F.col("crew_id") != UNKNOWN_ID) & F.col("crew_type").isin(*roles))
+    return (known.withColumn("rank", F.row_number().over(by_role)).where(F.col("rank") <= k)
+            .select("crew_type", "rank", "crew_id", "crew_name", "titles", "viewings"))
 
 
 def favorite_people_by_rating(watch: DataFrame, credited: DataFrame, people: DataFrame,

@@ -448,7 +448,7 @@ def orphan_episodes(spark, base_dir):
 def dangling_credits(spark, base_dir):
     """Credits pointing at people missing from the people table, per person id."""
     i = Inputs(spark, base_dir)
-    return audits.dangling_credits(credits.crew_credits_flat(i.crew, i.people), i.raw("principals"),
+    return audits.dangling_credits(credits.listed_credits(i.crew, list(credits.LIST_ROLES)), i.raw("principals"),
                                    i.raw("people"))
 
 

@@ -147,9 +147,11 @@ def crewlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Append crewlist rows for newly logged viewings; returns the table."""
     as_of = settings.resolve_as_of(spark, as_of)
     out = _run_dir(spark, "crewlist", base_dir, out_dir, as_of)
+    settings.ensure_checkpoint_dir(spark)
 
     def to_credits(wl: DataFrame, cat: _Catalog) -> DataFrame:
-        return credits.crewlist(cat.crew, cat.cast, wl, cat.people)
+        # The batch's viewings are used several times, so they are computed once.
+        return credits.crewlist(cat.crew, cat.cast, wl.checkpoint(), cat.people)
 
     _stream_watch_rows(spark, base_dir, out, as_of, wrap=to_credits)
     return (_read_batches(spark, f"{out}/film", CREWLIST_SCHEMA)
