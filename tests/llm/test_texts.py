@@ -166,6 +166,12 @@ def test_mix_meets_targets(spark, odd):
     assert mixing.words_taken(odd.limit(0)).count() == 0
 
 
+def test_mix_sends_no_table_of_blocks_to_every_task(spark):
+    docs = spark.createDataFrame([(k, "w " * 90, "s") for k in range(9)], "doc_id long, text string, source string")
+    plan = mixing.plan(docs)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[source_no#\d+, block#", plan)
+
+
 def test_mix_meets_targets_of_tiny_sources(spark):
     rows = [(k, " ".join(["w"] * (10 + k % 21)), f"s{k:03}") for k in range(60)] + [(60, "w " * 50_000, "t")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
