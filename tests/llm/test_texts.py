@@ -144,6 +144,17 @@ def test_shingle_join_equals_all_pairs(spark, tree_size):
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
+def test_short_texts_that_quote_the_same_passages_part(spark):
+    # Made-up texts: each quotes two of 30 passages among words of its own; every tenth is repeated with one more word.
+    quote = [" ".join(f"p{k}x{j}" for j in range(9)) for k in range(30)]
+    texts = [f"{quote[k % 30]} {' '.join(f'w{k}x{j}' for j in range(18))} {quote[k * 7 % 29]}" for k in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts + [t + " end" for t in texts[::10]])), "doc_id long, text string")
+    together = docs.select(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("place"))
+    found = {r.id: r.place for r in shingle_join._divide_large(docs, together, 80, tree_size=50).collect()}
+    assert max(Counter(found.values()).values()) <= 50
+    assert all(found[600 + k] == found[10 * k] for k in range(60))
+
+
 def test_shingle_join_of_odd_and_no_rows(odd):
     found = shingle_join.find_similar(odd)
     assert found.count() == odd.count() and found.where("doc_id = 10").first().component_id == 9
