@@ -38,3 +38,9 @@ def test_taste_clusters_cover_watched_titles_once(spark):
     assert clusters.count() == clusters.select("imdb_title_id").distinct().count() == known.count()
     sizes = {r.cluster: r.n for r in clusters.groupBy("cluster").agg(F.count("*").alias("n")).collect()}
     assert all(r.cluster_size == sizes[r.cluster] for r in clusters.collect())
+
+
+def test_taste_clusters_reads_the_catalog_once_for_all_passes(spark):
+    # The clusters are learnt and assigned from written features, so the result's plan reads no table.
+    clusters = jobs.taste_clusters(spark, data_dir("sf0.001"))
+    assert "FileScan" not in clusters._jdf.queryExecution().executedPlan().toString()
