@@ -183,6 +183,21 @@ def test_mix_sends_no_table_of_blocks_to_every_task(spark):
     assert re.search(r"SortMergeJoin \[source_no#\d+, block#", plan)
 
 
+def test_mix_moves_texts_once(spark):
+    docs = spark.createDataFrame([(k, "w " * 90, "s") for k in range(9)], "doc_id long, text string, source string")
+    plan = mixing.mix(docs)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange \w+\(.*__(?:row|key|copy|text_hash)#", plan)
+    assert len(dealt) <= 1
+
+
+def test_mix_takes_each_of_equal_rows(spark):
+    rows = [(1, "w " * 90, "s")] * 3 + [(None, "w " * 70, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.words_taken(docs).groupBy("doc_id").agg(F.sum("taken").alias("n")).where("n > 0").collect()
+    mixed = mixing.mix(docs).groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit("w"))).alias("n")).collect()
+    assert {tuple(r) for r in mixed} == {tuple(r) for r in taken}
+
+
 def test_mix_meets_targets_of_tiny_sources(spark):
     rows = [(k, " ".join(["w"] * (10 + k % 21)), f"s{k:03}") for k in range(60)] + [(60, "w " * 50_000, "t")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
