@@ -14,3 +14,9 @@ def test_changes_by_key_and_column(spark):
     assert sorted(tuple(r) for r in found.where("part IS NOT NULL").collect()) == [
         ("2", "x", "changed", ["b"]), ("2", "y", "added", []), ("3", "x", "removed", []), ("4", "x", "changed", ["a", "b"])]
     assert [tuple(r) for r in found.where("part IS NULL").collect()] == [("7", None, "changed", ["a"])]
+
+
+def test_versions_are_shuffled_once(spark):
+    rows = spark.createDataFrame([("1", "a")], "id string, name string")
+    plan = changes.table_changes(rows, rows, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

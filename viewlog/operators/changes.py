@@ -1,8 +1,8 @@
 """What a new catalog download changed.
 
-Both versions of a table are reduced to key and row digest, which is all that
-the comparison shuffles. Only rows whose digests differ are then compared
-column by column.
+Both versions of a table are reduced to keys and a 64-bit digest of each other
+field, which is all that the comparison shuffles, and only once. Digests are
+compared only between rows of the same key.
 """
 
 from __future__ import annotations
@@ -31,30 +31,31 @@ def table_changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
 
     Returns ``keys``, ``change`` (``added``, ``removed`` or ``changed``) and
     ``changed_columns``, sorted, which is empty unless the row changed. Rows
-    that repeat count once; where a key has several rows, they are compared as
-    sets. NULL equals only NULL.
+    that repeat count once; where a key has several different rows, the least and
+    greatest digests of each version are compared. NULL equals only NULL.
     """
-    columns = [c for c in after.columns if c not in keys]
-    both = (before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True))))
+    columns = sorted(c for c in after.columns if c not in keys)
+    digests = [F.xxhash64(c).alias(c) for c in columns]  # of NULL: the seed
+    both = (before.select(*keys, F.lit(False).alias("_new"), *digests)
+            .unionByName(after.select(*keys, F.lit(True).alias("_new"), *digests)))
 
-    def bounds(new: bool):
-        own = F.when(F.col("_new") == new, F.col("_digest"))
-        return F.struct(F.min(own), F.max(own), F.count(own) > 0)
+    def bound(column: str, new: bool, least: bool):
+        own = F.when(F.col("_new") == new, F.col(column))
+        return (F.min(own) if least else F.max(own)).alias(f"_{new:d}{least:d}{column}")
 
-    differing = (both.select(*keys, "_new", row_digest(after.columns).alias("_digest")).groupBy(*keys)
-                 .agg(bounds(False).alias("_old_rows"), bounds(True).alias("_new_rows"))
-                 .where(~F.col("_old_rows").eqNullSafe(F.col("_new_rows"))).select(*keys))
+    # Few keys repeat, so rows are dealt out before they are grouped.
+    bounds = both.repartition(*keys).withColumn("_row", F.xxhash64(*columns)).groupBy(*keys).agg(
+        F.min("_new").alias("_only_new"), F.max("_new").alias("_any_new"),
+        *[bound(c, new, least) for c in [*columns, "_row"] for new in (False, True) for least in (False, True)])
 
-    def values(column: str, new: bool):
-        return F.array_sort(F.collect_set(F.when(F.col("_new") == new, F.struct(column))))
+    def differs(c: str):
+        return (F.col(f"_00{c}") != F.col(f"_10{c}")) | (F.col(f"_01{c}") != F.col(f"_11{c}"))
 
-    same_key = reduce(lambda a, b: a & b, [both[k].eqNullSafe(differing[k]) for k in keys])
-    changed = F.array_compact(F.array(*[F.when(values(c, False) != values(c, True), F.lit(c)) for c in sorted(columns)]))
-    rows = both.join(differing, same_key, "left_semi").groupBy(*keys).agg(
-        F.min("_new").alias("_only_new"), F.max("_new").alias("_any_new"), changed.alias("_changed"))
     change = F.when(F.col("_only_new"), "added").when(~F.col("_any_new"), "removed").otherwise("changed")
-    return rows.select(*keys, change.alias("change"), F.when(change == "changed", F.col("_changed"))
-                       .otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in columns]))
+    return (bounds.where((change != "changed") | differs("_row"))
+            .select(*keys, change.alias("change"), F.when(change == "changed", changed)
+                    .otherwise(F.array().cast("array<string>")).alias("changed_columns")))
 
 
 def catalog_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
