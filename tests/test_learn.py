@@ -44,3 +44,13 @@ def test_taste_clusters_reads_the_catalog_once_for_all_passes(spark):
     # The clusters are learnt and assigned from written features, so the result's plan reads no table.
     clusters = jobs.taste_clusters(spark, data_dir("sf0.001"))
     assert "FileScan" not in clusters._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_reads_written_rows(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(learn.Pipeline, "fit", lambda self, rows: found.append(rows._jdf.queryExecution().executedPlan().toString()))
+    features = spark.createDataFrame([("t1", 5.0, 90, 2000, ["Drama"], 0, None)], (
+        "imdb_title_id string, imdb_rating double, runtime int, release_year int, genres array<string>, "
+        "people_viewings long, people_score double"))
+    learn.fit_score_model(features.selectExpr("imdb_title_id", "3D AS label"), features)
+    assert "Join" not in found[0]
