@@ -97,3 +97,21 @@ def test_salted_expansion_equals_plain(spark):
     plain = watch._expand(i.series, i.episodes).select(*cols)
     salted = watch._expand(i.series, i.episodes, rows_per_task=1).select(*cols)
     assert bag(salted.collect()) == bag(plain.collect())
+
+
+def test_viewings_of_one_season_are_not_sorted(spark):
+    i = jobs.Inputs(spark, data_dir("sf0.001"))
+    plan = watch.expand_seasons(i.series, i.episodes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+
+
+def test_season_length_follows_progress(spark):
+    # Made-up viewings: all of a season, its first two episodes, and a season with an unnumbered episode.
+    series = spark.createDataFrame([(1, "tt1", 1, None), (2, "tt1", 1, 2), (3, "tt1", None, None), (4, "tt2", 1, None)],
+                                   "watched_season_id long, imdb_title_id string, season int, latest_episode int")
+    episodes = spark.createDataFrame([("tt1", "e1", 1, 1), ("tt1", "e2", 1, 2), ("tt1", "e3", 1, 3), ("tt1", "e4", None, 1),
+                                      ("tt1", "e5", None, None)],
+                                     "imdb_title_id string, imdb_episode_id string, imdb_season int, imdb_episode_number int")
+    rows = watch.expand_seasons(series, episodes).collect()
+    assert sorted((r.watched_season_id, r.imdb_episode_id or "", r.season_length) for r in rows) == [
+        (1, "e1", 3), (1, "e2", 3), (1, "e3", 3), (2, "e1", 2), (2, "e2", 2), (3, "e4", None), (3, "e5", None), (4, "", None)]
