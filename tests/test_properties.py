@@ -115,3 +115,17 @@ def test_season_length_follows_progress(spark):
     rows = watch.expand_seasons(series, episodes).collect()
     assert sorted((r.watched_season_id, r.imdb_episode_id or "", r.season_length) for r in rows) == [
         (1, "e1", 3), (1, "e2", 3), (1, "e3", 3), (2, "e1", 2), (2, "e2", 2), (3, "e4", None), (3, "e5", None), (4, "", None)]
+
+
+def test_equal_viewings_meet_credits_once(spark):
+    from viewlog.operators import credits
+
+    # Made-up watchlist: one film seen 25,000 times.
+    row = {"type": "'Film'", "imdb_id": "'tt1'", "imdb_title_id": "'tt1'"}
+    seen = spark.range(25_000).selectExpr(*[f"{row.get(c, 'cast(null as int)')} as {c}" for c in credits.VIEWING_COLUMNS])
+    assert [r.times for r in credits.viewings(seen).collect()] == [25_000]
+    named = spark.createDataFrame([("tt1", "Cast", "nm1", "A"), ("tt1", "Cast", "nm2", "B")],
+                                  "imdb_id string, crew_type string, crew_id string, crew_name string")
+    for rows_per_task in (1_000_000, 7_000):
+        found = credits.attach_viewings(named, seen, rows_per_task=rows_per_task).groupBy("crew_id").count().collect()
+        assert {r.crew_id: r["count"] for r in found} == {"nm1": 25_000, "nm2": 25_000}

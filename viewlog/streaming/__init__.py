@@ -3,8 +3,8 @@
 The two logs are read as Structured Streaming sources of appended Parquet
 files; the catalog tables are static. Every watchlist and crewlist row depends
 only on its own log row and the catalog, so each micro-batch is enriched on its
-own with the batch operators and appended. The season-length window works on a
-micro-batch because a viewing's episode rows all come from its one log row.
+own with the batch operators and appended. Season lengths are right in a
+micro-batch because each depends only on its own log row and the catalog.
 
 Exactly once: each micro-batch is written to its own folder, named by batch
 id, with overwrite. A batch replayed after a stop replaces its own folder, and
@@ -151,7 +151,7 @@ def crewlist_stream(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
     def to_credits(wl: DataFrame, cat: _Catalog) -> DataFrame:
         # The batch's viewings are used several times, so they are computed once.
-        return credits.crewlist(cat.crew, cat.cast, wl.checkpoint(), cat.people)
+        return credits.crewlist(cat.crew, cat.cast, credits.viewings(wl).checkpoint(), cat.people)
 
     _stream_watch_rows(spark, base_dir, out, as_of, wrap=to_credits)
     return (_read_batches(spark, f"{out}/film", CREWLIST_SCHEMA)
