@@ -4,7 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from viewlog.operators import credits, logs
+from viewlog.operators import audits, credits, logs
 from viewlog.plans import jobs
 
 from .conftest import data_dir
@@ -44,3 +44,13 @@ def test_a_key_with_most_rows_is_split(spark):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert sum(r["count"] for r in found) == 300_000
     assert max(r["count"] for r in found) < 100_000
+
+
+def test_credits_are_dealt_out_before_they_are_grouped(spark):
+    # Made-up credits, half of them of one title.
+    rows = spark.range(100).selectExpr("concat('tt', if(id % 2 = 0, 0, id)) AS tconst", "'actor' AS category",
+                                       "if(id = 2, null, concat('nm', id % 10)) AS nconst")
+    found = audits.title_credit_profile(rows, rows_per_task=10)
+    lowest = found._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in lowest and ", 11)" in lowest.splitlines()[0]
+    assert {(r.imdb_id, r.credits, r.people) for r in found.collect()} == {("tt0", 50, 5), *((f"tt{n}", 1, 1) for n in range(1, 100, 2))}

@@ -113,18 +113,23 @@ def series_structure(episodes: DataFrame, titles: DataFrame) -> DataFrame:
     return per.join(types, "imdb_title_id", "left")
 
 
-def title_credit_profile(principals: DataFrame) -> DataFrame:
+def title_credit_profile(principals: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Principal credits per title and exact category: rows and distinct people.
 
     The distinct count is planned as a two-level aggregate keyed by title,
     category and person, so one title with a large share of all credits is
-    still spread over many tasks.
+    still spread over many tasks. Few credits share all three, so they are dealt
+    out before they are grouped, to as many tasks as keep each at about
+    ``rows_per_task`` rows in memory.
     """
+    tasks = principals.count() // rows_per_task + 1
     rows = principals.select(trim_space("tconst").alias("imdb_id"),
                              trim_space("category").alias("category"),
                              trim_space("nconst").alias("nconst"))
-    return rows.groupBy("imdb_id", "category").agg(
-        F.count(F.lit(1)).alias("credits"), F.countDistinct("nconst").alias("people"))
+    per_person = (rows.repartition(tasks, "imdb_id", "category", "nconst")
+                  .groupBy("imdb_id", "category", "nconst").agg(F.count(F.lit(1)).alias("credits")))
+    return per_person.groupBy("imdb_id", "category").agg(
+        F.sum("credits").alias("credits"), F.count("nconst").alias("people"))
 
 
 def dangling_credits(listed: DataFrame, principals: DataFrame, people: DataFrame) -> DataFrame:
