@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from viewlog.operators import credits
 from viewlog.plans import refresh
 from viewlog.plans.jobs import Inputs
 
@@ -30,3 +31,19 @@ def test_only_touched_parts_are_rewritten(spark):
     assert bag(refresh.read_parts(spark, path, "watchlist").collect()) == bag(after.watchlist().collect())
     refresh.refresh_from_catalog(after, after, path)
     assert _files(path) == second
+
+
+def test_further_viewings_add_no_credits_to_store(spark):
+    # Made-up viewings: one film seen 300 times.
+    row = {"type": "'Film'", "imdb_id": "'tt1'", "imdb_title_id": "'tt1'"}
+    seen = spark.range(300).selectExpr(*[f"{row.get(c, 'cast(null as int)')} as {c}" for c in credits.VIEWING_COLUMNS])
+    named = spark.createDataFrame([("tt1", "Cast", "nm1", "A")], "imdb_id string, crew_type string, crew_id string, crew_name string")
+    stored = credits.attach_viewings(named, seen, counted=True)
+    assert [r.times for r in stored.collect()] == [300]
+    assert bag(credits.repeated(stored).collect()) == bag(credits.attach_viewings(named, seen).collect())
+
+
+def test_repeated_rows_are_a_difference(spark):
+    before = spark.createDataFrame([("tt1", "a"), ("tt2", "a"), ("tt3", "a"), ("tt4", None), (None, "a")], "id string, text string")
+    after = spark.createDataFrame([("tt1", "a"), ("tt2", "a"), ("tt2", "a"), ("tt4", ""), ("tt5", "b")], "id string, text string")
+    assert {r.id for r in refresh.differing_keys(before, after, "id").collect()} == {"tt2", "tt3", "tt4", "tt5"}
